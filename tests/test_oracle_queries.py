@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from tunestar.plans import activity, questions
+from tunestar.plans import activity, catalog, questions, sessions
 
 CASES = [
     (questions.top_songs, questions.TOP_SONGS_SQL),
@@ -30,6 +30,22 @@ CASES = [
     (activity.churned_users, activity.CHURNED_USERS_SQL),
     (activity.user_attribute_conflicts, activity.USER_ATTRIBUTE_CONFLICTS_SQL),
     (activity.sessionize_by_inactivity, activity.SESSIONIZE_BY_INACTIVITY_SQL),
+    (catalog.artist_attribute_conflicts, catalog.ARTIST_ATTRIBUTE_CONFLICTS_SQL),
+    (catalog.catalog_title_collisions, catalog.CATALOG_TITLE_COLLISIONS_SQL),
+    (catalog.unmatched_plays_report, catalog.UNMATCHED_PLAYS_REPORT_SQL),
+    (catalog.relaxed_song_lookup, catalog.RELAXED_SONG_LOOKUP_SQL),
+    (catalog.length_duration_mismatch, catalog.LENGTH_DURATION_MISMATCH_SQL),
+    (catalog.songs_never_played, catalog.SONGS_NEVER_PLAYED_SQL),
+    (catalog.plays_per_release_decade, catalog.PLAYS_PER_RELEASE_DECADE_SQL),
+    (catalog.plays_by_artist_geo_cell, catalog.PLAYS_BY_ARTIST_GEO_CELL_SQL),
+    (catalog.duplicate_log_records, catalog.DUPLICATE_LOG_RECORDS_SQL),
+    (catalog.late_log_records, catalog.LATE_LOG_RECORDS_SQL),
+    (sessions.session_summary, sessions.SESSION_SUMMARY_SQL),
+    (sessions.session_length_percentiles, sessions.SESSION_LENGTH_PERCENTILES_SQL),
+    (sessions.next_song_transitions, sessions.NEXT_SONG_TRANSITIONS_SQL),
+    (sessions.song_pairs_in_sessions, sessions.SONG_PAIRS_IN_SESSIONS_SQL),
+    (sessions.top_songs_per_day, sessions.TOP_SONGS_PER_DAY_SQL),
+    (sessions.top_artists_per_month, sessions.TOP_ARTISTS_PER_MONTH_SQL),
 ]
 
 
