@@ -51,13 +51,13 @@ def enforce_required(df: DataFrame, required: Sequence[str], on_violation: str =
     if on_violation == "reject":
         return valid, rejects
     if on_violation == "fail":
+        # A filter predicate is always evaluated, so the check cannot be pruned away.
         missing = F.concat_ws(",", failed_columns(required))
-        checked = df.select(
-            *[F.col(c) for c in df.columns],
-            F.when(F.size(failed_columns(required)) > 0,
-                   F.raise_error(F.concat(F.lit("required column is null: "), missing))).alias("_check"),
-        ).drop("_check")
-        return checked, rejects.limit(0)
+        check = F.when(
+            F.size(failed_columns(required)) > 0,
+            F.raise_error(F.concat(F.lit("required column is null: "), missing)),
+        ).otherwise(F.lit(True))
+        return df.where(check.cast("boolean")), rejects.limit(0)
     raise ValueError(f"unknown on_violation {on_violation!r}")
 
 

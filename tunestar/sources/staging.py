@@ -25,10 +25,15 @@ def _int_from_long(c: Column, name: str) -> Column:
 
 
 def staged_event_columns(raw: DataFrame) -> list[Column]:
-    """The 18 staging_events expressions over a raw log DataFrame (camelCase keys)."""
+    """The 18 staging_events columns over a raw log DataFrame (camelCase keys)."""
+    return [expr.alias(name) for name, expr in staged_event_exprs(raw).items()]
+
+
+def staged_event_exprs(raw: DataFrame) -> dict[str, Column]:
+    """Staging column name to its (unnamed) expression over the raw log record."""
     source = {col: key for key, col in LOG_KEYS.items()}
     widths = STAGING_EVENTS.widths
-    out: list[Column] = []
+    out: dict[str, Column] = {}
     for field in STAGING_EVENTS.schema.fields:
         name = field.name
         src = F.col(source[name])
@@ -51,7 +56,7 @@ def staged_event_columns(raw: DataFrame) -> list[Column]:
             )
         else:
             expr = src.cast(field.dataType)
-        out.append(expr.alias(name))
+        out[name] = expr
     return out
 
 
