@@ -91,19 +91,31 @@ class Warehouse:
         writer.parquet(f"{self.root}/{part}")
         return part
 
-    def commit(self, parts: Mapping[str, str], mode: str = "overwrite") -> None:
-        """Make the written parts visible in one step; `mode` is overwrite or append."""
-        if mode not in ("overwrite", "append"):
-            raise ValueError(f"unknown commit mode {mode!r}")
-        commit_id = uuid.uuid4().hex
+    def commit(
+        self, parts: Mapping[str, str], mode: str | Mapping[str, str] = "overwrite", commit_id: str | None = None
+    ) -> None:
+        """Make the written parts visible in one step; `mode` is overwrite or append.
+
+        A `commit_id` names the commit so that `has_commit` can tell a repeated
+        attempt (a replayed stream batch) from a new one.
+        """
+        modes = {name: mode if isinstance(mode, str) else mode[name] for name in parts}
+        if any(m not in ("overwrite", "append") for m in modes.values()):
+            raise ValueError(f"unknown commit mode in {modes!r}")
+        commit_id = commit_id or uuid.uuid4().hex
         seq = time.time_ns()
-        rows = [(name, part, mode, commit_id, seq) for name, part in parts.items()]
+        rows = [(name, part, modes[name], commit_id, seq) for name, part in parts.items()]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
 
-    def save(self, tables: Mapping[str, DataFrame], mode: str = "overwrite") -> None:
+    def save(
+        self, tables: Mapping[str, DataFrame], mode: str | Mapping[str, str] = "overwrite", commit_id: str | None = None
+    ) -> None:
         """Write every table, then commit them together."""
         parts = {name: self.write_part(name, df) for name, df in tables.items()}
-        self.commit(parts, mode)
+        self.commit(parts, mode, commit_id)
+
+    def has_commit(self, commit_id: str) -> bool:
+        return any(row.commit_id == commit_id for row in self._log())
 
     def parts(self, name: str) -> list[str]:
         """Visible part directories of table `name`, oldest first."""
