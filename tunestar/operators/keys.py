@@ -75,3 +75,26 @@ def repeated_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
         .where(F.col("rows") > 1)
         .select(F.lit(table_name).alias("table_name"), F.col(key).alias("key_value"), "rows")
     )
+
+
+def with_dense_id(df: DataFrame, name: str) -> DataFrame:
+    """Add ids 0..n-1, one per row, without moving rows to one task.
+
+    The rows are checkpointed first so that partition contents are fixed; each
+    partition's row count (one small row per partition) gives its offset, and
+    rows are numbered inside their partition from there.
+    """
+    from pyspark.sql import Window
+
+    from tunestar.sources.warehouse import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    fixed = df.withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_part").orderBy(F.monotonically_increasing_id())
+    numbered = fixed.withColumn("_pos", F.row_number().over(local) - 1)
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_pos")).alias(name)
+    )

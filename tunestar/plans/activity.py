@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.time import hour_start, iso_week_start, timestamp_to_epoch_ms, utc_date, weekday_sunday_zero
 from tunestar.operators.sequence import with_previous, with_running_count
-from tunestar.sources.inputs import staged_events
+from tunestar.sources.inputs import staged_events, staged_events_with_raw_page
 from tunestar.sources.staging import STAGING_CTES_SQL
 from tunestar.spec import PLAY_PAGE
 
 
+# Page text (as logged, before staging cuts it) of a confirmed cancellation.
+CANCEL_CONFIRMED = "Cancel Confirmed"
+
 
 def is_play() -> F.Column:
     return F.col("page") == F.lit(PLAY_PAGE)
@@ -211,10 +214,14 @@ def error_rate_by_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who confirmed a cancellation, their level then, plays before it and active days."""
-    ev = distinct_records(staged_events(spark, data_dir)).where(F.col("user_id").isNotNull())
+    """Users who confirmed a cancellation, their level then, plays before it and active days.
+
+    The staged page is cut to 10 bytes ('Cancel Con'), so the confirmation is
+    recognised by the page text as logged.
+    """
+    ev = distinct_records(staged_events_with_raw_page(spark, data_dir)).where(F.col("user_id").isNotNull())
     cancels = (
-        ev.where((F.col("page") == "Cancel Confirmed") & F.col("ts").isNotNull())
+        ev.where((F.col("raw_page") == CANCEL_CONFIRMED) & F.col("ts").isNotNull())
         .groupBy("user_id", "ts")
         .agg(F.min("level").alias("level"))
         .groupBy("user_id")
@@ -275,7 +282,7 @@ def sessions_by_gap(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 _EV = "WITH " + STAGING_CTES_SQL + """,
-records AS (SELECT DISTINCT * EXCLUDE (file_name) FROM staging_events)
+records AS (SELECT DISTINCT * EXCLUDE (file_name, raw_page) FROM staging_events)
 """
 
 # Plays, listeners and anonymous plays per day, in DuckDB SQL.
@@ -362,12 +369,12 @@ SELECT user_agent, count(*) AS records, count(*) FILTER (WHERE status = 404) AS
        (count(*) FILTER (WHERE status = 404)) / count(*) AS error_rate
 FROM records GROUP BY 1"""
 
-# Users who confirmed a cancellation, with their activity, in DuckDB SQL.
+# Users who confirmed a cancellation (page text as logged), with their activity, in DuckDB SQL.
 CHURNED_USERS_SQL = _EV + """,
-r AS (SELECT * FROM records WHERE user_id IS NOT NULL),
-c AS (SELECT user_id, min(ts) AS cancelled_at FROM r WHERE page = 'Cancel Confirmed' AND ts IS NOT NULL GROUP BY 1)
+r AS (SELECT DISTINCT * EXCLUDE (file_name) FROM staging_events WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(ts) AS cancelled_at FROM r WHERE raw_page = 'Cancel Confirmed' AND ts IS NOT NULL GROUP BY 1)
 SELECT c.user_id, c.cancelled_at,
-  (SELECT min(level) FROM r WHERE r.user_id = c.user_id AND r.page = 'Cancel Confirmed' AND r.ts = c.cancelled_at) AS level,
+  (SELECT min(level) FROM r WHERE r.user_id = c.user_id AND r.raw_page = 'Cancel Confirmed' AND r.ts = c.cancelled_at) AS level,
   (SELECT count(*) FROM r WHERE r.user_id = c.user_id AND r.page = 'NextSong' AND r.ts < c.cancelled_at) AS plays_before,
   (SELECT count(DISTINCT CAST(ts AS DATE)) FROM r WHERE r.user_id = c.user_id) AS active_days
 FROM c"""

@@ -153,7 +153,7 @@ def top_artists_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 
 _ST = "WITH " + STAGING_CTES_SQL + """,
-records AS (SELECT DISTINCT * EXCLUDE (file_name) FROM staging_events)"""
+records AS (SELECT DISTINCT * EXCLUDE (file_name, raw_page) FROM staging_events)"""
 _STAR = "WITH " + STAGING_CTES_SQL + STAR_CTES_SQL
 
 # One summary row per session id, in DuckDB SQL.

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunestar.functions.text import blank_as_null
 
 from tunestar.sources.staging import stage_events, stage_songs
 
@@ -18,3 +21,13 @@ def staged_events(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()
 
 def staged_songs(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return stage_songs(read_input(spark, data_dir, "song_catalog"), keep)
+
+
+def staged_events_with_raw_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """staging_events rows plus `raw_page`, the page text before staging cut it to 10 bytes.
+
+    Page names longer than the staged width ('Cancel Confirmed', 'Submit Downgrade')
+    can only be told apart reliably in their uncut form.
+    """
+    raw = read_input(spark, data_dir, "play_log")
+    return stage_events(raw.withColumn("raw_page", blank_as_null(F.col("page"))), keep=("raw_page",))

@@ -118,7 +118,8 @@ staging_events AS (
     epoch_ms(ts) AS ts,
     {_sql_text('userAgent', 500)} AS user_agent,
     CAST(CASE WHEN regexp_full_match(userId, '\\s*') THEN NULL ELSE userId END AS INTEGER) AS user_id,
-    file_name
+    file_name,
+    CASE WHEN regexp_full_match(page, '\\s*') THEN NULL ELSE page END AS raw_page
   FROM play_log
 ),
 staging_songs AS (
@@ -139,7 +140,7 @@ staging_songs AS (
 
 # Every staged log record, in DuckDB SQL.
 STAGE_EVENTS_SQL = "WITH " + STAGING_CTES_SQL + """
-SELECT * EXCLUDE (file_name) FROM staging_events"""
+SELECT * EXCLUDE (file_name, raw_page) FROM staging_events"""
 
 # Every staged catalog record, in DuckDB SQL.
 STAGE_SONGS_SQL = "WITH " + STAGING_CTES_SQL + """
