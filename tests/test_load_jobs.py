@@ -20,6 +20,12 @@ CASES = [
     (etl.load_dim_time, etl.LOAD_DIM_TIME_SQL),
     (etl.row_count_report, etl.ROW_COUNT_REPORT_SQL),
     (etl.primary_key_audit, etl.PRIMARY_KEY_AUDIT_SQL),
+    (etl.dim_users_history, etl.DIM_USERS_HISTORY_SQL),
+    (etl.upsert_dim_users_current, etl.UPSERT_DIM_USERS_CURRENT_SQL),
+    (etl.upsert_dim_artists_current, etl.UPSERT_DIM_ARTISTS_CURRENT_SQL),
+    (etl.compact_song_files, etl.COMPACT_SONG_FILES_SQL),
+    (etl.write_partitioned_fact, etl.WRITE_PARTITIONED_FACT_SQL),
+    (etl.profile_staging_columns, etl.PROFILE_STAGING_COLUMNS_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (questions.top_artists, questions.TOP_ARTISTS_SQL),
     (questions.top_listeners_in_hour, questions.TOP_LISTENERS_IN_HOUR_SQL),
     (questions.top_songs_by_song_id, questions.TOP_SONGS_BY_SONG_ID_SQL),
+    (questions.analytic_questions_report, questions.ANALYTIC_QUESTIONS_REPORT_SQL),
     (questions.top_artists_unique_keys, questions.TOP_ARTISTS_UNIQUE_KEYS_SQL),
     (questions.top_listeners_by_user_id, questions.TOP_LISTENERS_BY_USER_ID_SQL),
     (activity.daily_plays, activity.DAILY_PLAYS_SQL),

@@ -28,7 +28,13 @@ from tunestar.plans.star import (
     star_from_inputs,
 )
 from tunestar.sources.inputs import read_input, staged_events, staged_songs
-from tunestar.sources.staging import STAGING_CTES_SQL, stage_events, stage_songs, staged_event_exprs
+from tunestar.sources.staging import (
+    STAGED_EVENT_SQL_EXPRS,
+    STAGING_CTES_SQL,
+    stage_events,
+    stage_songs,
+    staged_event_exprs,
+)
 from tunestar.sources.warehouse import Warehouse
 from tunestar.spec import (
     DIM_TIME,
@@ -472,3 +478,72 @@ UNION ALL SELECT 'dim_songs', song_id, count(*) FROM dim_songs GROUP BY 2 HAVING
 UNION ALL SELECT 'dim_artists', artist_id, count(*) FROM dim_artists GROUP BY 2 HAVING count(*) > 1
 UNION ALL SELECT 'dim_time', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), count(*) FROM dim_time
   GROUP BY 2 HAVING count(*) > 1"""
+
+# Periods of unchanged level per user, in DuckDB SQL.
+DIM_USERS_HISTORY_SQL = "WITH " + STAGING_CTES_SQL + """,
+r AS (SELECT DISTINCT user_id, ts, item_in_session, level FROM staging_events
+      WHERE user_id IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL),
+q AS (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, item_in_session NULLS FIRST, level) AS prev FROM r),
+s AS (SELECT * FROM q WHERE prev IS NULL OR prev <> level),
+p AS (SELECT user_id, level, ts AS valid_from,
+             lead(ts) OVER (PARTITION BY user_id ORDER BY ts, item_in_session NULLS FIRST, level) AS valid_to FROM s)
+SELECT user_id, level, valid_from, valid_to, valid_to IS NULL AS is_current FROM p"""
+
+# One current row per user (latest record wins), in DuckDB SQL.
+UPSERT_DIM_USERS_CURRENT_SQL = "WITH " + STAGING_CTES_SQL + """,
+r AS (SELECT * FROM staging_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+b AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, item_in_session DESC NULLS LAST,
+        first_name NULLS LAST, last_name NULLS LAST, gender NULLS LAST, level NULLS LAST, location NULLS LAST,
+        user_agent NULLS LAST) AS rn FROM r),
+s AS (SELECT user_id, min(ts) AS first_seen, max(ts) AS last_seen FROM r GROUP BY 1)
+SELECT b.user_id, first_name, last_name, gender, level, location, user_agent, first_seen, last_seen
+FROM b JOIN s USING (user_id) WHERE rn = 1"""
+
+# One row per artist from its most complete, most frequent variant, in DuckDB SQL.
+UPSERT_DIM_ARTISTS_CURRENT_SQL = "WITH " + STAGING_CTES_SQL + """,
+v AS (SELECT artist_id, artist_name, artist_location, artist_latitude, artist_longitude, count(*) AS n
+      FROM staging_songs WHERE artist_id IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY
+        (CAST(artist_location IS NOT NULL AS INT) + CAST(artist_latitude IS NOT NULL AS INT)
+         + CAST(artist_longitude IS NOT NULL AS INT)) DESC, n DESC, artist_name NULLS LAST,
+        artist_location NULLS LAST, artist_latitude NULLS LAST, artist_longitude NULLS LAST) AS rn FROM v),
+t AS (SELECT artist_id, sum(n) AS song_rows FROM v GROUP BY 1)
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude, CAST(song_rows AS BIGINT) AS song_rows
+FROM c JOIN t USING (artist_id) WHERE rn = 1"""
+
+# The staged catalog with each record's file name, in DuckDB SQL.
+COMPACT_SONG_FILES_SQL = "WITH " + STAGING_CTES_SQL + """
+SELECT file_name, * EXCLUDE (file_name) FROM staging_songs"""
+
+# Fact rows per (year, month) partition, in DuckDB SQL.
+WRITE_PARTITIONED_FACT_SQL = _STAR_SQL + """
+SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month, count(*) AS rows
+FROM fact_songplays GROUP BY 1, 2"""
+
+
+def _profile_sql() -> str:
+    source = {col: key for key, col in LOG_KEYS.items()}
+    pairs = ", ".join(
+        f"{source[n]} AS r_{n}, {STAGED_EVENT_SQL_EXPRS[n]} AS s_{n}" for n in STAGING_EVENTS.columns
+    )
+    parts = []
+    for name in STAGING_EVENTS.columns:
+        raw, staged, width = f"r_{name}", f"s_{name}", STAGING_EVENTS.widths.get(name)
+        blank = f"({raw} IS NOT NULL AND regexp_full_match(CAST({raw} AS VARCHAR), '\\s*'))"
+        if width:
+            blanked, cut, size = blank, f"({raw} IS NOT NULL AND NOT {blank} AND strlen({raw}) > {width})", \
+                f"max(strlen({staged}))"
+        else:
+            blanked = blank if name == "user_id" else "false"
+            cut, size = "false", "NULL"
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {staged} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {blanked}) AS blanked, count(*) FILTER (WHERE {cut}) AS truncated, "
+            f"CAST({size} AS INTEGER) AS max_bytes, count(DISTINCT {staged}) AS distinct_values FROM paired"
+        )
+    return f"WITH paired AS (SELECT {pairs} FROM play_log)\n" + "\nUNION ALL\n".join(parts)
+
+
+# Per-column load profile of staging_events, in DuckDB SQL.
+PROFILE_STAGING_COLUMNS_SQL = _profile_sql()

@@ -180,3 +180,20 @@ ORDER BY plays DESC, artist_id ASC LIMIT 3"""
 TOP_LISTENERS_BY_USER_ID_SQL = _STAR + """
 SELECT user_id, count(*) AS plays FROM fact_songplays WHERE hour(start_time) = 0 GROUP BY user_id
 ORDER BY plays DESC, user_id ASC LIMIT 5"""
+
+# The four answers as (question, rank, answer) rows, in DuckDB SQL.
+ANALYTIC_QUESTIONS_REPORT_SQL = _STAR + """,
+q1 AS (SELECT s.title AS a, count(f.songplay_id) AS n FROM fact_songplays f JOIN dim_songs s USING (song_id)
+       GROUP BY 1 ORDER BY n DESC, a ASC NULLS LAST LIMIT 1),
+q2 AS (SELECT t.hour AS h, count(f.songplay_id) AS n FROM fact_songplays f JOIN dim_time t USING (start_time)
+       GROUP BY 1 ORDER BY n DESC, h ASC LIMIT 1),
+q3 AS (SELECT a.name AS a, count(f.songplay_id) AS n FROM fact_songplays f JOIN dim_artists a USING (artist_id)
+       GROUP BY 1 ORDER BY n DESC, a ASC NULLS LAST LIMIT 3),
+q4 AS (SELECT u.first_name AS fn, u.last_name AS ln, count(f.songplay_id) AS n
+       FROM fact_songplays f JOIN dim_time t USING (start_time) JOIN dim_users u USING (user_id)
+       WHERE t.hour = 0 GROUP BY 1, 2 ORDER BY n DESC, fn ASC NULLS LAST, ln ASC NULLS LAST LIMIT 5)
+SELECT 'q1' AS question, CAST(row_number() OVER (ORDER BY n DESC, a ASC NULLS LAST) AS INTEGER) AS rank, a AS answer FROM q1
+UNION ALL SELECT 'q2', CAST(row_number() OVER (ORDER BY n DESC, h) AS INTEGER), CAST(h AS VARCHAR) FROM q2
+UNION ALL SELECT 'q3', CAST(row_number() OVER (ORDER BY n DESC, a ASC NULLS LAST) AS INTEGER), a FROM q3
+UNION ALL SELECT 'q4', CAST(row_number() OVER (ORDER BY n DESC, fn ASC NULLS LAST, ln ASC NULLS LAST) AS INTEGER),
+  fn || ' ' || ln FROM q4"""

@@ -94,35 +94,40 @@ def _sql_text(col: str, width: int) -> str:
     return f"CASE WHEN {blank} THEN NULL WHEN strlen({col}) <= {width} THEN {col} ELSE {cut} END"
 
 
+# DuckDB SQL expression of each staging_events column over a raw log record.
+STAGED_EVENT_SQL_EXPRS = {
+    "artist": _sql_text("artist", 250),
+    "auth": _sql_text("auth", 12),
+    "first_name": _sql_text("firstName", 50),
+    "gender": _sql_text("gender", 1),
+    "item_in_session": "CAST(itemInSession AS INTEGER)",
+    "last_name": _sql_text("lastName", 50),
+    "length": "length",
+    "level": _sql_text("level", 4),
+    "location": _sql_text("location", 250),
+    "method": _sql_text("method", 5),
+    "page": _sql_text("page", 10),
+    "registration": "CAST(registration AS BIGINT)",
+    "session_id": "CAST(sessionId AS INTEGER)",
+    "song": _sql_text("song", 250),
+    "status": "CAST(status AS INTEGER)",
+    "ts": "epoch_ms(ts)",
+    "user_agent": _sql_text("userAgent", 500),
+    "user_id": "CAST(CASE WHEN regexp_full_match(userId, '\\s*') THEN NULL ELSE userId END AS INTEGER)",
+}
+
 # DuckDB SQL of the staging rules, as common table expressions named
 # staging_events and staging_songs over the raw tables play_log and song_catalog.
 # Tests compare the Spark loaders with it.
-STAGING_CTES_SQL = f"""
+STAGING_CTES_SQL = """
 staging_events AS (
   SELECT
-    {_sql_text('artist', 250)} AS artist,
-    {_sql_text('auth', 12)} AS auth,
-    {_sql_text('firstName', 50)} AS first_name,
-    {_sql_text('gender', 1)} AS gender,
-    CAST(itemInSession AS INTEGER) AS item_in_session,
-    {_sql_text('lastName', 50)} AS last_name,
-    length,
-    {_sql_text('level', 4)} AS level,
-    {_sql_text('location', 250)} AS location,
-    {_sql_text('method', 5)} AS method,
-    {_sql_text('page', 10)} AS page,
-    CAST(registration AS BIGINT) AS registration,
-    CAST(sessionId AS INTEGER) AS session_id,
-    {_sql_text('song', 250)} AS song,
-    CAST(status AS INTEGER) AS status,
-    epoch_ms(ts) AS ts,
-    {_sql_text('userAgent', 500)} AS user_agent,
-    CAST(CASE WHEN regexp_full_match(userId, '\\s*') THEN NULL ELSE userId END AS INTEGER) AS user_id,
+    """ + ",\n    ".join(f"{e} AS {n}" for n, e in STAGED_EVENT_SQL_EXPRS.items()) + """,
     file_name,
     CASE WHEN regexp_full_match(page, '\\s*') THEN NULL ELSE page END AS raw_page
   FROM play_log
 ),
-staging_songs AS (
+""" + f"""staging_songs AS (
   SELECT
     CAST(num_songs AS INTEGER) AS num_songs,
     {_sql_text('artist_id', 20)} AS artist_id,
