@@ -547,3 +547,32 @@ def _profile_sql() -> str:
 
 # Per-column load profile of staging_events, in DuckDB SQL.
 PROFILE_STAGING_COLUMNS_SQL = _profile_sql()
+
+
+def reset_warehouse(wh: Warehouse) -> None:
+    """Make all seven tables empty with their declared schemas, in one commit; repeatable."""
+    spark = wh.spark
+    wh.save({spec.name: spark.createDataFrame([], spec.schema) for spec in WAREHOUSE_TABLES})
+
+
+def schema_report_of(wh: Warehouse) -> DataFrame:
+    """(table_name, column_name, data_type) of the seven tables as stored, ordered by table name.
+
+    The listing is metadata of seven tables (59 rows), read from the stored
+    Parquet schemas and returned as a DataFrame.
+    """
+    rows = [
+        (spec.name, field.name, field.dataType.simpleString(), i)
+        for spec in WAREHOUSE_TABLES
+        for i, field in enumerate(wh.table(spec.name, spec.schema).schema.fields)
+    ]
+    listing = wh.spark.createDataFrame(rows, "table_name string, column_name string, data_type string, pos int")
+    return listing.orderBy("table_name", "pos").drop("pos")
+
+
+def schema_report(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Column names and types of the seven warehouse tables after a load of the inputs."""
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    if not wh.exists("fact_songplays"):
+        run_etl_into(wh, read_input(spark, data_dir, "play_log"), read_input(spark, data_dir, "song_catalog"))
+    return schema_report_of(wh)
