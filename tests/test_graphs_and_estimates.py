@@ -82,7 +82,7 @@ def test_daily_users_estimate_within_five_percent(spark, data_root, dataset):
 
 
 def test_listeners_estimate_within_bound(spark, sf001):
-    from tunestar.plans.star import star_from_inputs
+    from tunestar.plans.snapshot import star_from_inputs
 
     fact = star_from_inputs(spark, sf001).fact
     exact = {r.song_id: r.n for r in fact.groupBy("song_id").agg(F.countDistinct("user_id").alias("n")).collect()}
@@ -92,7 +92,7 @@ def test_listeners_estimate_within_bound(spark, sf001):
 
 
 def test_heavy_hitters_bounds(spark, sf001):
-    from tunestar.plans.star import star_from_inputs
+    from tunestar.plans.snapshot import star_from_inputs
 
     fact = star_from_inputs(spark, sf001).fact
     counts = {r.song_id: r["count"] for r in fact.groupBy("song_id").count().collect()}
@@ -104,7 +104,7 @@ def test_heavy_hitters_bounds(spark, sf001):
 
 
 def test_sample_is_reproducible_and_stratified(spark, sf001):
-    from tunestar.plans.star import star_from_inputs
+    from tunestar.plans.snapshot import star_from_inputs
 
     fact = star_from_inputs(spark, sf001).fact
     f = 0.1

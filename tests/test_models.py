@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tunestar.plans import models
-from tunestar.plans.star import star_from_inputs
+from tunestar.plans.snapshot import star_from_inputs
 
 
 def _auc(rows):

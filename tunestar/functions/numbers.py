@@ -31,14 +31,31 @@ def _numeric_text(text: Column) -> tuple[Column, Column]:
 
 
 def whole_number(text: Column, bounds: tuple[int, int]) -> tuple[Column, Column]:
-    """(long value, error flag) of numeric text that must be a whole number in `bounds`."""
-    value, usable = _numeric_text(text)
+    """(long value, error flag) of numeric text that must be a whole number in `bounds`.
+
+    Plain integer text takes a direct cast. Other forms (fractions, exponents,
+    junk) are checked as double when the bounds are within 32 bits, where a
+    double is exact, and as decimal otherwise.
+    """
     lo, hi = bounds
-    ok = usable & (
-        value.isNull()
-        | ((value == F.floor(value)) & (value >= F.lit(lo)) & (value <= F.lit(hi)))
+    blank = text.isNull() | is_blank(text)
+    direct = text.try_cast("long")
+    if -(2**31) <= lo and hi <= 2**31 - 1:
+        approx = F.trim(text).try_cast("double")
+        slow_ok = approx.isNotNull() & (approx == F.floor(approx)) & (approx >= F.lit(lo)) & (approx <= F.lit(hi))
+        slow_value = approx.cast("long")
+    else:
+        dec, usable = _numeric_text(text)
+        slow_ok = usable & dec.isNotNull() & (dec == F.floor(dec)) & (dec >= F.lit(lo)) & (dec <= F.lit(hi))
+        slow_value = dec.cast("long")
+    in_range = (direct >= F.lit(lo)) & (direct <= F.lit(hi))
+    value = (
+        F.when(blank, F.lit(None).cast("long"))
+        .when(direct.isNotNull(), F.when(in_range, direct))
+        .when(slow_ok, slow_value)
     )
-    return F.when(ok & value.isNotNull(), value.cast("long")), ~ok
+    bad = F.when(blank, F.lit(False)).when(direct.isNotNull(), ~in_range).otherwise(~slow_ok)
+    return value, bad
 
 
 def any_number(text: Column) -> tuple[Column, Column]:

@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Empty text, or text made only of spaces, tabs, newlines and other ASCII white space.
-BLANK_PATTERN = r"^\s*$"
+# The ASCII white-space characters: space, tab, newline, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def is_blank(c: Column) -> Column:
-    """True for '' and white-space-only text, NULL for NULL."""
-    return c.rlike(BLANK_PATTERN)
+    """True for '' and white-space-only text, NULL for NULL.
+
+    Trimming a character set is a plain scan, much cheaper than a regular expression.
+    """
+    return F.btrim(c, F.lit(WHITESPACE)) == F.lit("")
 
 
 def blank_as_null(c: Column) -> Column:
@@ -27,16 +30,13 @@ def blank_as_null(c: Column) -> Column:
 def cut_to_bytes(c: Column, width: int) -> Column:
     """Longest prefix of whole characters whose UTF-8 encoding fits `width` bytes.
 
-    A UTF-8 character is at most four bytes long, so the longest valid prefix is
-    one of the byte prefixes of length width, width-1, width-2 or width-3; the
-    first of those that is valid UTF-8 is the answer.
+    In the first width+1 bytes of the text, every character that starts there
+    except the last one ends within `width` bytes: the last one either starts
+    at byte width+1 or runs past it. Spark counts the characters of a byte
+    prefix by their first bytes, so the kept length is that count minus one.
     """
-    raw = c.cast("binary")
-    candidates = [
-        F.try_validate_utf8(F.substring(raw, 1, width - drop).cast("string"))
-        for drop in range(min(4, width + 1))
-    ]
-    return F.when(F.octet_length(c) <= width, c).otherwise(F.coalesce(*candidates))
+    starts = F.length(F.substring(c.cast("binary"), 1, width + 1).cast("string"))
+    return F.when(F.octet_length(c) <= width, c).otherwise(c.substr(F.lit(1), starts - 1))
 
 
 def clean_text(c: Column, width: int | None) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.time import hour_start, iso_week_start, timestamp_to_epoch_ms, utc_date, weekday_sunday_zero
 from tunestar.operators.sequence import with_previous, with_running_count
-from tunestar.sources.inputs import staged_events, staged_events_with_raw_page
+from tunestar.plans.snapshot import staged_events
+from tunestar.sources.inputs import staged_events_with_raw_page
 from tunestar.sources.staging import STAGING_CTES_SQL
 from tunestar.spec import PLAY_PAGE
 

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.plans.activity import is_play
-from tunestar.plans.star import STAR_CTES_SQL, star_from_inputs
-from tunestar.sources.inputs import read_input, staged_events, staged_songs
+from tunestar.plans.snapshot import staged_events, staged_songs, star_from_inputs
+from tunestar.plans.star import STAR_CTES_SQL
+from tunestar.sources.inputs import read_input
+from tunestar.sources.staging import stage_events
 from tunestar.sources.staging import STAGING_CTES_SQL
 from tunestar.spec import RAW_LOG_COLUMNS
 
@@ -183,7 +185,7 @@ def file_date(file_name: Column) -> Column:
 
 def late_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log files holding records of earlier days, with how late the latest of them is."""
-    ev = staged_events(spark, data_dir, keep=("file_name",)).select(
+    ev = stage_events(read_input(spark, data_dir, "play_log"), keep=("file_name",)).select(
         "file_name", file_date(F.col("file_name")).alias("fd"), F.to_date("ts").alias("rd")
     )
     late = F.col("rd") < F.col("fd")

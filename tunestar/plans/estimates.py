@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.time import utc_date
-from tunestar.plans.star import FACT_TUPLE, star_from_inputs
-from tunestar.sources.inputs import staged_events
+from tunestar.plans.snapshot import staged_events, star_from_inputs
+from tunestar.plans.star import FACT_TUPLE
 
 # Relative standard deviation asked of HyperLogLog++: 1%, so the 5% bound is five deviations.
 HLL_RSD = 0.01

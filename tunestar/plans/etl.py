@@ -18,6 +18,8 @@ from tunestar.functions.time import timestamp_to_epoch_ms
 from tunestar.operators.keys import repeated_keys, split_required, with_surrogate_id
 from tunestar.operators.sequence import with_previous
 from tunestar.plans.catalog import file_date
+from tunestar.plans.snapshot import staged_events as loaded_events
+from tunestar.plans.snapshot import star_from_inputs
 from tunestar.plans.star import (
     FACT_TUPLE,
     STAR_CTES_SQL,
@@ -25,7 +27,8 @@ from tunestar.plans.star import (
     dim_time,
     dim_users,
     fact_candidates,
-    star_from_inputs,
+    load_staging,
+    load_star,
 )
 from tunestar.sources.inputs import read_input, staged_events, staged_songs
 from tunestar.sources.staging import (
@@ -54,26 +57,6 @@ def _warehouse(spark: SparkSession, root: str | None, purpose: str) -> Warehouse
     return Warehouse(spark, root) if root else Warehouse.fresh(spark, purpose)
 
 
-def load_staging(wh: Warehouse, play_log: DataFrame, song_catalog: DataFrame) -> None:
-    """Write and commit both staging tables (replacing earlier contents)."""
-    wh.save({"staging_events": stage_events(play_log), "staging_songs": stage_songs(song_catalog)})
-
-
-def load_star(wh: Warehouse, on_violation: str = "reject") -> None:
-    """Build the star tables from the committed staging tables and commit them together.
-
-    Every star table and the fact's rejects are written first; only then does
-    one commit make them visible. With on_violation='fail' a NULL in a required
-    column raises while writing, before that commit.
-    """
-    events = wh.table("staging_events", STAGING_EVENTS.schema)
-    songs = wh.table("staging_songs", SPECS["staging_songs"].schema)
-    star = build_star(events, songs, on_violation)
-    parts = {name: wh.write_part(name, df) for name, df in star.tables().items()}
-    parts["fact_rejects"] = wh.write_part("fact_rejects", star.rejects)
-    wh.commit(parts, "overwrite")
-
-
 def run_etl_into(wh: Warehouse, play_log: DataFrame, song_catalog: DataFrame, on_violation: str = "reject") -> DataFrame:
     load_staging(wh, play_log, song_catalog)
     load_star(wh, on_violation)
@@ -423,7 +406,7 @@ def upsert_dim_artists_current(spark: SparkSession, data_dir: str, batches: int
 
 def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slowly changing user dimension: one row per user and run of an unchanged level, written."""
-    ev = staged_events(spark, data_dir).where(
+    ev = loaded_events(spark, data_dir).where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("level").isNotNull()
     ).select("user_id", "ts", "item_in_session", "level").distinct()
     seq = with_previous(ev, key="user_id", ts="ts", values=["level"], tiebreak=["item_in_session", "level"])

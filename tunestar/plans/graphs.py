@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunestar.operators.graph import connected_components, pagerank
 from tunestar.plans.sessions import session_transitions
-from tunestar.plans.star import star_from_inputs
+from tunestar.plans.snapshot import star_from_inputs
 
 
 def artist_transitions(fact: DataFrame) -> tuple[DataFrame, DataFrame]:

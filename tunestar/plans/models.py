@@ -19,8 +19,8 @@ from tunestar.functions.time import timestamp_to_epoch_ms, utc_date
 from tunestar.operators.keys import with_dense_id
 from tunestar.operators.topk import rank_within
 from tunestar.plans.activity import distinct_records, is_play
-from tunestar.plans.star import star_from_inputs
-from tunestar.sources.inputs import staged_events, staged_events_with_raw_page
+from tunestar.plans.snapshot import staged_events, star_from_inputs
+from tunestar.sources.inputs import staged_events_with_raw_page
 
 CANCEL_PAGES = ("Cancel", "Cancel Confirmed")
 

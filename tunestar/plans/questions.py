@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.operators.topk import by_count_then, top_k
-from tunestar.plans.star import STAR_CTES_SQL, Star, star_from_inputs
+from tunestar.plans.snapshot import star_from_inputs
+from tunestar.plans.star import STAR_CTES_SQL, Star
 from tunestar.sources.staging import STAGING_CTES_SQL
 
 _N = "plays"

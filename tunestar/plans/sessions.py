@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tunestar.operators.sequence import with_previous
 from tunestar.operators.topk import by_count_then, rank_within, top_k
 from tunestar.plans.activity import distinct_records, is_play
-from tunestar.plans.star import STAR_CTES_SQL, star_from_inputs
-from tunestar.sources.inputs import staged_events
+from tunestar.plans.snapshot import staged_events, star_from_inputs
+from tunestar.plans.star import STAR_CTES_SQL
 from tunestar.sources.staging import STAGING_CTES_SQL
 
 

@@ -10,9 +10,39 @@ from tunestar.functions.text import blank_as_null
 from tunestar.sources.staging import stage_events, stage_songs
 
 
+# Raw record tables whose staging is CPU-heavy per row (text cleanup, parsing),
+# with the columns that spread their rows evenly.
+RECORD_TABLES = {
+    "play_log": ("file_name", "ts"),
+    "song_catalog": ("file_name",),
+    "log_lines": ("file_path", "line_no"),
+    "song_lines": ("file_path",),
+}
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw table `name` (play_log, song_catalog, log_lines, ...) of `data_dir`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The raw table `name` (play_log, song_catalog, log_lines, ...) of `data_dir`.
+
+    A record table stored as a few large row groups scans as a few tasks, which
+    would run all per-row staging work on a few cores. Such a scan is spread
+    over the session's default parallelism first, hashed on record columns (a
+    hash needs no sort to be repeatable, unlike round-robin); a table already
+    split into enough partitions, the normal case for many input files, is
+    left as read.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if name in RECORD_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if path not in _FILE_COUNTS:
+            _FILE_COUNTS[path] = len(df.inputFiles())
+        if _FILE_COUNTS[path] < cores:
+            df = df.repartition(cores, *RECORD_TABLES[name])
+    return df
+
+
+# Number of files behind each input path, listed once per process.
+_FILE_COUNTS: dict[str, int] = {}
 
 
 def staged_events(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:

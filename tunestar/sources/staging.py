@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions.numbers import INT_RANGE, long_to_int, or_fail, whole_number
-from tunestar.functions.text import clean_text
+from tunestar.functions.text import blank_as_null, clean_text
 from tunestar.functions.time import epoch_ms_in_range, epoch_ms_to_timestamp
 from tunestar.spec import LOG_KEYS, STAGING_EVENTS, STAGING_SONGS
 
@@ -64,12 +65,36 @@ def stage_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """staging_events rows of raw log records; `keep` names raw columns carried along in front.
 
     Every record stays, whatever its page, and repeated records stay repeated.
+    Blank text is turned into NULL in a first projection, so the width rule of
+    the second one tests each value once instead of re-deriving it.
     """
-    return raw.select(*[F.col(c) for c in keep], *staged_event_columns(raw))
+    return _stage(raw, keep, staged_event_columns, {k: c for c, k in LOG_KEYS.items()}, STAGING_EVENTS.widths)
+
+
+# Staging projections are unresolved expression trees over column names, so
+# they are built once per Spark context and reused by every plan.
+_PROJECTIONS: dict[tuple, tuple[list[Column], list[Column]]] = {}
+
+
+def _stage(raw: DataFrame, keep: Sequence[str], columns, source: dict[str, str], widths: dict[str, int]) -> DataFrame:
+    key = (columns.__name__, tuple(raw.columns), id(SparkContext._active_spark_context))
+    if key not in _PROJECTIONS:
+        text_sources = {source.get(c, c) for c in widths}
+        first = [
+            blank_as_null(F.col(c).cast("string")).alias(c) if c in text_sources else F.col(c) for c in raw.columns
+        ]
+        _PROJECTIONS[key] = (first, columns(raw))
+    first, second = _PROJECTIONS[key]
+    return raw.select(*first).select(*[F.col(c) for c in keep], *second)
 
 
 def stage_songs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """staging_songs rows of catalog records; every record stays, repeats included."""
+    return _stage(raw, keep, staged_song_columns, {}, STAGING_SONGS.widths)
+
+
+def staged_song_columns(raw: DataFrame) -> list[Column]:
+    """The ten staging_songs columns over a catalog record."""
     widths = STAGING_SONGS.widths
     cols: list[Column] = []
     for field in STAGING_SONGS.schema.fields:
@@ -82,7 +107,7 @@ def stage_songs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         else:
             expr = src.cast(field.dataType)
         cols.append(expr.alias(name))
-    return raw.select(*[F.col(c) for c in keep], *cols)
+    return cols
 
 
 def _sql_text(col: str, width: int) -> str:
