@@ -60,6 +60,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached_log: list[T.Row] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
@@ -70,13 +71,22 @@ class Warehouse:
         return f"{self.root}/_commits"
 
     def _log(self) -> list[T.Row]:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-            return log.orderBy("seq").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        """Committed parts, oldest first; read once and then kept up to date by this object's commits.
+
+        A process that shares the warehouse with another writer calls `refresh` to see its commits.
+        """
+        if self._cached_log is None:
+            try:
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
+                self._cached_log = log.orderBy("seq").collect()
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._cached_log = []
+        return self._cached_log
+
+    def refresh(self) -> None:
+        self._cached_log = None
 
     def write_part(
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), max_records_per_file: int | None = None
@@ -106,6 +116,7 @@ class Warehouse:
         seq = time.time_ns()
         rows = [(name, part, modes[name], commit_id, seq) for name, part in parts.items()]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        self._cached_log = None
 
     def save(
         self, tables: Mapping[str, DataFrame], mode: str | Mapping[str, str] = "overwrite", commit_id: str | None = None
