@@ -61,11 +61,6 @@ def enforce_required(df: DataFrame, required: Sequence[str], on_violation: str =
     raise ValueError(f"unknown on_violation {on_violation!r}")
 
 
-def key_text(c: Column) -> Column:
-    """A key value as text: integers in decimal, timestamps as yyyy-MM-dd HH:mm:ss.SSS."""
-    return c.cast("string")
-
-
 def repeated_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """(table_name, key_value, rows) for every non-NULL key value held by two or more rows."""
     return (

@@ -1,5 +1,4 @@
-"""Ordered scans over each key's rows (previous row, running counts) that scale
-with skewed keys.
+"""Ordered scans over each key's rows (the previous row) that scale with skewed keys.
 
 A window partitioned by the key alone puts all rows of a key into one task,
 and a single heavy account can hold a large share of the log. These operators
@@ -7,7 +6,7 @@ split each key's timeline into time buckets instead:
 
 1. inside each (key, bucket) a window computes the local result;
 2. a summary with one row per (key, bucket) carries what crosses bucket
-   borders (the bucket's last row, its count of flags); a window over that
+   borders (the bucket's last row); a window over that
    summary, partitioned by key, is bounded by the number of buckets of one key,
    not by its rows;
 3. the summary is joined back on (key, bucket) to finish the result.
@@ -69,25 +68,3 @@ def with_previous(
         )
     return out.drop(_B, pos, "_before", *[f"_local_{v}" for v in values])
 
-
-def with_running_count(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    flag: str,
-    out_col: str,
-    tiebreak: Sequence[str] = (),
-    bucket: Column | None = None,
-) -> DataFrame:
-    """Add `out_col`: how many rows of the key, up to and including this one, have `flag` true."""
-    bucket = bucket if bucket is not None else hour_start(F.col(ts))
-    order = _order(ts, tiebreak)
-    b = df.withColumn(_B, bucket)
-    local = Window.partitionBy(key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    as_int = F.col(flag).cast("long")
-    b = b.withColumn("_local_run", F.sum(as_int).over(local))
-    summary = b.groupBy(key, _B).agg(F.sum(as_int).alias("_in_bucket"))
-    per_key = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(key, _B, F.coalesce(F.sum("_in_bucket").over(per_key), F.lit(0)).alias("_earlier"))
-    out = b.join(summary, [key, _B], "left")
-    return out.withColumn(out_col, F.col("_earlier") + F.col("_local_run")).drop(_B, "_local_run", "_earlier")

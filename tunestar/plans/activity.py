@@ -10,11 +10,11 @@ every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions.time import hour_start, iso_week_start, timestamp_to_epoch_ms, utc_date, weekday_sunday_zero
-from tunestar.operators.sequence import with_previous, with_running_count
+from tunestar.operators.sequence import with_previous
 from tunestar.plans.snapshot import staged_events
 from tunestar.sources.inputs import staged_events_with_raw_page
 from tunestar.sources.staging import STAGING_CTES_SQL
@@ -260,25 +260,52 @@ def sessionize_by_inactivity(spark: SparkSession, data_dir: str, gap_minutes: in
 
 
 def sessions_by_gap(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """(user_id, session_no, started, ended, records, plays) of gap-based sessions."""
-    rows = records.select("user_id", "ts", is_play().alias("is_play"))
-    with_prev = with_previous(rows, key="user_id", ts="ts", values=["ts"])
+    """(user_id, session_no, started, ended, records, plays) of gap-based sessions.
+
+    A record more than `gap_minutes` after the user's previous record starts a
+    session. Each user's timeline is cut into hour buckets so that no task
+    holds one user's whole history:
+
+    1. inside a (user, hour) bucket a window finds the starts that the bucket's
+       own records reveal and numbers the bucket's segments between them;
+    2. segments are reduced to one row each (first and last instant, counts);
+    3. a per-user window over bucket summaries, one row per active hour,
+       decides whether each bucket's first record starts a session (by the gap
+       to the previous bucket's last record) and how many sessions began in
+       earlier buckets;
+    4. segments take their global session number and merge into sessions.
+    """
     gap_ms = gap_minutes * 60 * 1000
-    starts = with_prev.withColumn(
-        "is_start",
-        F.col("prev_ts").isNull()
-        | (timestamp_to_epoch_ms(F.col("ts")) - timestamp_to_epoch_ms(F.col("prev_ts")) > gap_ms),
+    ms = timestamp_to_epoch_ms(F.col("ts"))
+    rows = records.select("user_id", "ts", ms.alias("ms"), is_play().alias("is_play")).withColumn(
+        "bucket", hour_start(F.col("ts"))
+    )
+    local = Window.partitionBy("user_id", "bucket").orderBy("ms")
+    gap_start = (F.col("ms") - F.lag("ms").over(local)) > gap_ms
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_start", F.coalesce(gap_start, F.lit(False)).cast("int"))
+    rows = rows.withColumn("segment", F.sum("_start").over(upto))
+    segments = rows.groupBy("user_id", "bucket", "segment").agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.min("ms").alias("first_ms"),
+        F.max("ms").alias("last_ms"), F.count(F.lit(1)).alias("records"), _count_if(F.col("is_play")).alias("plays"),
+    )
+    buckets = segments.groupBy("user_id", "bucket").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.max("segment").alias("inner")
+    )
+    per_user = Window.partitionBy("user_id").orderBy("bucket")
+    gap_before = F.col("first_ms") - F.lag("last_ms").over(per_user)
+    buckets = buckets.withColumn("opens", F.when(gap_before.isNull() | (gap_before > gap_ms), 1).otherwise(0))
+    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        "user_id", "bucket", "opens",
+        F.coalesce(F.sum(F.col("opens") + F.col("inner")).over(earlier), F.lit(0)).alias("earlier"),
     )
-    # Among records of one instant the session start must come first.
-    starts = starts.withColumn("_later", ~F.col("is_start"))
-    numbered = with_running_count(
-        starts, key="user_id", ts="ts", flag="is_start", out_col="session_no", tiebreak=["_later"]
+    numbered = segments.join(buckets, ["user_id", "bucket"]).withColumn(
+        "session_no", (F.col("earlier") + F.col("opens") + F.col("segment")).cast("int")
     )
-    return numbered.groupBy("user_id", F.col("session_no").cast("int").alias("session_no")).agg(
-        F.min("ts").alias("started"),
-        F.max("ts").alias("ended"),
-        F.count(F.lit(1)).alias("records"),
-        _count_if(F.col("is_play")).alias("plays"),
+    return numbered.groupBy("user_id", "session_no").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"),
+        F.sum("records").alias("records"), F.sum("plays").alias("plays"),
     )
 
 
