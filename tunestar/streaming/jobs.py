@@ -74,6 +74,19 @@ def run_to_end(
     query.awaitTermination()
 
 
+def _within_batch_range(target: DataFrame, batch: DataFrame, col: str) -> DataFrame:
+    """Rows of `target` whose `col` lies in the batch's range of `col`, plus rows where it is NULL.
+
+    Only those rows can equal a batch row, and the range is pushed to the
+    Parquet scan, so a merge compares against the batch's slice of history
+    instead of all of it.
+    """
+    lo, hi = batch.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return target.where(F.col(col).isNull())
+    return target.where(F.col(col).isNull() | F.col(col).between(F.lit(lo), F.lit(hi)))
+
+
 def _write_commit(wh: Warehouse, tables: dict[str, DataFrame], modes: dict[str, str], commit_id: str) -> None:
     parts = {name: wh.write_part(name, df) for name, df in tables.items()}
     wh.commit(parts, modes, commit_id)
@@ -110,8 +123,8 @@ def stream_dedup_log_records(spark: SparkSession, landing: str, wh: Warehouse, c
     """
 
     def merge(batch: DataFrame, commit_id: str) -> None:
-        current = wh.table("log_records", RAW_LOG_SCHEMA)
         fresh = batch.select(*RAW_LOG_COLUMNS).distinct()
+        current = _within_batch_range(wh.table("log_records", RAW_LOG_SCHEMA), fresh, "ts")
         cond = None
         for c in RAW_LOG_COLUMNS:
             eq = fresh[c].eqNullSafe(current[c])
@@ -152,8 +165,9 @@ def stream_active_users_per_day(spark: SparkSession, landing: str, wh: Warehouse
     )
 
     def merge(batch: DataFrame, commit_id: str) -> None:
-        known = wh.table("user_days", "user_id int, activity_date date")
-        fresh = batch.distinct().join(known, ["user_id", "activity_date"], "left_anti")
+        batch = batch.distinct()
+        known = _within_batch_range(wh.table("user_days", "user_id int, activity_date date"), batch, "activity_date")
+        fresh = batch.join(known, ["user_id", "activity_date"], "left_anti")
         _write_commit(wh, {"user_days": fresh}, {"user_days": "append"}, commit_id)
 
     run_to_end(user_days, "active_users_per_day", wh, checkpoint, merge)
@@ -236,15 +250,21 @@ def stream_fact_upsert(
     staged = stage_events(read_landing(spark, landing, RAW_LOG_SCHEMA))
 
     def merge(batch: DataFrame, commit_id: str) -> None:
-        fact = wh.table("fact_songplays", FACT_SONGPLAYS.schema)
-        valid, rejects = split_required(fact_candidates(batch, songs), FACT_SONGPLAYS.required)
+        all_fact = wh.table("fact_songplays", FACT_SONGPLAYS.schema)
+        candidates = fact_candidates(batch, songs).persist()
+        valid, rejects = split_required(candidates, FACT_SONGPLAYS.required)
+        fact = _within_batch_range(all_fact, candidates, "start_time")
         cond = None
         for c in FACT_TUPLE:
             eq = valid[c].eqNullSafe(fact[c])
             cond = eq if cond is None else cond & eq
         novel = valid.join(fact, cond, "left_anti")
-        max_id = fact.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
-        known_rejects = wh.table("fact_rejects", rejects.schema) if wh.exists("fact_rejects") else rejects.limit(0)
+        max_id = all_fact.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
+        known_rejects = (
+            _within_batch_range(wh.table("fact_rejects", rejects.schema), candidates, "start_time")
+            if wh.exists("fact_rejects")
+            else rejects.limit(0)
+        )
         rcond = None
         for c in FACT_TUPLE:
             eq = rejects[c].eqNullSafe(known_rejects[c])
@@ -258,6 +278,7 @@ def stream_fact_upsert(
             {"fact_songplays": "append", "fact_rejects": "append"},
             commit_id,
         )
+        candidates.unpersist()
 
     run_to_end(staged, "fact_upsert", wh, checkpoint, merge)
     return wh.table("fact_songplays", FACT_SONGPLAYS.schema)
