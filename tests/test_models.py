@@ -29,7 +29,8 @@ def test_recommendations_are_unheard_and_ranked(spark, sf001):
     heard = fact.select("user_id", "song_id").distinct()
     assert recs.join(heard, ["user_id", "song_id"]).count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("song_id").alias("d"))
-    assert per_user.where("n > 5 OR n != d").count() == 0
+    assert per_user.where("n != 5 OR d != 5").count() == 0
+    assert per_user.count() == fact.select("user_id").distinct().count()
     assert recs.where("rank < 1 OR rank > 5").count() == 0
 
 

@@ -103,8 +103,12 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 16) -> DataFrame:
     """Top-k unheard songs per user from implicit play counts (ALS with implicit feedback).
 
-    ALS returns each user's best `k + h` songs, where h is the most songs any
-    user has heard, so at least k unheard songs are always among them.
+    ALS ranks songs a user has heard as well, so each user needs k + (songs
+    heard) candidates to be sure of k unheard ones. All users get k plus the
+    99th percentile of heard counts; the few users still short of k unheard
+    songs are asked again with their own bound, so every user gets exactly
+    k (or all unheard songs when the catalog is smaller) without sizing every
+    request for the heaviest account.
     """
     fact = star_from_inputs(spark, data_dir).fact
     counts = fact.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
@@ -113,12 +117,28 @@ def song_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank:
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=10.0, coldStartStrategy="drop", seed=7)
     model = als.fit(ratings)
-    heard_most = ratings.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + heard_most).select(
-        "user_id", F.posexplode("recommendations").alias("pos", "rec")
-    ).select("user_id", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"), "pos")
-    unheard = recs.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
-    ranked = rank_within(unheard, ["user_id"], [F.col("score").desc(), F.col("item").asc()], k)
+    heard = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("heard"))
+    typical = heard.agg(F.percentile_approx("heard", 0.99)).first()[0] or 0
+
+    def unheard(recs: DataFrame) -> DataFrame:
+        flat = recs.select("user_id", F.explode("recommendations").alias("rec")).select(
+            "user_id", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")
+        )
+        return flat.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
+
+    first = unheard(model.recommendForAllUsers(k + typical)).persist()
+    short = (
+        heard.where(F.col("heard") > typical)
+        .join(first.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "left")
+        .where(F.coalesce("n", F.lit(0)) < k)
+        .select("user_id", "heard")
+    )
+    most = short.agg(F.max("heard")).first()[0]
+    candidates = first
+    if most is not None:
+        again = unheard(model.recommendForUserSubset(short.select("user_id"), k + most))
+        candidates = first.join(short, "user_id", "left_anti").unionByName(again)
+    ranked = rank_within(candidates, ["user_id"], [F.col("score").desc(), F.col("item").asc()], k)
     return ranked.join(songs, "item").select("user_id", F.col("rank").cast("int"), "song_id", "score")
 
 
