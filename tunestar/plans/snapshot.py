@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestar.plans.star import Star, load_staging, load_star, star_of
@@ -29,7 +28,7 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     play_log = read_input(spark, data_dir, "play_log")
     songs = read_input(spark, data_dir, "song_catalog")
     key = (
-        id(SparkContext._active_spark_context),
+        spark.sparkContext.applicationId,
         shared_dir(spark),
         os.path.abspath(data_dir),
         tuple(sorted(play_log.inputFiles())),

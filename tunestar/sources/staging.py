@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +76,7 @@ _PROJECTIONS: dict[tuple, tuple[list[Column], list[Column]]] = {}
 
 
 def _stage(raw: DataFrame, keep: Sequence[str], columns, source: dict[str, str], widths: dict[str, int]) -> DataFrame:
-    key = (columns.__name__, tuple(raw.columns), id(SparkContext._active_spark_context))
+    key = (columns.__name__, tuple(raw.columns), raw.sparkSession.sparkContext.applicationId)
     if key not in _PROJECTIONS:
         text_sources = {source.get(c, c) for c in widths}
         first = [
