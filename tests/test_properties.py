@@ -61,3 +61,14 @@ def test_blank_text_becomes_null(spark):
     df = spark.createDataFrame([(v,) for v in rows], "s string")
     got = [r[0] for r in df.select(clean_text(df["s"], 3)).collect()]
     assert got == [None, None, None, None, " a ", "a b"]
+
+
+def test_sessions_do_not_depend_on_bucket_width(spark, sf001):
+    from tests.oracle import rows_of
+    from tunestar.plans.activity import distinct_records, sessions_by_gap
+    from tunestar.plans.snapshot import staged_events
+
+    records = distinct_records(staged_events(spark, sf001)).where("user_id IS NOT NULL AND ts IS NOT NULL")
+    hourly = rows_of(sessions_by_gap(records, 30))
+    assert rows_of(sessions_by_gap(records, 30, bucket_seconds=60)) == hourly
+    assert rows_of(sessions_by_gap(records, 30, bucket_seconds=86400)) == hourly

@@ -42,6 +42,14 @@ def hour_start(ts: Column) -> Column:
     return F.timestamp_add("HOUR", hours, F.expr(_EPOCH))
 
 
+def bucket_start(ts: Column, seconds: int) -> Column:
+    """The timestamp truncated to a multiple of `seconds` since the epoch, staying zoneless."""
+    if seconds == 3600:
+        return hour_start(ts)
+    steps = F.floor(F.timestamp_diff("SECOND", F.expr(_EPOCH), ts) / seconds)
+    return F.timestamp_add("SECOND", steps * seconds, F.expr(_EPOCH))
+
+
 def weekday_sunday_zero(ts: Column) -> Column:
     """0 for Sunday through 6 for Saturday."""
     return F.dayofweek(ts) - 1

@@ -12,7 +12,8 @@ split each key's timeline into time buckets instead:
 3. the summary is joined back on (key, bucket) to finish the result.
 
 The buckets are hours of the row's timestamp by default, so the largest task
-holds one key's rows of one hour.
+holds one key's rows of one hour; `bucket_seconds` makes them finer where one
+key is so heavy that an hour of it is too much for a task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.functions.time import hour_start
+from tunestar.functions.time import bucket_start
 
 _B = "_bucket"
 
@@ -39,13 +40,14 @@ def with_previous(
     tiebreak: Sequence[str] = (),
     bucket: Column | None = None,
     prefix: str = "prev_",
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Add prev_<v> for each value column: the value on the key's previous row.
 
     Rows are ordered by `ts` then `tiebreak`; `ts` must not be NULL. The first
     row of a key gets NULLs.
     """
-    bucket = bucket if bucket is not None else hour_start(F.col(ts))
+    bucket = bucket if bucket is not None else bucket_start(F.col(ts), bucket_seconds)
     order = _order(ts, tiebreak)
     b = df.withColumn(_B, bucket)
     local = Window.partitionBy(key, _B).orderBy(*order)
