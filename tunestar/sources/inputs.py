@@ -26,23 +26,24 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A record table stored as a few large row groups scans as a few tasks, which
     would run all per-row staging work on a few cores. Such a scan is spread
     over the session's default parallelism first, hashed on record columns (a
-    hash needs no sort to be repeatable, unlike round-robin); a table already
-    split into enough partitions, the normal case for many input files, is
-    left as read.
+    hash needs no sort to be repeatable, unlike round-robin). The test is the
+    number of scan splits, not of files: a large input in few big files still
+    splits by row group and size, and is left as read, so big inputs are never
+    shuffled here.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     df = spark.read.parquet(path)
     if name in RECORD_TABLES:
         cores = spark.sparkContext.defaultParallelism
-        if path not in _FILE_COUNTS:
-            _FILE_COUNTS[path] = len(df.inputFiles())
-        if _FILE_COUNTS[path] < cores:
+        if path not in _SCAN_SPLITS:
+            _SCAN_SPLITS[path] = df.rdd.getNumPartitions()
+        if _SCAN_SPLITS[path] < cores:
             df = df.repartition(cores, *RECORD_TABLES[name])
     return df
 
 
-# Number of files behind each input path, listed once per process.
-_FILE_COUNTS: dict[str, int] = {}
+# Number of scan splits of each input path, planned once per process.
+_SCAN_SPLITS: dict[str, int] = {}
 
 
 def staged_events(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
