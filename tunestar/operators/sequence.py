@@ -11,9 +11,8 @@ split each key's timeline into time buckets instead:
    not by its rows;
 3. the summary is joined back on (key, bucket) to finish the result.
 
-The buckets are hours of the row's timestamp by default, so the largest task
-holds one key's rows of one hour; `bucket_seconds` makes them finer where one
-key is so heavy that an hour of it is too much for a task.
+The buckets are hours of the row's timestamp, and minutes for keys so heavy
+that an hour of them could be too much for one task (`with_time_bucket`).
 """
 
 from __future__ import annotations
@@ -27,6 +26,33 @@ from tunestar.functions.time import bucket_start
 
 _B = "_bucket"
 
+# A key with more rows than this gets minute buckets instead of hour buckets.
+HEAVY_KEY_ROWS = 20_000_000
+
+
+def with_time_bucket(
+    df: DataFrame, key: str, ts: str, bucket_seconds: int | None = None, heavy_rows: int = HEAVY_KEY_ROWS
+) -> DataFrame:
+    """Add `_bucket`, the start of the row's time bucket within its key.
+
+    With `bucket_seconds` every key uses buckets of that width. Otherwise keys
+    use hours, and keys with more than `heavy_rows` rows use minutes, found by
+    one partially aggregated count per key. Heavy keys number at most
+    rows / heavy_rows, so their list stays small; when there are none the plan
+    is the plain hourly one.
+    """
+    if bucket_seconds is not None:
+        return df.withColumn(_B, bucket_start(F.col(ts), bucket_seconds))
+    heavy = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > heavy_rows)
+        .select(key, F.lit(True).alias("_heavy"))
+    )
+    if heavy.isEmpty():
+        return df.withColumn(_B, bucket_start(F.col(ts), 3600))
+    marked = df.join(heavy, key, "left")
+    fine = F.when(F.col("_heavy"), bucket_start(F.col(ts), 60)).otherwise(bucket_start(F.col(ts), 3600))
+    return marked.withColumn(_B, fine).drop("_heavy")
+
 
 def _order(ts: str, tiebreak: Sequence[str]) -> list[Column]:
     return [F.col(ts).asc()] + [F.col(c).asc_nulls_first() for c in tiebreak]
@@ -38,18 +64,17 @@ def with_previous(
     ts: str,
     values: Sequence[str],
     tiebreak: Sequence[str] = (),
-    bucket: Column | None = None,
     prefix: str = "prev_",
-    bucket_seconds: int = 3600,
+    bucket_seconds: int | None = None,
+    heavy_rows: int = HEAVY_KEY_ROWS,
 ) -> DataFrame:
     """Add prev_<v> for each value column: the value on the key's previous row.
 
     Rows are ordered by `ts` then `tiebreak`; `ts` must not be NULL. The first
     row of a key gets NULLs.
     """
-    bucket = bucket if bucket is not None else bucket_start(F.col(ts), bucket_seconds)
     order = _order(ts, tiebreak)
-    b = df.withColumn(_B, bucket)
+    b = with_time_bucket(df, key, ts, bucket_seconds, heavy_rows)
     local = Window.partitionBy(key, _B).orderBy(*order)
     pos = "_pos"
     b = b.withColumn(pos, F.row_number().over(local))

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions.time import (
-    bucket_start,
     hour_start,
     iso_week_start,
     timestamp_to_epoch_ms,
     utc_date,
     weekday_sunday_zero,
 )
-from tunestar.operators.sequence import with_previous
+from tunestar.operators.sequence import HEAVY_KEY_ROWS, with_previous, with_time_bucket
 from tunestar.plans.snapshot import staged_events
 from tunestar.sources.inputs import staged_events_with_raw_page
 from tunestar.sources.staging import STAGING_CTES_SQL
@@ -266,12 +265,15 @@ def sessionize_by_inactivity(spark: SparkSession, data_dir: str, gap_minutes: in
     return sessions_by_gap(ev, gap_minutes)
 
 
-def sessions_by_gap(records: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+def sessions_by_gap(
+    records: DataFrame, gap_minutes: int = 30, bucket_seconds: int | None = None, heavy_rows: int = HEAVY_KEY_ROWS
+) -> DataFrame:
     """(user_id, session_no, started, ended, records, plays) of gap-based sessions.
 
     A record more than `gap_minutes` after the user's previous record starts a
-    session. Each user's timeline is cut into buckets (an hour by default,
-    `bucket_seconds`) so that no task holds one user's whole history:
+    session. Each user's timeline is cut into time buckets (hours, minutes
+    for very heavy users, or `bucket_seconds`) so that no task holds one
+    user's whole history:
 
     1. inside a (user, hour) bucket a window finds the starts that the bucket's
        own records reveal and numbers the bucket's segments between them;
@@ -284,9 +286,10 @@ def sessions_by_gap(records: DataFrame, gap_minutes: int = 30, bucket_seconds: i
     """
     gap_ms = gap_minutes * 60 * 1000
     ms = timestamp_to_epoch_ms(F.col("ts"))
-    rows = records.select("user_id", "ts", ms.alias("ms"), is_play().alias("is_play")).withColumn(
-        "bucket", bucket_start(F.col("ts"), bucket_seconds)
-    )
+    rows = with_time_bucket(
+        records.select("user_id", "ts", ms.alias("ms"), is_play().alias("is_play")),
+        "user_id", "ts", bucket_seconds, heavy_rows,
+    ).withColumnRenamed("_bucket", "bucket")
     local = Window.partitionBy("user_id", "bucket").orderBy("ms")
     gap_start = (F.col("ms") - F.lag("ms").over(local)) > gap_ms
     upto = local.rowsBetween(Window.unboundedPreceding, 0)
