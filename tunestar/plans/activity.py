@@ -21,7 +21,7 @@ from tunestar.functions.time import (
     weekday_sunday_zero,
 )
 from tunestar.operators.sequence import HEAVY_KEY_ROWS, with_previous, with_time_bucket
-from tunestar.plans.snapshot import staged_events
+from tunestar.plans.snapshot import distinct_events, staged_events
 from tunestar.sources.inputs import staged_events_with_raw_page
 from tunestar.sources.staging import STAGING_CTES_SQL
 from tunestar.spec import PLAY_PAGE
@@ -46,7 +46,7 @@ def _count_if(cond) -> F.Column:
 
 def daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listeners and anonymous plays per calendar day (UTC)."""
-    ev = distinct_records(staged_events(spark, data_dir))
+    ev = distinct_events(spark, data_dir)
     return (
         ev.where(is_play() & F.col("ts").isNotNull())
         .groupBy(utc_date(F.col("ts")).alias("play_date"))
@@ -70,7 +70,7 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per (weekday, hour): the weekly activity heat map."""
-    ev = distinct_records(staged_events(spark, data_dir))
+    ev = distinct_events(spark, data_dir)
     return (
         ev.where(is_play() & F.col("ts").isNotNull())
         .groupBy(weekday_sunday_zero(F.col("ts")).alias("weekday"), F.hour("ts").alias("hour"))
@@ -80,7 +80,7 @@ def weekday_hour_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_by_level_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per day and subscription level at play time."""
-    ev = distinct_records(staged_events(spark, data_dir))
+    ev = distinct_events(spark, data_dir)
     return (
         ev.where(is_play() & F.col("ts").isNotNull())
         .groupBy(utc_date(F.col("ts")).alias("play_date"), "level")
@@ -90,7 +90,7 @@ def plays_by_level_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_counts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records and users per (day, page), all pages included."""
-    ev = distinct_records(staged_events(spark, data_dir))
+    ev = distinct_events(spark, data_dir)
     return (
         ev.where(F.col("ts").isNotNull())
         .groupBy(utc_date(F.col("ts")).alias("activity_date"), "page")
@@ -100,7 +100,7 @@ def page_counts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_seconds_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, seconds listened and distinct (song, artist) pairs per user."""
-    ev = distinct_records(staged_events(spark, data_dir))
+    ev = distinct_events(spark, data_dir)
     return (
         ev.where(is_play() & F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -176,7 +176,7 @@ def retention_by_registration_month(spark: SparkSession, data_dir: str) -> DataF
 
 def upgrade_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose level went from free to paid, with the first free record and the first upgrade."""
-    ev = distinct_records(staged_events(spark, data_dir)).where(
+    ev = distinct_events(spark, data_dir).where(
         F.col("user_id").isNotNull() & F.col("level").isNotNull() & F.col("ts").isNotNull()
     )
     seq = with_previous(
@@ -201,7 +201,7 @@ def upgrade_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_listener_hours(spark: SparkSession, data_dir: str, threshold: int = 40) -> DataFrame:
     """User-hours with more than `threshold` plays, a sign of shared or automated accounts."""
-    ev = distinct_records(staged_events(spark, data_dir))
+    ev = distinct_events(spark, data_dir)
     return (
         ev.where(is_play() & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
         .groupBy("user_id", hour_start(F.col("ts")).alias("hour_start"))
@@ -212,7 +212,7 @@ def heavy_listener_hours(spark: SparkSession, data_dir: str, threshold: int = 40
 
 def error_rate_by_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records, 404 responses and their share per client description."""
-    ev = distinct_records(staged_events(spark, data_dir))
+    ev = distinct_events(spark, data_dir)
     return (
         ev.groupBy("user_agent")
         .agg(F.count(F.lit(1)).alias("records"), _count_if(F.col("status") == 404).alias("errors"))
@@ -259,7 +259,7 @@ def user_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_by_inactivity(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions rebuilt per user from gaps of inactivity longer than `gap_minutes`."""
-    ev = distinct_records(staged_events(spark, data_dir)).where(
+    ev = distinct_events(spark, data_dir).where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull()
     )
     return sessions_by_gap(ev, gap_minutes)

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from tunestar.operators.sequence import with_previous
 from tunestar.operators.topk import by_count_then, rank_within, top_k
-from tunestar.plans.activity import distinct_records, is_play
-from tunestar.plans.snapshot import staged_events, star_from_inputs
+from tunestar.plans.activity import is_play
+from tunestar.plans.snapshot import distinct_events, star_from_inputs
 from tunestar.plans.star import STAR_CTES_SQL
 from tunestar.sources.staging import STAGING_CTES_SQL
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log session id: user, span, records, plays, distinct songs and seconds."""
-    ev = distinct_records(staged_events(spark, data_dir)).where(F.col("session_id").isNotNull())
+    ev = distinct_events(spark, data_dir).where(F.col("session_id").isNotNull())
     play = is_play()
     song_pair = F.when(play & F.col("song").isNotNull() & F.col("artist").isNotNull(), F.struct("song", "artist"))
     return ev.groupBy("session_id").agg(
@@ -31,11 +31,10 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def plays_per_session(events: DataFrame) -> DataFrame:
-    """(session_id, n) for every session id with at least one distinct play record."""
+def plays_per_session(records: DataFrame) -> DataFrame:
+    """(session_id, n) for every session id with at least one play, over distinct records."""
     return (
-        distinct_records(events)
-        .where(F.col("session_id").isNotNull() & is_play())
+        records.where(F.col("session_id").isNotNull() & is_play())
         .groupBy("session_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -60,14 +59,14 @@ def nearest_rank_percentiles(values: DataFrame, col: str, quantiles: dict[str, i
 
 def session_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank p50, p90 and p99 of plays per session, and the longest session."""
-    n = plays_per_session(staged_events(spark, data_dir))
+    n = plays_per_session(distinct_events(spark, data_dir))
     pct = nearest_rank_percentiles(n, "n", {"p50": 50, "p90": 90, "p99": 99})
     return pct.select(F.col("count").alias("sessions"), "p50", "p90", "p99", F.col("max").alias("max_plays"))
 
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """p50, p90 and p99 of plays per session with rank error below 1 / `accuracy`."""
-    n = plays_per_session(staged_events(spark, data_dir))
+    n = plays_per_session(distinct_events(spark, data_dir))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return n.agg(F.count(F.lit(1)).alias("sessions"), q.alias("q")).select(
         "sessions", F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p90"),

@@ -38,6 +38,8 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
         wh = Warehouse.fresh(spark, "snapshot")
         load_staging(wh, play_log, songs)
         load_star(wh)
+        records = wh.table("staging_events", STAGING_EVENTS.schema).distinct()
+        wh.save({"distinct_events": records}, "overwrite")
         _LOADED[key] = wh
     return _LOADED[key]
 
@@ -55,3 +57,12 @@ def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """staging_songs of the raw catalog under `data_dir`, as loaded."""
     return loaded_warehouse(spark, data_dir).table("staging_songs", STAGING_SONGS.schema)
+
+
+def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """staging_events of the raw log under `data_dir` with identical repeated records kept once.
+
+    Many reports count records only once per distinct record; the DISTINCT is
+    done once at load instead of as a shuffle in every report.
+    """
+    return loaded_warehouse(spark, data_dir).table("distinct_events", STAGING_EVENTS.schema)
