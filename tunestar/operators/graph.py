@@ -14,30 +14,45 @@ from pyspark.sql import functions as F
 from tunestar.sources.warehouse import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, component) where component is the smallest node id reachable from the node.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, label) where label is the smallest node id reachable from the node.
 
     `nodes` has a column `id`; `edges` has `src` and `dst` and is read as
-    undirected. Each round every node takes the smallest label among itself and
-    its neighbours, until no label changes.
+    undirected. Each round points every neighbour of a node at the smallest id
+    around that node, first for larger neighbours and then for smaller ones, so
+    long chains shrink to stars in a number of rounds that grows with the
+    logarithm of their length. The loop ends when a round changes no edge.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = links.join(labels, links["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        updated = (
-            labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+    ensure_checkpoint_dir(nodes.sparkSession)
+    links = (
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    state = _edge_state(links)
+    while state[0]:
+        both = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("low"))
+        outer = (
+            both.where(F.col("dst") > F.col("src"))
+            .join(least, "src")
+            .select(F.col("dst").alias("src"), F.least("low", "src").alias("dst"))
+            .distinct()
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = updated
-        if changed == 0:
+        least = outer.groupBy("src").agg(F.min("dst").alias("low"))
+        inner = outer.join(least, "src").select(F.explode(F.array("src", "dst")).alias("src"), F.col("low").alias("dst"))
+        links = inner.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+        before, state = state, _edge_state(links)
+        if state == before:
             break
-    return labels
+    ids = nodes.select("id").distinct()
+    return ids.join(links.withColumnRenamed("src", "id"), "id", "left").select("id", F.coalesce("dst", "id").alias("label"))
+
+
+def _edge_state(links: DataFrame) -> tuple:
+    """Number of edges and a checksum over them, equal for equal sets of edges."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
 
 
 def pagerank(
