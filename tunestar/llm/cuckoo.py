@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.texts import GAPS
+from tunestar.llm.texts import spaced
 from tunestar.sources.warehouse import written
 
 SLOTS = 4
@@ -120,7 +120,7 @@ def _table(index: DigestIndex) -> pd.DataFrame:
 def digests(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, length, digest): code points of each text, and the SHA-256 of the text without white space."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    digest = F.unhex(F.sha2(F.regexp_replace(text, GAPS, "").cast("binary"), 256))
+    digest = F.unhex(F.sha2(F.replace(spaced(text), F.lit(" ")).cast("binary"), 256))
     return documents.select(F.col(id_col).alias("id"), F.length(text).alias("length"), digest.alias("digest"))
 
 

@@ -1,10 +1,10 @@
 """License notices inside documents, found by MinHash over overlapping windows.
 
 A notice is a set of word shingles. Windows slide over a text, and each keeps the
-smallest shingle hash under several orders of the hashes; each order is a band of
-one row. A window that holds a shingle of a notice agrees with the notice in some
-band with a high probability, even if it is the notice's only shingle: the orders
-cover every pattern of the leading bits, and each shingle lies in two windows.
+smallest shingle hash under two opposite orders of the hashes; each order is a band
+of one row. A notice can be as short as one shingle, so windows hold two shingles:
+either one is the smallest under one of the orders, and a window that holds a
+shingle of a notice is certain to agree with it in a band.
 What the bands retrieve is verified by the share of the notice's shingles that the
 text contains. Everything is one projection; nothing is shuffled.
 """
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.texts import bind
+from tunestar.llm.texts import bind, words
 
 #: Opening words of common notices, as they stand in source files and on pages.
 TEMPLATES = {
@@ -34,25 +34,25 @@ TEMPLATES = {
     "that the following conditions are met",
 }
 SHINGLE = 5
-#: Shingles in a window, and the step from one window to the next.
-WINDOW, STEP = 4, 2
-#: Hashes are ordered after flipping the bits of a mask; the three leading bits take all patterns.
-MASKS = [(k % 8) << 61 | (0x9E3779B97F4A7C15 * (k + 1)) % (1 << 61) for k in range(16)]
-ORDERS = [m - (1 << 64) if m >> 63 else m for m in MASKS]
-#: Where words end: white space, with the punctuation around it.
-WORD_ENDS = r"[.,;:!?\"'()]*(?:[ \t-\r]+[\"'(]*|$)"
+#: Shingles in a window; windows start at every second shingle and overlap by all but two of their words.
+WINDOW = 2
+#: Hashes are ordered after flipping the bits of a mask; flipping all of them turns an order round.
+ORDERS = [0x1E3779B97F4A7C15, ~0x1E3779B97F4A7C15]
+PUNCTUATION = ".,;:!?\"'()"
 
 
 def shingles(text: Column) -> Column:
-    """Hashes of all runs of SHINGLE words, without regard to case and punctuation around words."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_ENDS), "")
+    """Hashes of all runs of SHINGLE words, without regard to case and punctuation."""
+    plain = F.lower(text)
+    for mark in PUNCTUATION:
+        plain = F.replace(plain, F.lit(mark))
 
     def runs(w: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(w) - SHINGLE)
         hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)]))
         return F.when(F.size(w) < SHINGLE, F.array().cast("array<bigint>")).otherwise(hashes)
 
-    return bind(words, runs)
+    return bind(words(plain), runs)
 
 
 def retrieved(hashes: Column, wanted: list[int]) -> Column:
@@ -63,7 +63,7 @@ def retrieved(hashes: Column, wanted: list[int]) -> Column:
         in_window = F.least(*[F.get(hashes, start + k).bitwiseXOR(F.lit(order)) for k in range(WINDOW)])
         return in_window.bitwiseXOR(F.lit(order))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(hashes) - 1), F.lit(STEP))
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(hashes) - 1), F.lit(WINDOW))
     agreeing = F.filter(starts, lambda i: reduce(Column.__or__, [smallest(i, m).isin(wanted) for m in ORDERS]))
     return F.flatten(F.transform(agreeing, lambda i: F.array(*[smallest(i, m) for m in ORDERS])))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import cuckoo, licenses, mixing, packing, ranking, rules, simhash, suffixes, toxicity
+from tunestar.llm import context_tree, cuckoo, licenses, mixing, packing, ranking, rules, simhash, suffixes, toxicity
 from tunestar.llm.texts import in_fold
 
 
@@ -39,6 +39,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by two models that have not seen one fifth of them."""
+    return context_tree.language_model_scores(documents(spark, data_dir), in_fold(F.col("doc_id"), 5, 1))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes that weighs the sources 1, 2, 3 in turn."""
     mix = F.col("mix")

@@ -70,7 +70,7 @@ def measures(text: Column) -> Column:
         )
 
     repeats = bind(lines, lambda all_: F.struct(F.size(all_).alias("n"), (F.size(all_) - F.size(F.array_distinct(all_))).alias("again")))
-    symbols = F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))
+    symbols = F.regexp_count(text, F.lit(r"[#*$%&|<>]"))
     return F.struct(bind(words(text), of_words).alias("w"), repeats.alias("lines"), symbols.cast("bigint").alias("n_symbols"))
 
 

@@ -7,13 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: ASCII white space: space, tab, line feed, vertical tab, form feed and carriage return.
-GAPS = r"[ \t-\r]+"
+#: ASCII white space besides the space itself.
+OTHER_GAPS = "\t\n\x0b\x0c\r"
+
+
+def spaced(text: Column) -> Column:
+    """A text with a space for every white space character; NULL gives an empty text."""
+    text = F.coalesce(text, F.lit(""))
+    for gap in OTHER_GAPS:
+        text = F.replace(text, F.lit(gap), F.lit(" "))
+    return text
 
 
 def words(text: Column) -> Column:
     """The words of a text between white space, in order; none for NULL."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAPS), "")
+    return F.array_remove(F.split(spaced(text), " "), "")
 
 
 def in_fold(id_col: Column, folds: int, fold: int) -> Column:

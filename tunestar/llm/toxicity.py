@@ -28,7 +28,7 @@ class _WordHashes(dict):
 
 
 def text_features(text: bytes | None, hashes: _WordHashes) -> np.ndarray:
-    """Sorted numbers of the features that a text has."""
+    """Numbers of the features that a text has, repeated ones included."""
     words = (text or b"").lower().translate(None, PUNCTUATION).split()
     if len(hashes) > 1_000_000:
         hashes.clear()
@@ -37,15 +37,22 @@ def text_features(text: bytes | None, hashes: _WordHashes) -> np.ndarray:
     near = word[:-1] * np.uint64(0x9E3779B1) + word[1:] * np.uint64(0x85EBCA77)
     skip = word[:-2] * np.uint64(0xC2B2AE3D) + word[2:] * np.uint64(0x27D4EB2F)
     mixed = np.concatenate((word, stem, near, skip)) * np.uint64(0x9E3779B97F4A7C15)
-    return np.unique(mixed >> np.uint64(44)).astype(np.int32)
+    return (mixed >> np.uint64(44)).astype(np.int32)
 
 
 def fit_ftrl(
-    features: list[np.ndarray], labels: np.ndarray, alpha: float = 0.1, beta: float = 1.0,
-    l1: float = 0.5, l2: float = 1.0, passes: int = 3,
+    features: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, beta: float = 1.0,
+    l1: float = 4.0, l2: float = 0.0, passes: int = 3, least_texts: int = 3,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """(numbers, weights) of the features with a weight; the last number is the constant's."""
+    """(numbers, weights) of the features with a weight; the last number is the constant's.
+
+    Features of fewer than `least_texts` texts say nothing about others and are left out.
+    """
     z, n = np.zeros(SIZE + 1), np.zeros(SIZE + 1)
+    texts = np.zeros(SIZE, np.int32)
+    for row in features:
+        texts[row] += 1
+    features = [row[texts[row] >= least_texts] for row in features]
 
     def weights(at: np.ndarray) -> np.ndarray:
         pull = np.maximum(np.abs(z[at]) - l1, 0)
@@ -78,7 +85,7 @@ def fit_toxicity(
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         hashes = _WordHashes()
-        return pd.Series([text_features(t, hashes).tobytes() for t in texts])
+        return pd.Series([np.unique(text_features(t, hashes)).tobytes() for t in texts])
 
     rows = (
         documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -97,8 +104,13 @@ def toxicity(text: Column, model: tuple[np.ndarray, np.ndarray]) -> Column:
     def score(texts: pd.Series) -> pd.Series:
         weights = np.zeros(SIZE + 1)
         weights[model[0]] = model[1]
-        hashes = _WordHashes()
-        sums = np.array([weights[text_features(t, hashes)].sum() for t in texts]) + weights[SIZE]
+        known, hashes = weights[:SIZE] != 0, _WordHashes()
+
+        def total(text: bytes | None) -> float:
+            features = text_features(text, hashes)
+            return weights[np.unique(features[known[features]])].sum() + weights[SIZE]
+
+        sums = np.array([total(t) for t in texts])
         return pd.Series(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
 
     return score(text.cast("binary"))
