@@ -35,7 +35,7 @@ FREQUENT_WORDS = 1 << 17
 END = b"\n"
 PAD = 8 * END
 #: Bytes scored or counted at once.
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 GRAM, WORD = 0, 1
 
 
@@ -233,7 +233,7 @@ def language_model_scores(
                 found = n[n >= 0]
                 rare = [xxhash.xxh64_intdigest(text[i]) for i in np.flatnonzero(n < 0).tolist()]
                 rows.append((len(n), len(found), (np.log10(found + 0.5) - scale).sum(), np.array(rare, np.uint64).view(np.int64)))
-            if len(known) > 1_000_000:
+            if len(known) > 400_000:
                 known.clear()
         out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "rare"])
         out.insert(3, "score", np.concatenate(scores) if scores else np.zeros(0))
