@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tunestar.sources.warehouse import written
 
 DEPTH = 5
-CONTEXTS = 1 << 15
+CONTEXTS = 28_000
 #: Words whose counts are broadcast; the counts of all others are joined.
 FREQUENT_WORDS = 1 << 17
 END = b"\n"
@@ -159,7 +159,7 @@ def weighted_tree(rows: pd.DataFrame) -> ContextTree:
         counts[:, u] = counts[:, 2 * u] + counts[:, 2 * u + 1]
     zeros, ones = counts[:, 2::2], counts[:, 3::2]
 
-    log_weighted, own_share = np.zeros((size, 255), np.float32), np.ones((size, 255), np.float32)
+    own_share = np.ones((size, 255), np.float32)
     below = np.zeros((size, 255), np.float32)  # log probability that longer contexts give
     seen_zeros, seen_ones = np.zeros_like(below), np.zeros_like(below)
     for d in range(DEPTH, -1, -1):
@@ -170,22 +170,25 @@ def weighted_tree(rows: pd.DataFrame) -> ContextTree:
             rest = log_kt(np.maximum(zeros[part] - seen_zeros[part], 0.0), np.maximum(ones[part] - seen_ones[part], 0.0))
             split = np.logaddexp(own, below[part] + rest) + np.log(0.5)
             whole = ~longer[part].any(axis=1)
-            log_weighted[part] = np.where(whole[:, None], own, split)
             own_share[part] = np.where(whole[:, None], 1.0, np.exp(own + np.log(0.5) - split))
             if d:
-                np.add.at(below, parent[part], log_weighted[part])
+                np.add.at(below, parent[part], np.where(whole[:, None], own, split).astype(np.float32))
                 np.add.at(seen_zeros, parent[part], zeros[part])
                 np.add.at(seen_ones, parent[part], ones[part])
-    del log_weighted, below, seen_zeros, seen_ones
+    del below, seen_zeros, seen_ones
 
-    one = (ones + 0.5) / (zeros + ones + 1)
+    one = (ones + 0.5) / (counts[:, 1:256] + 1)
+    del counts, zeros, ones
     mixed, left = np.zeros((size, 255), np.float32), np.ones((size, 255), np.float32)
     for d in range(1, DEPTH + 1):
         here = np.flatnonzero(depth == d)
         up = parent[here]
         mixed[here] = mixed[up] + left[up] * own_share[up] * one[up]
         left[here] = left[up] * (1 - own_share[up])
-    one = np.clip(mixed + left * one, 1e-7, 1 - 1e-7)
+    one *= left
+    one += mixed
+    del mixed, left, own_share
+    np.clip(one, 1e-7, 1 - 1e-7, out=one)
     log10 = np.zeros((size, 512), np.float32)
     for u in range(1, 256):
         log10[:, 2 * u] = log10[:, u] + np.log10(1 - one[:, u - 1])

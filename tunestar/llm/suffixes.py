@@ -146,7 +146,9 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 _PIECES = "k1 bigint, k2 bigint, least bigint, digest binary, start int, starts int"
-_FOUND = "least bigint, digest binary, first int, last int, probe binary"
+_FOUND = "least bigint, digest binary, first int, last int, part int, probes binary"
+#: A string that its block holds once: its hash, and the piece and position where it starts.
+PROBE = np.dtype([("hash", "<u8"), ("digest", "V16"), ("first", "<i4")])
 
 
 def _pieces_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -172,30 +174,61 @@ def _pieces_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             )
 
 
+def _found(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+    names = ["least", "digest", "first", "last", "part", "probes"]
+    columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+
 def _search(rows: list[dict], length: int) -> pa.RecordBatch:
-    found = []
+    found, probes = [], {}
     flags = repeated_starts([r["piece"] for r in rows], [r["starts"] for r in rows], length)
     for r, again in zip(rows, flags, strict=True):
         if r["copies"] > 1:
             again = np.ones(r["starts"], bool)
-        found += [(r["least"], r["digest"], int(a), int(b), None) for a, b in zip(*_runs(again), strict=True)]
+        found += [(r["least"], r["digest"], int(a), int(b), None, None) for a, b in zip(*_runs(again), strict=True)]
         if r["blocks"] > 1:
-            found += [
-                (r["least"], r["digest"], i, i + 1, xxhash.xxh3_128_digest(r["piece"][i : i + length]))
-                for i in np.flatnonzero(~again).tolist()
-            ]
-    columns = list(zip(*found, strict=True)) or [()] * 5
-    kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary()]
-    names = ["least", "digest", "first", "last", "probe"]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            once = np.flatnonzero(~again)
+            held = np.zeros(len(once), PROBE)
+            held["hash"] = [xxhash.xxh3_64_intdigest(r["piece"][i : i + length]) for i in once.tolist()]
+            held["digest"], held["first"] = np.void(r["digest"]), once
+            probes.setdefault((r["least"], r["blocks"]), []).append(held)
+    for (least, blocks), held in probes.items():
+        held = np.concatenate(held)
+        parts = held["hash"] % np.uint64(blocks)
+        for part in np.unique(parts).tolist():
+            found.append((least, None, None, None, part, held[parts == part].tobytes()))
+    return _found(found)
+
+
+def _across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings that several blocks of a group hold once each, from rows sorted by group and part."""
+
+    def repeated(least: int, held: list[bytes]) -> list[tuple]:
+        probes = np.frombuffer(b"".join(held), PROBE)
+        _, place, times = np.unique(probes["hash"], return_inverse=True, return_counts=True)
+        again = probes[times[place] > 1]
+        return [(least, p["digest"].tobytes(), int(p["first"]), int(p["first"]) + 1, None, None) for p in again]
+
+    key, held = None, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if (row["least"], row["part"]) != key and held:
+                yield _found(repeated(key[0], held))
+                held = []
+            key = row["least"], row["part"]
+            held.append(row["probes"])
+    if held:
+        yield _found(repeated(key[0], held))
 
 
-def _search_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search_groups(batches: Iterator[pa.RecordBatch], length: int, array_bytes: int) -> Iterator[pa.RecordBatch]:
     """Suffix arrays over whole groups of sorted rows, several small groups together."""
     held, size, group = [], 0, None
     for batch in batches:
         for row in batch.to_pylist():
-            if size >= ARRAY_BYTES and (row["least"], row["block"]) != group:
+            if size >= array_bytes and (row["least"], row["block"]) != group:
                 yield _search(held, length)
                 held, size = [], 0
             group = (row["least"], row["block"])
@@ -205,7 +238,10 @@ def _search_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         yield _search(held, length)
 
 
-def repeated_passages(documents: DataFrame, text_col: str = "text", length: int = 400) -> DataFrame:
+def repeated_passages(
+    documents: DataFrame, text_col: str = "text", length: int = 400,
+    array_bytes: int = ARRAY_BYTES, block_pieces: int = BLOCK_PIECES,
+) -> DataFrame:
     """(k1, k2, runs) with the repeated byte runs of each distinct row key, as `with_keys` makes them.
 
     `runs` holds (begin, end) byte ranges covered by strings of `length` bytes that also start elsewhere.
@@ -213,12 +249,13 @@ def repeated_passages(documents: DataFrame, text_col: str = "text", length: int
     rows = documents.select("k1", "k2", F.col(text_col).cast("binary").alias("text"))
     pieces = written(rows.mapInArrow(lambda b: _pieces_of(b, length), _PIECES), "passage-pieces")
     shared = pieces.groupBy("least").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("least")
+    shared = written(shared, "passage-shared")  # so that the join can split a hash that very many pieces share
     pieces = written(pieces.join(shared, "least"), "passage-candidates")
     distinct = pieces.groupBy("least", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("k1", "k2", "start", "starts")).alias("at")
     )
     crowd = distinct.groupBy("least").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_PIECES).alias("blocks"), F.count(F.lit(1)).alias("kinds")
+        F.ceil(F.count(F.lit(1)) / block_pieces).alias("blocks"), F.count(F.lit(1)).alias("kinds")
     )
     sized = distinct.join(crowd, "least")
     wanted = sized.where("kinds > 1").select(
@@ -233,10 +270,14 @@ def repeated_passages(documents: DataFrame, text_col: str = "text", length: int
         .repartition("least", "block")
         .sortWithinPartitions("least", "block")
     )
-    found = written(texts.mapInArrow(lambda b: _search_groups(b, length), _FOUND), "passage-found")
-    # A string that occurs once in each of several blocks of one group.
-    across = found.where("probe is not null").groupBy("probe").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = found.where("probe is null").drop("probe").unionByName(found.join(across.select("probe"), "probe", "left_semi").drop("probe"))
+    found = written(texts.mapInArrow(lambda b: _search_groups(b, length, array_bytes), _FOUND), "passage-found")
+    across = (
+        found.where("probes is not null")
+        .repartition("least", "part")
+        .sortWithinPartitions("least", "part")
+        .mapInArrow(_across_blocks, _FOUND)
+    )
+    again = found.where("probes is null").unionByName(across).select("least", "digest", "first", "last")
     # Pieces that are all equal repeat in full; there is nothing to sort.
     alike = sized.where("kinds = 1").select("least", "digest", F.lit(0).alias("first"), F.col("at.starts").alias("last"))
     again = again.unionByName(alike)
@@ -269,12 +310,14 @@ def cut_runs(text: bytes | None, runs) -> tuple[bytes, int, int]:
 
 
 def without_repeated_passages(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, **sizes: int
 ) -> DataFrame:
     """`documents` with `remaining` (binary), `n_removed` and `n_spans` added.
 
     A byte is removed when a string of `length` bytes that covers it also starts
-    anywhere else, in the same text or in another. NULL texts count as empty.
+    anywhere else, in the same text or in another. NULL texts count as empty, and
+    repeated rows remove each other's passages. An empty table gives no rows. `sizes`
+    are the sizes of one suffix array, as in `repeated_passages`.
     """
 
     @F.pandas_udf("remaining binary, n_removed bigint, n_spans bigint")
@@ -282,6 +325,6 @@ def without_repeated_passages(
         return pd.DataFrame([cut_runs(t, r) for t, r in zip(texts, runs, strict=True)], columns=["remaining", "n_removed", "n_spans"])
 
     keyed = with_keys(documents, id_col, text_col)
-    joined = keyed.join(repeated_passages(keyed, text_col, length), ["k1", "k2"], "left")
+    joined = keyed.join(repeated_passages(keyed, text_col, length, **sizes), ["k1", "k2"], "left")
     own = [c for c in documents.columns if c not in ("remaining", "n_removed", "n_spans")]
     return joined.withColumn("cut", cut(F.col(text_col).cast("binary"), "runs")).select(*own, "cut.*")
