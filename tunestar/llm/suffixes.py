@@ -147,7 +147,7 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 _PIECES = "k1 bigint, k2 bigint, least bigint, digest binary, start int, starts int"
 _FOUND = "least bigint, digest binary, first int, last int, part int, probes binary"
-#: A string that its block holds once: its hash, and the piece and position where it starts.
+#: A string of a block: its hash, and one piece and position where it starts.
 PROBE = np.dtype([("hash", "<u8"), ("digest", "V16"), ("first", "<i4")])
 
 
@@ -189,13 +189,13 @@ def _search(rows: list[dict], length: int) -> pa.RecordBatch:
             again = np.ones(r["starts"], bool)
         found += [(r["least"], r["digest"], int(a), int(b), None, None) for a, b in zip(*_runs(again), strict=True)]
         if r["blocks"] > 1:
-            once = np.flatnonzero(~again)
-            held = np.zeros(len(once), PROBE)
-            held["hash"] = [xxhash.xxh3_64_intdigest(r["piece"][i : i + length]) for i in once.tolist()]
-            held["digest"], held["first"] = np.void(r["digest"]), once
+            held = np.zeros(r["starts"], PROBE)
+            held["hash"] = [xxhash.xxh3_64_intdigest(r["piece"][i : i + length]) for i in range(r["starts"])]
+            held["digest"], held["first"] = np.void(r["digest"]), np.arange(r["starts"])
             probes.setdefault((r["least"], r["blocks"]), []).append(held)
     for (least, blocks), held in probes.items():
         held = np.concatenate(held)
+        held = held[np.unique(held["hash"], return_index=True)[1]]
         parts = held["hash"] % np.uint64(blocks)
         for part in np.unique(parts).tolist():
             found.append((least, None, None, None, part, held[parts == part].tobytes()))
@@ -203,7 +203,7 @@ def _search(rows: list[dict], length: int) -> pa.RecordBatch:
 
 
 def _across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings that several blocks of a group hold once each, from rows sorted by group and part."""
+    """Strings that several blocks of a group hold, from rows sorted by group and part."""
 
     def repeated(least: int, held: list[bytes]) -> list[tuple]:
         probes = np.frombuffer(b"".join(held), PROBE)
