@@ -16,16 +16,23 @@ from tunestar.functions.text import is_blank
 INT_RANGE = (-(2**31), 2**31 - 1)
 BIGINT_RANGE = (-(2**63), 2**63 - 1)
 
-# Wide enough for any 64-bit integer with room for a fraction.
-_DECIMAL = "decimal(38,6)"
+# Wide enough for any 64-bit integer with room for a long fraction.
+_DECIMAL = "decimal(38,18)"
+# A cast to double alone would also take type suffixes (12f), NaN and Infinity.
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _trimmed_number(text: Column) -> Column:
+    """The text without surrounding blanks where it is written as a number, else NULL."""
+    return F.when(F.trim(text).rlike(_NUMBER), F.trim(text))
 
 
 def _numeric_text(text: Column) -> tuple[Column, Column]:
     """(decimal value, usable) of numeric text; blank text is NULL and usable."""
     blank = text.isNull() | is_blank(text)
-    as_dec = F.trim(text).try_cast(_DECIMAL)
+    as_dec = _trimmed_number(text).try_cast(_DECIMAL)
     # Exponent forms such as 1.733E12 do not cast to decimal directly.
-    as_dbl = F.trim(text).try_cast("double")
+    as_dbl = _trimmed_number(text).try_cast("double")
     value = F.coalesce(as_dec, as_dbl.try_cast(_DECIMAL))
     return F.when(~blank, value), blank | value.isNotNull()
 
@@ -41,7 +48,7 @@ def whole_number(text: Column, bounds: tuple[int, int]) -> tuple[Column, Column]
     blank = text.isNull() | is_blank(text)
     direct = text.try_cast("long")
     if -(2**31) <= lo and hi <= 2**31 - 1:
-        approx = F.trim(text).try_cast("double")
+        approx = _trimmed_number(text).try_cast("double")
         slow_ok = approx.isNotNull() & (approx == F.floor(approx)) & (approx >= F.lit(lo)) & (approx <= F.lit(hi))
         slow_value = approx.cast("long")
     else:
@@ -61,7 +68,7 @@ def whole_number(text: Column, bounds: tuple[int, int]) -> tuple[Column, Column]
 def any_number(text: Column) -> tuple[Column, Column]:
     """(double value, error flag) of numeric text; blank text gives NULL."""
     blank = text.isNull() | is_blank(text)
-    value = F.trim(text).try_cast("double")
+    value = _trimmed_number(text).try_cast("double")
     ok = blank | value.isNotNull()
     return F.when(~blank, value), ~ok
 

@@ -38,7 +38,7 @@ def utc_date(ts: Column) -> Column:
 
 def hour_start(ts: Column) -> Column:
     """The timestamp truncated to its hour, staying zoneless."""
-    hours = F.timestamp_diff("HOUR", F.expr(_EPOCH), ts)
+    hours = F.floor(F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), ts) / 3_600_000)
     return F.timestamp_add("HOUR", hours, F.expr(_EPOCH))
 
 
@@ -46,7 +46,7 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     """The timestamp truncated to a multiple of `seconds` since the epoch, staying zoneless."""
     if seconds == 3600:
         return hour_start(ts)
-    steps = F.floor(F.timestamp_diff("SECOND", F.expr(_EPOCH), ts) / seconds)
+    steps = F.floor(F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), ts) / (1000 * seconds))
     return F.timestamp_add("SECOND", steps * seconds, F.expr(_EPOCH))
 
 
