@@ -2,34 +2,36 @@
 
 The words of each source are added up, its share of the mix gives a repetition
 rate, and every document is emitted floor(rate) times, plus once more with the
-probability of the remaining fraction. That draw is a hash of the document, so a
-rerun makes the same mix.
+probability of the remaining fraction. That draw is a hash of the document and a
+seed, so a rerun makes the same mix; each source uses the seed that serves it best.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.texts import words
+from tunestar.sources.warehouse import written
 
+#: Draws that are compared for each source.
+SEEDS = 32
 
-def source_targets(
-    documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0,
-    source_col: str = "source", text_col: str = "text",
-) -> DataFrame:
+
+def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0) -> DataFrame:
     """(source, source_size, target, rate): the words each source has and should give to the mix.
 
-    Sources in code-point order, NULL last, get the weights in turn and share the
-    total number of words by them. A source gives at most `most` times its own
-    words; what it cannot give is shared among the others by weight.
+    `sizes` has a row (source, size) for every document. Sources in code-point
+    order, NULL last, get the weights in turn and share the total number of words
+    by them. A source gives at most `most` times its own words; what it cannot give
+    is shared among the others by weight.
     """
-    sizes = documents.groupBy(F.col(source_col).alias("source")).agg(F.sum(F.size(words(F.col(text_col)))).alias("source_size"))
+    sums = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     by_name, by_room = Window.orderBy(F.col("source").asc_nulls_last()), Window.orderBy("room", F.col("source").asc_nulls_last())
     cycle = F.array(*[F.lit(float(w)) for w in weights])
-    weighted = sizes.withColumn("weight", F.get(cycle, (F.row_number().over(by_name) - 1) % len(weights))).withColumn(
+    weighted = sums.withColumn("weight", F.get(cycle, (F.row_number().over(by_name) - 1) % len(weights))).withColumn(
         "room", most * F.col("source_size") / F.col("weight")
     )
     # In order of room, a source is full when the level at which all later ones could share is above its room.
@@ -44,8 +46,28 @@ def source_targets(
     )
 
 
+def draws(key: Column, seed: Column, rate: Column) -> Column:
+    """Copies of a document: the whole part of the rate, and one more as often as its fraction says."""
+    chance = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / F.lit(float(1 << 53))
+    return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def best_seeds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """`targets` with the `seed`, of SEEDS, whose draws bring each source nearest to its target.
+
+    A few long documents can carry a source far off its target in a single draw.
+    The words that every seed would take are added up before any shuffle.
+    """
+    tried = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
+        targets["source"], "target", "rate", "size", "key", F.explode(F.sequence(F.lit(0), F.lit(SEEDS - 1))).alias("seed")
+    )
+    taken = tried.groupBy("source", "seed", "target").agg(F.sum(F.col("size") * draws(F.col("key"), F.col("seed"), F.col("rate"))).alias("taken"))
+    best = taken.groupBy(F.col("source").alias("of")).agg(F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "seed"))["seed"].alias("seed"))
+    return targets.join(best, targets["source"].eqNullSafe(best["of"])).drop("of")
+
+
 def with_copies(
-    documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, seed: int = 0,
+    documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0,
     id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
 ) -> DataFrame:
     """A struct `mix` (size, source_size, target, copies) beside the columns of each document.
@@ -53,14 +75,14 @@ def with_copies(
     Texts without words and NULL texts have size 0 and count nothing towards a
     target. Repeated rows are drawn alike. An empty table gives no rows.
     """
-    targets = source_targets(documents, weights, most, source_col, text_col).withColumnRenamed("source", "mix_source")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11) / F.lit(float(1 << 53))
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
-    return documents.join(targets, F.col(source_col).eqNullSafe(F.col("mix_source")), "left").select(
+    size, key = F.size(words(F.col(text_col))).cast("bigint"), F.xxhash64(F.col(id_col), F.col(text_col))
+    sizes = written(documents.select(F.col(source_col).alias("source"), size.alias("size"), key.alias("key")), "mix-sizes")
+    # Stored, the table of sources has a known size, by which Spark chooses how to join it.
+    targets = written(source_targets(sizes, weights, most), "mix-targets")
+    plan = written(best_seeds(sizes, targets).withColumnRenamed("source", "mix_source"), "mix-plan")
+    return documents.join(plan, F.col(source_col).eqNullSafe(F.col("mix_source")), "left").select(
         *[documents[c] for c in documents.columns],
-        F.struct(
-            F.size(words(F.col(text_col))).cast("bigint").alias("size"), "source_size", "target", copies.cast("int").alias("copies")
-        ).alias("mix"),
+        F.struct(size.alias("size"), plan["source_size"], plan["target"], draws(key, plan["seed"], plan["rate"]).alias("copies")).alias("mix"),
     )
 
 
