@@ -8,6 +8,8 @@ import os
 
 import duckdb
 
+from tunestar.plans.snapshot import loaded_warehouse
+
 INPUT_TABLES = ("play_log", "song_catalog", "log_lines", "song_lines", "log_jsonpaths")
 
 
@@ -23,6 +25,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_with_star(spark, data_dir: str) -> duckdb.DuckDBPyConnection:
+    """The raw tables and the star tables that the load has written from them."""
+    con, wh = duck(data_dir), loaded_warehouse(spark, data_dir)
+    for t in ("fact_songplays", "dim_users", "dim_songs", "dim_artists", "dim_time"):
+        files = [f"{wh.root.removeprefix('file:')}/{part}/*.parquet" for part in wh.parts(t)]
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet({files})")
+    return con
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

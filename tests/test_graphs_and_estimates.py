@@ -8,20 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import duck
+from tests.oracle import duck, duck_with_star
 from tunestar.plans import activity, estimates, graphs
-from tunestar.plans.star import STAR_CTES_SQL
-from tunestar.sources.staging import STAGING_CTES_SQL
 
-EDGES_SQL = "WITH " + STAGING_CTES_SQL + STAR_CTES_SQL + """,
-t AS (SELECT lag(artist_id) OVER (PARTITION BY session_id ORDER BY start_time, song_id) AS a, artist_id AS b
+EDGES_SQL = """WITH t AS (SELECT lag(artist_id) OVER (PARTITION BY session_id ORDER BY start_time, song_id) AS a, artist_id AS b
       FROM fact_songplays WHERE session_id IS NOT NULL)
 SELECT a, b, count(*) AS w FROM t WHERE a IS NOT NULL AND a <> b GROUP BY 1, 2"""
-NODES_SQL = "WITH " + STAGING_CTES_SQL + STAR_CTES_SQL + " SELECT DISTINCT artist_id FROM fact_songplays"
+NODES_SQL = "SELECT DISTINCT artist_id FROM fact_songplays"
 
 
-def _graph(data_dir):
-    con = duck(data_dir)
+def _graph(spark, data_dir):
+    con = duck_with_star(spark, data_dir)
     nodes = sorted(r[0] for r in con.execute(NODES_SQL).fetchall())
     edges = con.execute(EDGES_SQL).fetchall()
     return nodes, edges
@@ -30,7 +27,7 @@ def _graph(data_dir):
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_components_match_union_find(spark, data_root, dataset):
     d = f"{data_root}/{dataset}"
-    nodes, edges = _graph(d)
+    nodes, edges = _graph(spark, d)
     parent = {n: n for n in nodes}
 
     def find(x):
@@ -53,7 +50,7 @@ def test_components_match_union_find(spark, data_root, dataset):
 
 
 def test_rank_matches_dense_solution(spark, sf001):
-    nodes, edges = _graph(sf001)
+    nodes, edges = _graph(spark, sf001)
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
     w = np.zeros((n, n))

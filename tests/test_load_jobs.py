@@ -5,19 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, duck, rows_of
+from tests.oracle import assert_same, duck_with_star, rows_of
 from tunestar.plans import etl
 from tunestar.sources.staging import STAGE_EVENTS_SQL, STAGE_SONGS_SQL
 from tunestar.sources.warehouse import Warehouse
+from tunestar.spec import STAGING_SONGS
+from tunestar.streaming.jobs import RAW_LOG_SCHEMA
 
 CASES = [
     (etl.stage_events_job, STAGE_EVENTS_SQL),
     (etl.stage_songs_job, STAGE_SONGS_SQL),
-    (etl.fact_rejects, etl.FACT_REJECTS_SQL),
-    (etl.load_dim_users, etl.LOAD_DIM_USERS_SQL),
-    (etl.load_dim_songs, etl.LOAD_DIM_SONGS_SQL),
-    (etl.load_dim_artists, etl.LOAD_DIM_ARTISTS_SQL),
-    (etl.load_dim_time, etl.LOAD_DIM_TIME_SQL),
     (etl.row_count_report, etl.ROW_COUNT_REPORT_SQL),
     (etl.primary_key_audit, etl.PRIMARY_KEY_AUDIT_SQL),
     (etl.dim_users_history, etl.DIM_USERS_HISTORY_SQL),
@@ -33,25 +30,70 @@ CASES = [
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_load_matches_sql(spark, data_root, dataset, job, sql):
     data_dir = f"{data_root}/{dataset}"
-    assert_same(job(spark, data_dir), duck(data_dir), sql)
+    assert_same(job(spark, data_dir), duck_with_star(spark, data_dir), sql)
 
 
 def _fact_without_ids(df):
     return rows_of(df.drop("songplay_id"))
 
 
-def test_fact_rows_and_ids(spark, sf001, duck_sf001):
-    from tunestar.plans.star import STAR_CTES_SQL
-    from tunestar.sources.staging import STAGING_CTES_SQL
-
-    fact = etl.load_fact_songplays(spark, sf001)
-    sql = "WITH " + STAGING_CTES_SQL + STAR_CTES_SQL + " SELECT * EXCLUDE (songplay_id) FROM fact_songplays"
-    assert_same(fact.drop("songplay_id"), duck_sf001, sql)
-    ids = fact.agg(F.count("songplay_id"), F.countDistinct("songplay_id"), F.min("songplay_id")).first()
-    assert ids[0] == ids[1] and ids[2] >= 1
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_star_tables_follow_the_load_rules(spark, data_root, dataset):
+    """Every star table against a plain reading of the staged rows."""
+    data_dir = f"{data_root}/{dataset}"
+    plays = [r for r in etl.stage_events_job(spark, data_dir).collect() if r.page == "NextSong"]
+    songs = etl.stage_songs_job(spark, data_dir).collect()
+    matches = {}
+    for s in songs:
+        matches.setdefault((s.title, s.artist_name), set()).add((s.song_id, s.artist_id))
+    tuples = {
+        (e.ts, e.user_id, e.level, song_id, artist_id, e.session_id, e.location, e.user_agent)
+        for e in plays
+        for song_id, artist_id in (None not in (e.song, e.artist) and matches.get((e.song, e.artist))) or [(None, None)]
+    }
+    whole = {t for t in tuples if None not in (t[0], t[1], t[3], t[4])}
+    users = {(e.user_id, e.first_name, e.last_name, e.gender, e.level) for e in plays}
+    titles = {(s.song_id, s.title, s.artist_id, s.year, s.duration) for s in songs}
+    artists = {(s.artist_id, s.artist_name, s.artist_location, s.artist_latitude, s.artist_longitude) for s in songs}
+
+    fact = etl.load_fact_songplays(spark, data_dir)
+    rows = fact.select(*etl.FACT_TUPLE).collect()
+    assert len(rows) == len(whole) and {tuple(r) for r in rows} == whole
+    ids = {r.songplay_id for r in fact.collect()}
+    assert len(ids) == len(rows) and min(ids) >= 1
+    rejected = etl.fact_rejects(spark, data_dir).select(*etl.FACT_TUPLE).collect()
+    assert len(rejected) == len(tuples - whole) and {tuple(r) for r in rejected} == tuples - whole
+    for job, want in (
+        (etl.load_dim_users, {u for u in users if None not in u[:2]}),
+        (etl.load_dim_songs, {t for t in titles if None not in t[:3]}),
+        (etl.load_dim_artists, {a for a in artists if None not in a[:2]}),
+    ):
+        got = job(spark, data_dir).collect()
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
+    times = etl.load_dim_time(spark, data_dir).collect()
+    assert sorted(r.start_time for r in times) == sorted({e.ts for e in plays if e.ts is not None})
+    assert all((r.hour, r.day, r.week, r.month, r.year) == (
+        r.start_time.hour, r.start_time.day, r.start_time.isocalendar().week, r.start_time.month, r.start_time.year
+    ) and r.weekday == r.start_time.isoweekday() % 7 for r in times)
+
+
+def test_fail_mode_stops_on_a_dimension_without_name(spark):
+    # Made-up rows: the play matches the catalog, but its user has no first name.
+    event = {"page": "NextSong", "ts": 1, "userId": "1", "song": "S", "artist": "A", "level": "free", "file_name": "f"}
+    log = spark.createDataFrame([tuple(event.get(f.name) for f in RAW_LOG_SCHEMA)], RAW_LOG_SCHEMA)
+    song = {"song_id": "SO", "title": "S", "artist_id": "AR", "artist_name": "A", "file_name": "g"}
+    kinds = {"num_songs": "int", "year": "int", "duration": "double", "artist_latitude": "double", "artist_longitude": "double"}
+    names = ["file_name", *STAGING_SONGS.columns]
+    songs = spark.createDataFrame([tuple(song.get(n) for n in names)], ", ".join(f"{n} {kinds.get(n, 'string')}" for n in names))
+    wh = Warehouse.fresh(spark, "test-required")
+    with pytest.raises(ValueError, match="dim_users_rejects"):
+        etl.run_etl_into(wh, log, songs, on_violation="fail")
+    assert not wh.exists("dim_songs")
+    etl.run_etl_into(wh, log, songs)
+    assert wh.table("dim_users_rejects").count() == 1 and wh.table("fact_songplays").count() == 1
 
 
-def test_rerun_replaces_and_restart_recovers(spark, sf001, duck_sf001):
+def test_rerun_replaces_and_restart_recovers(spark, sf001):
     wh = Warehouse.fresh(spark, "test-rerun")
     first = rows_of(etl.run_etl(spark, sf001, wh.root))
     second = rows_of(etl.run_etl(spark, sf001, wh.root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_with_star
 from tunestar.plans import activity, catalog, questions, sessions
 
 CASES = [
@@ -53,7 +53,5 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, data_root, dataset, query, sql):
-    from tests.oracle import duck
-
     data_dir = f"{data_root}/{dataset}"
-    assert_same(query(spark, data_dir), duck(data_dir), sql)
+    assert_same(query(spark, data_dir), duck_with_star(spark, data_dir), sql)

@@ -72,20 +72,17 @@ def test_sessions_do_not_depend_on_bucket_width(spark, sf001):
     hourly = rows_of(sessions_by_gap(records, 30))
     assert rows_of(sessions_by_gap(records, 30, bucket_seconds=60)) == hourly
     assert rows_of(sessions_by_gap(records, 30, bucket_seconds=86400)) == hourly
-    assert rows_of(sessions_by_gap(records, 30, heavy_rows=1000)) == hourly
 
 
-def test_heavy_keys_get_finer_buckets_with_the_same_result(spark, sf001):
+def test_previous_rows_do_not_depend_on_bucket_width(spark, sf001):
     from tests.oracle import rows_of
-    from tunestar.operators.sequence import with_previous, with_time_bucket
+    from tunestar.operators.sequence import with_previous
     from tunestar.plans.snapshot import staged_events
 
     ev = staged_events(spark, sf001).where("user_id IS NOT NULL AND ts IS NOT NULL").select(
         "user_id", "ts", "item_in_session", "level"
     )
-    marked = with_time_bucket(ev, "user_id", "ts", heavy_rows=1000)
-    minute_users = marked.where("second(_bucket) = 0 AND minute(_bucket) != 0").select("user_id").distinct()
-    assert minute_users.count() >= 1
-    plain = with_previous(ev, "user_id", "ts", ["level"], ["item_in_session", "level"], bucket_seconds=3600)
-    mixed = with_previous(ev, "user_id", "ts", ["level"], ["item_in_session", "level"], heavy_rows=1000)
-    assert rows_of(plain) == rows_of(mixed)
+    wide, narrow = (
+        with_previous(ev, "user_id", "ts", ["level"], ["item_in_session", "level"], bucket_seconds=n) for n in (86400, 60)
+    )
+    assert rows_of(wide) == rows_of(narrow)

@@ -11,8 +11,7 @@ split each key's timeline into time buckets instead:
    not by its rows;
 3. the summary is joined back on (key, bucket) to finish the result.
 
-The buckets are hours of the row's timestamp, and minutes for keys so heavy
-that an hour of them could be too much for one task (`with_time_bucket`).
+The buckets are ranges of BUCKET_SECONDS of the row's timestamp.
 """
 
 from __future__ import annotations
@@ -26,32 +25,13 @@ from tunestar.functions.time import bucket_start
 
 _B = "_bucket"
 
-# A key with more rows than this gets minute buckets instead of hour buckets.
-HEAVY_KEY_ROWS = 20_000_000
+#: Width of the buckets of every key. A key with a third of 100 TB over two months has about 4 GB in one.
+BUCKET_SECONDS = 600
 
 
-def with_time_bucket(
-    df: DataFrame, key: str, ts: str, bucket_seconds: int | None = None, heavy_rows: int = HEAVY_KEY_ROWS
-) -> DataFrame:
-    """Add `_bucket`, the start of the row's time bucket within its key.
-
-    With `bucket_seconds` every key uses buckets of that width. Otherwise keys
-    use hours, and keys with more than `heavy_rows` rows use minutes, found by
-    one partially aggregated count per key. Heavy keys number at most
-    rows / heavy_rows, so their list stays small; when there are none the plan
-    is the plain hourly one.
-    """
-    if bucket_seconds is not None:
-        return df.withColumn(_B, bucket_start(F.col(ts), bucket_seconds))
-    heavy = (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > heavy_rows)
-        .select(key, F.lit(True).alias("_heavy"))
-    )
-    if heavy.isEmpty():
-        return df.withColumn(_B, bucket_start(F.col(ts), 3600))
-    marked = df.join(heavy, key, "left")
-    fine = F.when(F.col("_heavy"), bucket_start(F.col(ts), 60)).otherwise(bucket_start(F.col(ts), 3600))
-    return marked.withColumn(_B, fine).drop("_heavy")
+def with_time_bucket(df: DataFrame, ts: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add `_bucket`, the start of the row's time bucket."""
+    return df.withColumn(_B, bucket_start(F.col(ts), bucket_seconds))
 
 
 def _order(ts: str, tiebreak: Sequence[str]) -> list[Column]:
@@ -65,8 +45,7 @@ def with_previous(
     values: Sequence[str],
     tiebreak: Sequence[str] = (),
     prefix: str = "prev_",
-    bucket_seconds: int | None = None,
-    heavy_rows: int = HEAVY_KEY_ROWS,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Add prev_<v> for each value column: the value on the key's previous row.
 
@@ -74,7 +53,7 @@ def with_previous(
     row of a key gets NULLs.
     """
     order = _order(ts, tiebreak)
-    b = with_time_bucket(df, key, ts, bucket_seconds, heavy_rows)
+    b = with_time_bucket(df, ts, bucket_seconds)
     local = Window.partitionBy(key, _B).orderBy(*order)
     pos = "_pos"
     b = b.withColumn(pos, F.row_number().over(local))

@@ -20,7 +20,7 @@ from tunestar.functions.time import (
     utc_date,
     weekday_sunday_zero,
 )
-from tunestar.operators.sequence import HEAVY_KEY_ROWS, with_previous, with_time_bucket
+from tunestar.operators.sequence import BUCKET_SECONDS, with_previous, with_time_bucket
 from tunestar.plans.snapshot import distinct_events, staged_events
 from tunestar.sources.inputs import staged_events_with_raw_page
 from tunestar.sources.staging import STAGING_CTES_SQL
@@ -266,19 +266,18 @@ def sessionize_by_inactivity(spark: SparkSession, data_dir: str, gap_minutes: in
 
 
 def sessions_by_gap(
-    records: DataFrame, gap_minutes: int = 30, bucket_seconds: int | None = None, heavy_rows: int = HEAVY_KEY_ROWS
+    records: DataFrame, gap_minutes: int = 30, bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
     """(user_id, session_no, started, ended, records, plays) of gap-based sessions.
 
     A record more than `gap_minutes` after the user's previous record starts a
-    session. Each user's timeline is cut into time buckets (hours, minutes
-    for very heavy users, or `bucket_seconds`) so that no task holds one
-    user's whole history:
+    session. Each user's timeline is cut into buckets of `bucket_seconds` so
+    that no task holds one user's whole history:
 
-    1. inside a (user, hour) bucket a window finds the starts that the bucket's
+    1. inside a (user, bucket) a window finds the starts that the bucket's
        own records reveal and numbers the bucket's segments between them;
     2. segments are reduced to one row each (first and last instant, counts);
-    3. a per-user window over bucket summaries, one row per active hour,
+    3. a per-user window over bucket summaries, one row per active bucket,
        decides whether each bucket's first record starts a session (by the gap
        to the previous bucket's last record) and how many sessions began in
        earlier buckets;
@@ -288,7 +287,7 @@ def sessions_by_gap(
     ms = timestamp_to_epoch_ms(F.col("ts"))
     rows = with_time_bucket(
         records.select("user_id", "ts", ms.alias("ms"), is_play().alias("is_play")),
-        "user_id", "ts", bucket_seconds, heavy_rows,
+        "ts", bucket_seconds,
     ).withColumnRenamed("_bucket", "bucket")
     local = Window.partitionBy("user_id", "bucket").orderBy("ms")
     gap_start = (F.col("ms") - F.lag("ms").over(local)) > gap_ms

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tunestar.plans.activity import is_play
 from tunestar.plans.snapshot import staged_events, staged_songs, star_from_inputs
-from tunestar.plans.star import STAR_CTES_SQL
 from tunestar.sources.inputs import read_input
 from tunestar.sources.staging import stage_events
 from tunestar.sources.staging import STAGING_CTES_SQL
@@ -201,7 +200,8 @@ def late_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _ST = "WITH " + STAGING_CTES_SQL
-_STAR = _ST + STAR_CTES_SQL
+# Reports on the star schema also read its written tables.
+_STAR = _ST
 
 # Artists with two or more catalog variants, in DuckDB SQL.
 ARTIST_ATTRIBUTE_CONFLICTS_SQL = _ST + """

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from tunestar.functions.text import was_blanked, was_cut
 from tunestar.functions.time import timestamp_to_epoch_ms
 from tunestar.operators.keys import repeated_keys, split_required, with_surrogate_id
+from tunestar.operators.merge import not_stored
 from tunestar.operators.sequence import with_previous
 from tunestar.plans.catalog import file_date
 from tunestar.plans.snapshot import staged_events as loaded_events
 from tunestar.plans.snapshot import star_from_inputs
 from tunestar.plans.star import (
     FACT_TUPLE,
-    STAR_CTES_SQL,
     build_star,
     dim_time,
     dim_users,
@@ -38,7 +38,7 @@ from tunestar.sources.staging import (
     stage_songs,
     staged_event_exprs,
 )
-from tunestar.sources.warehouse import Warehouse
+from tunestar.sources.warehouse import Warehouse, written
 from tunestar.spec import (
     DIM_TIME,
     DIM_USERS,
@@ -155,9 +155,12 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for spec in STAR_TABLES:
         df = tables[spec.name]
-        key = F.col(spec.key)
-        text = F.date_format(key, "yyyy-MM-dd HH:mm:ss.SSS") if spec.key == "start_time" else key.cast("string")
-        found = repeated_keys(df.select(text.alias("k")), "k", spec.name)
+        found = repeated_keys(df, spec.key, spec.name)
+        # The text of a time without zone does not follow the session's zone; it gets its milliseconds.
+        text = F.col("key_value").cast("string")
+        if spec.key == "start_time":
+            text = F.rpad(F.when(F.length(text) > 19, text).otherwise(F.concat(text, F.lit("."))), 23, "0")
+        found = found.withColumn("key_value", text)
         out = found if out is None else out.unionByName(found)
     return out
 
@@ -165,14 +168,6 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        eq = left[c].eqNullSafe(right[c])
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def append_log_rows(wh: Warehouse, new_log: DataFrame) -> DataFrame:
     """Add log rows from files not loaded before; returns the fact rows this load added.
 
@@ -190,22 +185,20 @@ def append_log_rows(wh: Warehouse, new_log: DataFrame) -> DataFrame:
     songs = wh.table("staging_songs", SPECS["staging_songs"].schema)
     fact = wh.table("fact_songplays", FACT_SONGPLAYS.schema)
 
-    candidates = fact_candidates(staged_new, songs)
+    candidates = written(fact_candidates(staged_new, songs), "fact-candidates")
     valid, rejects = split_required(candidates, FACT_SONGPLAYS.required)
-    novel = valid.join(fact, _null_safe_match(valid, fact, FACT_TUPLE), "left_anti")
+    novel = not_stored(valid, fact, FACT_TUPLE, "start_time")
+    known_rejects = wh.table("fact_rejects", rejects.schema)
     max_id = fact.agg(F.coalesce(F.max("songplay_id"), F.lit(0)).alias("m")).first()["m"]
     added = with_surrogate_id(novel, "songplay_id", start_after=max_id)
 
-    users = wh.table("dim_users", DIM_USERS.schema)
-    new_users = dim_users(staged_new)
-    new_users = new_users.join(users, _null_safe_match(new_users, users, DIM_USERS.columns), "left_anti")
-    times = wh.table("dim_time", DIM_TIME.schema)
-    new_times = dim_time(staged_new).join(times.select("start_time"), "start_time", "left_anti")
+    new_users = not_stored(dim_users(staged_new), wh.table("dim_users", DIM_USERS.schema), DIM_USERS.columns)
+    new_times = not_stored(dim_time(staged_new), wh.table("dim_time", DIM_TIME.schema), ["start_time"], "start_time")
 
     parts = {
         "staging_events": wh.write_part("staging_events", staged_new),
         "fact_songplays": wh.write_part("fact_songplays", added),
-        "fact_rejects": wh.write_part("fact_rejects", rejects),
+        "fact_rejects": wh.write_part("fact_rejects", not_stored(rejects, known_rejects, FACT_TUPLE, "start_time")),
         "dim_users": wh.write_part("dim_users", new_users),
         "dim_time": wh.write_part("dim_time", new_times),
         "loaded_files": wh.write_part("loaded_files", new_files),
@@ -236,10 +229,10 @@ def write_partitioned_fact(spark: SparkSession, data_dir: str, warehouse_root: s
     wh = _warehouse(spark, warehouse_root, "partitioned")
     fact = star_from_inputs(spark, data_dir).fact
     with_parts = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    part = wh.write_part("fact_songplays", with_parts.repartition("year", "month"), partition_by=("year", "month"))
+    # Rebalancing splits a large month over several tasks and files.
+    part = wh.write_part("fact_songplays", with_parts.hint("rebalance", "year", "month"), partition_by=("year", "month"))
     wh.commit({"fact_songplays": part}, "overwrite")
-    written = wh.table("fact_songplays")
-    return written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    return wh.table("fact_songplays").groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def compact_song_files(
@@ -421,27 +414,8 @@ def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("dim_users_history")
 
 
-_STAR_SQL = "WITH " + STAGING_CTES_SQL + STAR_CTES_SQL
-
-# Fact candidates refused for a NULL required column, in DuckDB SQL.
-FACT_REJECTS_SQL = _STAR_SQL + """
-SELECT * FROM fact_rejects"""
-
-# dim_users rows, in DuckDB SQL.
-LOAD_DIM_USERS_SQL = _STAR_SQL + """
-SELECT * FROM dim_users"""
-
-# dim_songs rows, in DuckDB SQL.
-LOAD_DIM_SONGS_SQL = _STAR_SQL + """
-SELECT * FROM dim_songs"""
-
-# dim_artists rows, in DuckDB SQL.
-LOAD_DIM_ARTISTS_SQL = _STAR_SQL + """
-SELECT * FROM dim_artists"""
-
-# dim_time rows, in DuckDB SQL.
-LOAD_DIM_TIME_SQL = _STAR_SQL + """
-SELECT * FROM dim_time"""
+# Reports on the star schema also read its written tables.
+_STAR_SQL = "WITH " + STAGING_CTES_SQL
 
 # Row counts of the seven warehouse tables after a load, in DuckDB SQL.
 ROW_COUNT_REPORT_SQL = _STAR_SQL + """
@@ -541,13 +515,13 @@ def reset_warehouse(wh: Warehouse) -> None:
 def schema_report_of(wh: Warehouse) -> DataFrame:
     """(table_name, column_name, data_type) of the seven tables as stored, ordered by table name.
 
-    The listing is metadata of seven tables (59 rows), read from the stored
-    Parquet schemas and returned as a DataFrame.
+    The listing is read from the stored Parquet files; a table that was never
+    written is listed as declared.
     """
     rows = [
         (spec.name, field.name, field.dataType.simpleString(), i)
         for spec in WAREHOUSE_TABLES
-        for i, field in enumerate(wh.table(spec.name, spec.schema).schema.fields)
+        for i, field in enumerate((wh.table(spec.name).schema if wh.exists(spec.name) else spec.schema).fields)
     ]
     listing = wh.spark.createDataFrame(rows, "table_name string, column_name string, data_type string, pos int")
     return listing.orderBy("table_name", "pos").drop("pos")

@@ -43,7 +43,8 @@ def churn_features(events: DataFrame) -> DataFrame:
         .agg(F.min("ts").alias("cancel_ts"))
     )
     labels = ev.groupBy("user_id").agg(
-        F.max(F.coalesce(F.col("raw_page") == "Cancel Confirmed", F.lit(False)).cast("int")).alias("churned")
+        F.max(F.coalesce(F.col("raw_page") == "Cancel Confirmed", F.lit(False)).cast("int")).alias("churned"),
+        F.max(F.coalesce(is_play(), F.lit(False)).cast("int")).alias("played"),
     )
     usable = (
         ev.join(first_cancel, "user_id", "left")
@@ -60,7 +61,7 @@ def churn_features(events: DataFrame) -> DataFrame:
         F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
         ((F.max(ms) - F.min(ms)) / F.lit(86400000.0)).alias("span_days"),
         F.avg((F.col("status") == 404).cast("double")).alias("error_share"),
-    ] + [F.count(F.when(F.col("page") == p, 1)).alias(f"page_{i}") for i, p in enumerate(FEATURE_PAGES)]
+    ] + [F.count(F.when(F.col("raw_page") == p, 1)).alias(f"page_{i}") for i, p in enumerate(FEATURE_PAGES)]
     feats = usable.groupBy("user_id").agg(*aggs)
     feats = feats.select(
         "*",
@@ -69,15 +70,15 @@ def churn_features(events: DataFrame) -> DataFrame:
         *[(F.col(f"page_{i}") / F.greatest(F.col("records"), F.lit(1))).alias(f"rate_{i}")
           for i in range(len(FEATURE_PAGES))],
     )
-    return labels.join(feats, "user_id").na.fill(0.0)
+    return labels.join(feats, "user_id", "left").na.fill(0.0)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on users with user_id mod 10 in 0-6, score the others that played; logistic regression."""
     data = churn_features(staged_events_with_raw_page(spark, data_dir))
-    inputs = [c for c in data.columns if c not in ("user_id", "churned")]
-    train = data.where(F.pmod(F.col("user_id"), F.lit(10)) <= 6)
-    scored_users = data.where((F.pmod(F.col("user_id"), F.lit(10)) > 6) & (F.col("plays") > 0))
+    inputs = [c for c in data.columns if c not in ("user_id", "churned", "played")]
+    train = data.where(F.pmod(F.col("user_id"), F.lit(10)) <= 6).where("records > 0")
+    scored_users = data.where((F.pmod(F.col("user_id"), F.lit(10)) > 6) & (F.col("played") == 1))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -177,7 +178,8 @@ def daily_plays_forecast(spark: SparkSession, data_dir: str, horizon: int = 14)
         dows = [(F.dayofweek("d") == i).cast("double") for i in range(2, 8)]
         return df.withColumn("features", array_to_vector(F.array(day_no, *dows)))
 
-    train = features(daily)
+    # The log can end within its last day, which would count as a day of few plays.
+    train = features(daily.where(F.col("d") < F.lit(last)) if first < last else daily)
     model = LinearRegression(featuresCol="features", labelCol="plays", regParam=0.0).fit(train)
     future = spark.range(1, horizon + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("d"))
     predicted = model.transform(features(future))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunestar.operators.topk import by_count_then, top_k
 from tunestar.plans.snapshot import star_from_inputs
-from tunestar.plans.star import STAR_CTES_SQL, Star
+from tunestar.plans.star import Star
 from tunestar.sources.staging import STAGING_CTES_SQL
 
 _N = "plays"
@@ -138,7 +138,8 @@ def top_listeners_by_user_id(spark: SparkSession, data_dir: str, hour: int = 0,
     return top_k(counted, k, by_count_then(_N, "user_id"))
 
 
-_STAR = "WITH " + STAGING_CTES_SQL + STAR_CTES_SQL
+# Reports on the star schema also read its written tables.
+_STAR = "WITH " + STAGING_CTES_SQL
 
 # Most played title (k = 1) in DuckDB SQL.
 TOP_SONGS_SQL = _STAR + """

@@ -11,7 +11,6 @@ from tunestar.operators.sequence import with_previous
 from tunestar.operators.topk import by_count_then, rank_within, top_k
 from tunestar.plans.activity import is_play
 from tunestar.plans.snapshot import distinct_events, star_from_inputs
-from tunestar.plans.star import STAR_CTES_SQL
 from tunestar.sources.staging import STAGING_CTES_SQL
 
 
@@ -153,7 +152,8 @@ def top_artists_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 _ST = "WITH " + STAGING_CTES_SQL + """,
 records AS (SELECT DISTINCT * EXCLUDE (file_name, raw_page) FROM staging_events)"""
-_STAR = "WITH " + STAGING_CTES_SQL + STAR_CTES_SQL
+# Reports on the star schema also read its written tables.
+_STAR = "WITH " + STAGING_CTES_SQL
 
 # One summary row per session id, in DuckDB SQL.
 SESSION_SUMMARY_SQL = _ST + """

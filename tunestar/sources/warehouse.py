@@ -124,7 +124,7 @@ class Warehouse:
         if any(m not in ("overwrite", "append") for m in modes.values()):
             raise ValueError(f"unknown commit mode in {modes!r}")
         commit_id = commit_id or uuid.uuid4().hex
-        seq = time.time_ns()
+        seq = self.next_seq()
         rows = [(name, part, modes[name], commit_id, seq) for name, part in parts.items()]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
         self._cached_log = None
@@ -136,6 +136,11 @@ class Warehouse:
         parts = {name: self.write_part(name, df) for name, df in tables.items()}
         self.commit(parts, mode, commit_id)
 
+    def next_seq(self) -> int:
+        """Number of the next commit, above all earlier ones whatever the clock says."""
+        log = self._log()
+        return log[-1].seq + 1 if log else 1
+
     def has_commit(self, commit_id: str) -> bool:
         return any(row.commit_id == commit_id for row in self._log())
 
@@ -161,17 +166,9 @@ class Warehouse:
             if schema is None:
                 raise KeyError(f"table {name} has never been written under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self._union(paths, schema)
-
-    def _union(self, paths: list[str], schema: T.StructType | None) -> DataFrame:
-        frames = [
-            (self.spark.read.schema(schema) if schema is not None else self.spark.read).parquet(p)
-            for p in paths
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        # One scan over all parts, however many commits a table has.
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """(table_name, row_count) of each table, 0 for a table never written."""

@@ -2,7 +2,8 @@
 
 Every job reads the folder with the file source and hands each micro-batch to
 `foreachBatch`, which merges it into warehouse tables and commits the merge
-under the id (query name, batch id). Spark replays an unfinished batch after a
+under the id (query name, query id, batch id). The query id belongs to the
+checkpoint, so batches of a new checkpoint are never taken for old ones. Spark replays an unfinished batch after a
 restart from its checkpoint; the replay finds its commit already present and
 does nothing, so each batch lands exactly once and nothing is ever deleted.
 
@@ -21,13 +22,14 @@ from pyspark.sql import types as T
 
 from tunestar.functions.time import hour_start, utc_date
 from tunestar.operators.keys import split_required, with_surrogate_id
+from tunestar.operators.merge import not_stored
 from tunestar.operators.topk import by_count_then, top_k
 from tunestar.plans.activity import is_play, sessions_by_gap
 from tunestar.plans.catalog import file_date
 from tunestar.plans.star import FACT_TUPLE, fact_candidates
 from tunestar.sources.json_records import parse_log_lines
 from tunestar.sources.staging import stage_events
-from tunestar.sources.warehouse import Warehouse
+from tunestar.sources.warehouse import Warehouse, written
 from tunestar.spec import FACT_SONGPLAYS, RAW_LOG_COLUMNS, STAGING_EVENTS
 
 RAW_LOG_SCHEMA = T.StructType([
@@ -60,7 +62,8 @@ def run_to_end(
     """Process everything that has arrived, merging each batch once, then stop."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        commit_id = f"{name}:{batch_id}"
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        commit_id = f"{name}:{query_id}:{batch_id}"
         if not wh.has_commit(commit_id):
             merge(batch, commit_id)
 
@@ -74,19 +77,6 @@ def run_to_end(
     query.awaitTermination()
 
 
-def _within_batch_range(target: DataFrame, batch: DataFrame, col: str) -> DataFrame:
-    """Rows of `target` whose `col` lies in the batch's range of `col`, plus rows where it is NULL.
-
-    Only those rows can equal a batch row, and the range is pushed to the
-    Parquet scan, so a merge compares against the batch's slice of history
-    instead of all of it.
-    """
-    lo, hi = batch.agg(F.min(col), F.max(col)).first()
-    if lo is None:
-        return target.where(F.col(col).isNull())
-    return target.where(F.col(col).isNull() | F.col(col).between(F.lit(lo), F.lit(hi)))
-
-
 def _write_commit(wh: Warehouse, tables: dict[str, DataFrame], modes: dict[str, str], commit_id: str) -> None:
     parts = {name: wh.write_part(name, df) for name, df in tables.items()}
     wh.commit(parts, modes, commit_id)
@@ -124,12 +114,8 @@ def stream_dedup_log_records(spark: SparkSession, landing: str, wh: Warehouse, c
 
     def merge(batch: DataFrame, commit_id: str) -> None:
         fresh = batch.select(*RAW_LOG_COLUMNS).distinct()
-        current = _within_batch_range(wh.table("log_records", RAW_LOG_SCHEMA), fresh, "ts")
-        cond = None
-        for c in RAW_LOG_COLUMNS:
-            eq = fresh[c].eqNullSafe(current[c])
-            cond = eq if cond is None else cond & eq
-        _write_commit(wh, {"log_records": fresh.join(current, cond, "left_anti")}, {"log_records": "append"}, commit_id)
+        fresh = not_stored(fresh, wh.table("log_records", RAW_LOG_SCHEMA), RAW_LOG_COLUMNS, "ts")
+        _write_commit(wh, {"log_records": fresh}, {"log_records": "append"}, commit_id)
 
     run_to_end(read_landing(spark, landing, RAW_LOG_SCHEMA), "dedup_log_records", wh, checkpoint, merge)
     return wh.table("log_records", RAW_LOG_SCHEMA)
@@ -166,8 +152,8 @@ def stream_active_users_per_day(spark: SparkSession, landing: str, wh: Warehouse
 
     def merge(batch: DataFrame, commit_id: str) -> None:
         batch = batch.distinct()
-        known = _within_batch_range(wh.table("user_days", "user_id int, activity_date date"), batch, "activity_date")
-        fresh = batch.join(known, ["user_id", "activity_date"], "left_anti")
+        known = wh.table("user_days", "user_id int, activity_date date")
+        fresh = not_stored(batch, known, ["user_id", "activity_date"], "activity_date")
         _write_commit(wh, {"user_days": fresh}, {"user_days": "append"}, commit_id)
 
     run_to_end(user_days, "active_users_per_day", wh, checkpoint, merge)
@@ -206,27 +192,22 @@ def stream_user_sessions(
 
     A batch appends its new distinct records, then rebuilds the sessions of
     only the users it touched from all their records and appends them tagged
-    with the batch. The current sessions of a user are those of the last batch
+    with the number of the commit. The current sessions of a user are those of the last batch
     that touched the user.
     """
     staged = stage_events(read_landing(spark, landing, RAW_LOG_SCHEMA))
     records_schema = STAGING_EVENTS.schema
     sessions_schema = (
         "user_id int, session_no int, started timestamp_ntz, ended timestamp_ntz, records bigint, plays bigint, "
-        "batch string"
+        "version bigint"
     )
 
     def merge(batch: DataFrame, commit_id: str) -> None:
         known = wh.table("session_records", records_schema)
-        fresh = batch.distinct()
-        cond = None
-        for c in STAGING_EVENTS.columns:
-            eq = fresh[c].eqNullSafe(known[c])
-            cond = eq if cond is None else cond & eq
-        fresh = fresh.join(known, cond, "left_anti")
+        fresh = not_stored(batch.distinct(), known, STAGING_EVENTS.columns, "ts")
         touched = fresh.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id").distinct()
         mine = known.unionByName(fresh).join(touched, "user_id", "left_semi").where(F.col("ts").isNotNull())
-        rebuilt = sessions_by_gap(mine, gap_minutes).withColumn("batch", F.lit(commit_id))
+        rebuilt = sessions_by_gap(mine, gap_minutes).withColumn("version", F.lit(wh.next_seq()).cast("bigint"))
         _write_commit(
             wh, {"session_records": fresh, "user_sessions": rebuilt},
             {"session_records": "append", "user_sessions": "append"}, commit_id,
@@ -234,11 +215,10 @@ def stream_user_sessions(
 
     run_to_end(staged, "user_sessions", wh, checkpoint, merge)
     all_versions = wh.table("user_sessions", sessions_schema)
-    seq = F.split(F.col("batch"), ":").getItem(1).cast("long")
-    latest = all_versions.groupBy("user_id").agg(F.max(seq).alias("_last"))
+    latest = all_versions.groupBy("user_id").agg(F.max("version").alias("_last"))
     return (
         all_versions.join(latest, "user_id")
-        .where(seq == F.col("_last"))
+        .where(F.col("version") == F.col("_last"))
         .select("user_id", "session_no", "started", "ended", "records", "plays")
     )
 
@@ -251,34 +231,20 @@ def stream_fact_upsert(
 
     def merge(batch: DataFrame, commit_id: str) -> None:
         all_fact = wh.table("fact_songplays", FACT_SONGPLAYS.schema)
-        candidates = fact_candidates(batch, songs).persist()
+        candidates = written(fact_candidates(batch, songs), "fact-candidates")
         valid, rejects = split_required(candidates, FACT_SONGPLAYS.required)
-        fact = _within_batch_range(all_fact, candidates, "start_time")
-        cond = None
-        for c in FACT_TUPLE:
-            eq = valid[c].eqNullSafe(fact[c])
-            cond = eq if cond is None else cond & eq
-        novel = valid.join(fact, cond, "left_anti")
+        novel = not_stored(valid, all_fact, FACT_TUPLE, "start_time")
         max_id = all_fact.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
-        known_rejects = (
-            _within_batch_range(wh.table("fact_rejects", rejects.schema), candidates, "start_time")
-            if wh.exists("fact_rejects")
-            else rejects.limit(0)
-        )
-        rcond = None
-        for c in FACT_TUPLE:
-            eq = rejects[c].eqNullSafe(known_rejects[c])
-            rcond = eq if rcond is None else rcond & eq
+        known_rejects = wh.table("fact_rejects", rejects.schema)
         _write_commit(
             wh,
             {
                 "fact_songplays": with_surrogate_id(novel, "songplay_id", max_id),
-                "fact_rejects": rejects.join(known_rejects, rcond, "left_anti"),
+                "fact_rejects": not_stored(rejects, known_rejects, FACT_TUPLE, "start_time"),
             },
             {"fact_songplays": "append", "fact_rejects": "append"},
             commit_id,
         )
-        candidates.unpersist()
 
     run_to_end(staged, "fact_upsert", wh, checkpoint, merge)
     return wh.table("fact_songplays", FACT_SONGPLAYS.schema)
