@@ -10,7 +10,9 @@ from decimal import Decimal, InvalidOperation
 import pytest
 
 from tests.oracle import rows_of
+from tunestar.plans import loaders
 from tunestar.sources.json_records import lines_below_prefix, parse_log_lines, parse_song_files
+from tunestar.sources.warehouse import Warehouse
 from tunestar.spec import STAGING_EVENTS, STAGING_SONGS
 
 BLANK = re.compile(r"^[ \t\n\x0b\f\r]*$")
@@ -148,3 +150,24 @@ def test_prefix_scan(spark, sf001):
         got = rows_of(lines_below_prefix(lines, prefix))
         want = sorted((r.file_path, r.line_no, r.line) for r in all_rows if r.file_path.startswith(prefix))
         assert [tuple(x) for x in got] == [tuple(x) for x in want]
+
+
+def test_text_loads_into_a_warehouse_that_answers_questions(spark, odd):
+    wh = Warehouse.fresh(spark, "test-text")
+    counts = {r.table_name: r.row_count for r in loaders.json_to_star_schema(spark, odd, wh.root).collect()}
+    lines, files = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("log_lines", "catalog_files"))
+    n_lines = sum(not BLANK.match(r.line) for r in lines.collect())
+    n_files = sum(not BLANK.match(r.body) for r in files.collect())
+    assert counts["staging_events"] + counts["rejected_log_lines"] == n_lines
+    assert counts["staging_songs"] + counts["rejected_song_files"] == n_files
+    assert len(counts) == 9 and counts["fact_songplays"] > 0
+    again = loaders.json_to_star_schema(spark, odd, wh.root)
+    assert {r.table_name: r.row_count for r in again.collect()} == counts
+
+    # No raw input is left to read, so the answers can only come from the stored tables.
+    answers = loaders.ask_loaded_warehouse(spark, "/nowhere", wh.root).where("question = 'q3'").orderBy("rank").collect()
+    names = spark.sql(
+        "SELECT a.name, count(*) AS n FROM fact_songplays f JOIN dim_artists a ON a.artist_id = f.artist_id"
+        " GROUP BY 1 ORDER BY n DESC, name LIMIT 3"
+    ).collect()
+    assert [r.answer for r in answers] == [r.name for r in names]

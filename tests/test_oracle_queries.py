@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck_with_star
-from tunestar.plans import activity, catalog, questions, sessions
+from tunestar.plans import activity, catalog, etl, questions, sessions, wide
 
 CASES = [
     (questions.top_songs, questions.TOP_SONGS_SQL),
@@ -41,6 +41,11 @@ CASES = [
     (catalog.plays_by_artist_geo_cell, catalog.PLAYS_BY_ARTIST_GEO_CELL_SQL),
     (catalog.duplicate_log_records, catalog.DUPLICATE_LOG_RECORDS_SQL),
     (catalog.late_log_records, catalog.LATE_LOG_RECORDS_SQL),
+    (activity.weeks_since_registration_retention, activity.WEEKS_SINCE_REGISTRATION_RETENTION_SQL),
+    (activity.plays_by_client_platform, activity.PLAYS_BY_CLIENT_PLATFORM_SQL),
+    (etl.dimension_rejects, etl.DIMENSION_REJECTS_SQL),
+    (wide.flat_songplays, wide.FLAT_SONGPLAYS_SQL),
+    (wide.listening_cube, wide.LISTENING_CUBE_SQL),
     (sessions.session_summary, sessions.SESSION_SUMMARY_SQL),
     (sessions.session_length_percentiles, sessions.SESSION_LENGTH_PERCENTILES_SQL),
     (sessions.next_song_transitions, sessions.NEXT_SONG_TRANSITIONS_SQL),

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunestar.functions.text import WHITESPACE
 from tunestar.functions.time import (
+    epoch_ms_to_timestamp,
     hour_start,
     iso_week_start,
     timestamp_to_epoch_ms,
@@ -174,6 +176,62 @@ def retention_by_registration_month(spark: SparkSession, data_dir: str) -> DataF
     return per_week.join(sizes, "cohort").select("cohort", "week_start", "users", "cohort_size")
 
 
+def weeks_since_registration_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each registration cohort active in week 0, 1, 2, ... after each user's own registration.
+
+    Only weeks that the log covers from start to end are counted for a user.
+    """
+    week_ms = 7 * 86_400_000
+    ev = staged_events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "user_id", "registration", timestamp_to_epoch_ms(F.col("ts")).alias("ms")
+    )
+    begin, end = ev.agg(F.min("ms"), F.max("ms")).first()
+    reg = F.col("reg")
+    users = (
+        ev.groupBy("user_id").agg(F.min("registration").alias("reg")).where(reg.isNotNull())
+        .select(
+            "user_id", "reg", F.date_format(epoch_ms_to_timestamp(reg), "yyyy-MM").alias("cohort"),
+            F.greatest(F.lit(0), F.ceil((F.lit(begin) - reg) / week_ms)).cast("int").alias("first_week"),
+            (F.floor((F.lit(end) - reg) / week_ms) - 1).cast("int").alias("last_week"),
+        )
+        .where(F.col("first_week") <= F.col("last_week"))
+    )
+    observed = (
+        users.groupBy("cohort", "first_week", "last_week").agg(F.count(F.lit(1)).alias("n"))
+        .select("cohort", "n", F.explode(F.sequence("first_week", "last_week")).alias("week_no"))
+        .groupBy("cohort", "week_no").agg(F.sum("n").alias("observed_users"))
+    )
+    active = (
+        ev.join(users, "user_id")
+        .withColumn("week_no", F.floor((F.col("ms") - reg) / week_ms).cast("int"))
+        .where(F.col("week_no").between(F.col("first_week"), F.col("last_week")))
+        .select("user_id", "cohort", "week_no").distinct()
+        .groupBy("cohort", "week_no").agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    return active.join(observed, ["cohort", "week_no"]).select(
+        "cohort", "week_no", "observed_users", "active_users",
+        (F.col("active_users") / F.col("observed_users")).alias("share"),
+    )
+
+
+def plays_by_client_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, plays, listeners and share of failed requests per client platform and app version.
+
+    Of 'App/5.12 (Android 14; Pixel)', the version is '5.12' and the platform 'Android 14'.
+    """
+    version = F.regexp_extract("user_agent", r"/(\S*)", 1)
+    platform = F.btrim(F.regexp_extract("user_agent", r"\(([^;)]*)", 1), F.lit(WHITESPACE))
+    return (
+        distinct_events(spark, data_dir)
+        .groupBy(F.nullif(platform, F.lit("")).alias("platform"), F.nullif(version, F.lit("")).alias("app_version"))
+        .agg(
+            F.count(F.lit(1)).alias("records"), _count_if(is_play()).alias("plays"),
+            F.countDistinct(F.when(is_play(), F.col("user_id"))).alias("listeners"),
+            (_count_if(F.col("status") == 404) / F.count(F.lit(1))).alias("failed_share"),
+        )
+    )
+
+
 def upgrade_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose level went from free to paid, with the first free record and the first upgrade."""
     ev = distinct_events(spark, data_dir).where(
@@ -322,6 +380,28 @@ _EV = "WITH " + STAGING_CTES_SQL + """,
 records AS (SELECT DISTINCT * EXCLUDE (file_name, raw_page) FROM staging_events)
 """
 
+# Active share of each cohort by week since registration, trying every week of twenty years, in DuckDB SQL.
+WEEKS_SINCE_REGISTRATION_RETENTION_SQL = _EV + """,
+e AS (SELECT user_id, registration, epoch_ms(ts) AS ms FROM staging_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+span AS (SELECT min(ms) AS begin_ms, max(ms) AS end_ms FROM e),
+u AS (SELECT user_id, min(registration) AS reg FROM e GROUP BY 1 HAVING min(registration) IS NOT NULL),
+w AS (SELECT *, reg + week_no * 604800000 AS a, reg + (week_no + 1) * 604800000 AS b
+      FROM (SELECT *, unnest(range(0, 1040)) AS week_no FROM u)),
+o AS (SELECT w.* FROM w, span WHERE a >= begin_ms AND b <= end_ms),
+t AS (SELECT DISTINCT o.user_id, o.week_no FROM o JOIN e ON e.user_id = o.user_id AND e.ms >= o.a AND e.ms < o.b)
+SELECT strftime(epoch_ms(reg), '%Y-%m') AS cohort, CAST(o.week_no AS INTEGER) AS week_no, count(*) AS observed_users,
+       count(t.user_id) AS active_users, count(t.user_id) / count(*) AS share
+FROM o LEFT JOIN t ON t.user_id = o.user_id AND t.week_no = o.week_no GROUP BY 1, 2 HAVING count(t.user_id) > 0"""
+
+# Records, plays, listeners and failed share per platform and app version, in DuckDB SQL.
+PLAYS_BY_CLIENT_PLATFORM_SQL = _EV + """
+SELECT nullif(regexp_replace(regexp_extract(user_agent, '\\(([^;)]*)', 1), '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$', '', 'g'), '') AS platform,
+       nullif(regexp_extract(user_agent, '/([^ \\t\\n\\v\\f\\r]*)', 1), '') AS app_version,
+       count(*) AS records, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT user_id) FILTER (WHERE page = 'NextSong') AS listeners,
+       count(*) FILTER (WHERE status = 404) / count(*) AS failed_share
+FROM records GROUP BY 1, 2"""
+
 # Plays, listeners and anonymous plays per day, in DuckDB SQL.
 DAILY_PLAYS_SQL = _EV + """
 SELECT CAST(ts AS DATE) AS play_date, count(*) AS plays, count(DISTINCT user_id) AS listeners,

@@ -137,7 +137,7 @@ def songs_never_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """dim_songs song ids that no fact row refers to."""
     star = star_from_inputs(spark, data_dir)
     songs = star.songs.groupBy("song_id").agg(F.min("title").alias("title"), F.min("artist_id").alias("artist_id"))
-    return songs.join(star.fact.select("song_id"), "song_id", "left_anti")
+    return songs.join(star.fact.select("song_id").distinct(), "song_id", "left_anti")
 
 
 def plays_per_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +146,10 @@ def plays_per_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     years = star.songs.groupBy("song_id").agg(F.max("year").alias("year"))
     decade = F.when(F.col("year").isNotNull() & (F.col("year") != 0), F.floor(F.col("year") / 10) * 10)
     return (
-        star.fact.join(years, "song_id", "left")
+        star.fact.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(years, "song_id", "left")
         .groupBy(decade.cast("int").alias("decade"))
-        .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("song_id").alias("songs"))
+        .agg(F.sum("n").alias("plays"), F.count("song_id").alias("songs"))
     )
 
 
@@ -165,9 +166,10 @@ def plays_by_artist_geo_cell(spark: SparkSession, data_dir: str, cell_degrees: i
         return (F.floor(c / cell_degrees) * cell_degrees).cast("int")
 
     return (
-        star.fact.join(coords, "artist_id")
+        star.fact.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(coords, "artist_id")
         .groupBy(cell(F.col("c.latitude")).alias("lat_cell"), cell(F.col("c.longitude")).alias("lon_cell"))
-        .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("artist_id").alias("artists"))
+        .agg(F.sum("n").alias("plays"), F.count("artist_id").alias("artists"))
     )
 
 

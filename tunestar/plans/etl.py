@@ -10,6 +10,8 @@ the tables instead of appending to them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ from tunestar.operators.keys import repeated_keys, split_required, with_surrogat
 from tunestar.operators.merge import not_stored
 from tunestar.operators.sequence import with_previous
 from tunestar.plans.catalog import file_date
+from tunestar.plans.snapshot import loaded_warehouse, star_from_inputs
 from tunestar.plans.snapshot import staged_events as loaded_events
-from tunestar.plans.snapshot import star_from_inputs
 from tunestar.plans.star import (
     FACT_TUPLE,
     build_star,
@@ -40,6 +42,8 @@ from tunestar.sources.staging import (
 )
 from tunestar.sources.warehouse import Warehouse, written
 from tunestar.spec import (
+    DIM_ARTISTS,
+    DIM_SONGS,
     DIM_TIME,
     DIM_USERS,
     FACT_SONGPLAYS,
@@ -132,6 +136,22 @@ def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(spark, data_dir, "fact_rejects")
 
 
+def dimension_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the dimension loads refused, counted per table, key and NULL required columns.
+
+    The refused rows themselves are stored beside their tables by the load.
+    """
+    wh = loaded_warehouse(spark, data_dir)
+    counts = [
+        wh.table(f"{spec.name}_rejects")
+        .groupBy(F.col(spec.key).cast("string").alias("key_value"), "failed")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(spec.name).alias("table_name"), "key_value", "failed", "rows")
+        for spec in (DIM_USERS, DIM_SONGS, DIM_ARTISTS)
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def load_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(spark, data_dir, "dim_users")
 
@@ -436,6 +456,19 @@ UNION ALL SELECT 'dim_artists', artist_id, count(*) FROM dim_artists GROUP BY 2
 UNION ALL SELECT 'dim_time', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), count(*) FROM dim_time
   GROUP BY 2 HAVING count(*) > 1"""
 
+# Dimension rows without a required column, in DuckDB SQL.
+DIMENSION_REJECTS_SQL = _STAR_SQL + """,
+u AS (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM staging_events
+      WHERE page = 'NextSong' AND user_id IS NOT NULL),
+s AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM staging_songs WHERE song_id IS NOT NULL),
+a AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM staging_songs
+      WHERE artist_id IS NOT NULL)
+SELECT 'dim_users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, ['first_name'] AS failed, count(*) AS rows
+FROM u WHERE first_name IS NULL GROUP BY 2
+UNION ALL SELECT 'dim_songs', song_id, CASE WHEN title IS NOT NULL THEN ['artist_id'] WHEN artist_id IS NOT NULL THEN ['title']
+  ELSE ['title', 'artist_id'] END AS failed, count(*) FROM s WHERE title IS NULL OR artist_id IS NULL GROUP BY 2, 3
+UNION ALL SELECT 'dim_artists', artist_id, ['name'], count(*) FROM a WHERE artist_name IS NULL GROUP BY 2"""
+
 # Periods of unchanged level per user, in DuckDB SQL.
 DIM_USERS_HISTORY_SQL = "WITH " + STAGING_CTES_SQL + """,
 r AS (SELECT DISTINCT user_id, ts, item_in_session, level FROM staging_events

@@ -5,6 +5,8 @@ feature tables built from the staged log and the fact table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -105,11 +107,11 @@ def song_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank:
     """Top-k unheard songs per user from implicit play counts (ALS with implicit feedback).
 
     ALS ranks songs a user has heard as well, so each user needs k + (songs
-    heard) candidates to be sure of k unheard ones. All users get k plus the
-    99th percentile of heard counts; the few users still short of k unheard
-    songs are asked again with their own bound, so every user gets exactly
-    k (or all unheard songs when the catalog is smaller) without sizing every
-    request for the heaviest account.
+    heard) candidates to be sure of k unheard ones. Users are asked in groups
+    whose counts of heard songs lie between two powers of two, so nobody gets
+    more than k and twice their own count, and a heavy listener does not make
+    the requests of others larger. Users who have heard nearly the whole
+    catalog get what is left of it.
     """
     fact = star_from_inputs(spark, data_dir).fact
     counts = fact.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
@@ -118,45 +120,47 @@ def song_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank:
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=10.0, coldStartStrategy="drop", seed=7)
     model = als.fit(ratings)
-    heard = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("heard"))
-    typical = heard.agg(F.percentile_approx("heard", 0.99)).first()[0] or 0
-
-    def unheard(recs: DataFrame) -> DataFrame:
-        flat = recs.select("user_id", F.explode("recommendations").alias("rec")).select(
-            "user_id", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")
-        )
-        return flat.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
-
-    first = unheard(model.recommendForAllUsers(k + typical)).persist()
-    short = (
-        heard.where(F.col("heard") > typical)
-        .join(first.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "left")
-        .where(F.coalesce("n", F.lit(0)) < k)
-        .select("user_id", "heard")
+    heard = ratings.groupBy("user_id").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("doublings")).persist()
+    asked = [
+        model.recommendForUserSubset(heard.where(F.col("doublings") == group.doublings), k + 2**group.doublings)
+        for group in heard.select("doublings").distinct().collect()
+    ]
+    if not asked:
+        return spark.createDataFrame([], "user_id int, rank int, song_id string, score float")
+    candidates = (
+        reduce(DataFrame.unionByName, asked)
+        .select("user_id", F.explode("recommendations").alias("rec"))
+        .select("user_id", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
+        .join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
     )
-    most = short.agg(F.max("heard")).first()[0]
-    candidates = first
-    if most is not None:
-        again = unheard(model.recommendForUserSubset(short.select("user_id"), k + most))
-        candidates = first.join(short, "user_id", "left_anti").unionByName(again)
     ranked = rank_within(candidates, ["user_id"], [F.col("score").desc(), F.col("item").asc()], k)
     return ranked.join(songs, "item").select("user_id", F.col("rank").cast("int"), "song_id", "score")
 
 
-def user_taste_clusters(spark: SparkSession, data_dir: str, clusters: int = 8, top_artists: int = 50) -> DataFrame:
-    """Users clustered (k-means) by their share of plays per hour of day and per leading artist."""
-    fact = star_from_inputs(spark, data_dir).fact
-    leaders = [
-        r.artist_id
-        for r in fact.groupBy("artist_id").count().orderBy(F.col("count").desc(), "artist_id").limit(top_artists).collect()
-    ]
-    totals = fact.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    hours = fact.withColumn("h", F.hour("start_time")).groupBy("user_id").pivot("h", list(range(24))).count()
-    artists = fact.where(F.col("artist_id").isin(leaders)).groupBy("user_id").pivot("artist_id", leaders).count()
-    wide = totals.join(hours, "user_id", "left").join(artists, "user_id", "left").na.fill(0)
-    share_cols = [c for c in wide.columns if c not in ("user_id", "n")]
-    shares = F.array(*[(F.col(f"`{c}`") / F.col("n")).cast("double") for c in share_cols])
-    data = wide.select("user_id", array_to_vector(shares).alias("features"))
+def taste_features(fact: DataFrame, artist_slots: int = 256) -> DataFrame:
+    """Per user, the share of plays in each hour of the day and in each group of artists.
+
+    All artists count: each belongs to one of `artist_slots` groups by its hash.
+    """
+    slot = F.pmod(F.xxhash64("artist_id"), F.lit(artist_slots)).cast("int") + 24
+    counted = fact.groupBy("user_id", F.hour("start_time").alias("hour"), slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    places = counted.select("user_id", "n", F.explode(F.array("hour", "slot")).alias("at")).groupBy("user_id", "at").agg(
+        F.sum("n").alias("n")
+    )
+    # Every play stands in one hour and one slot, so the counts add up to twice the plays.
+    users = places.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("at", "n"))).alias("counts"), (F.sum("n") / 2).alias("plays")
+    )
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(23 + artist_slots)),
+        lambda at: F.coalesce(F.try_element_at("counts", at) / F.col("plays"), F.lit(0.0)),
+    )
+    return users.select("user_id", array_to_vector(shares).alias("features"))
+
+
+def user_taste_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
+    """Users clustered (k-means) by their share of plays per hour of day and per group of artists."""
+    data = taste_features(star_from_inputs(spark, data_dir).fact)
     model = KMeans(k=clusters, seed=11, featuresCol="features", predictionCol="cluster").fit(data)
     return model.transform(data).select("user_id", F.col("cluster").cast("int"))
 

@@ -1,7 +1,7 @@
 """The analytic questions asked of the star schema.
 
-Each question joins the fact to one or two dimensions, counts per label and
-keeps the top k. Ties are broken by the label ascending with NULLs last, so
+Each question counts plays per key, joins the counts to one or two dimensions,
+adds them up per label and keeps the top k. Ties are broken by the label ascending with NULLs last, so
 the answer is always one that a tie-agnostic warehouse could also return.
 The `*_by_*` variants count each fact row once by its own key, which is immune
 to repeated dimension keys.
@@ -20,21 +20,26 @@ from tunestar.sources.staging import STAGING_CTES_SQL
 _N = "plays"
 
 
+def _plays_per(fact: DataFrame, key: str) -> DataFrame:
+    """Plays per join key: a busy song, artist or user then meets its dimension as one row."""
+    return fact.groupBy(key).agg(F.count("songplay_id").alias(_N))
+
+
 def most_played_titles(fact: DataFrame, songs: DataFrame, k: int = 1) -> DataFrame:
-    counted = fact.join(songs, "song_id").groupBy("title").agg(F.count("songplay_id").alias(_N))
+    counted = _plays_per(fact, "song_id").join(songs, "song_id").groupBy("title").agg(F.sum(_N).alias(_N))
     return top_k(counted, k, by_count_then(_N, "title")).select("title")
 
 
 def busiest_hours(fact: DataFrame, time: DataFrame, k: int = 1) -> DataFrame:
-    counted = fact.join(time, "start_time").groupBy("hour").agg(F.count("songplay_id").alias(_N))
+    counted = _plays_per(fact, "start_time").join(time, "start_time").groupBy("hour").agg(F.sum(_N).alias(_N))
     return top_k(counted, k, by_count_then(_N, "hour")).select("hour")
 
 
 def most_played_artist_names(fact: DataFrame, artists: DataFrame, k: int = 3) -> DataFrame:
     counted = (
-        fact.join(artists, "artist_id")
+        _plays_per(fact, "artist_id").join(artists, "artist_id")
         .groupBy(F.col("name").alias("artist"))
-        .agg(F.count("songplay_id").alias(_N))
+        .agg(F.sum(_N).alias(_N))
     )
     return top_k(counted, k, by_count_then(_N, "artist")).select("artist")
 
@@ -49,10 +54,10 @@ def heaviest_listeners_in_hour(
     """
     in_hour = time.where(F.col("hour") == F.lit(hour)).select("start_time")
     counted = (
-        fact.join(in_hour, "start_time")
+        _plays_per(fact.join(in_hour, "start_time"), "user_id")
         .join(users.select("user_id", "first_name", "last_name"), "user_id")
         .groupBy("first_name", "last_name")
-        .agg(F.count("songplay_id").alias(_N))
+        .agg(F.sum(_N).alias(_N))
     )
     ranked = top_k(counted, k, by_count_then(_N, "first_name", "last_name"))
     # concat is NULL when either part is NULL, as the || operator is.

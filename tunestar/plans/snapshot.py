@@ -2,46 +2,74 @@
 
 Reports read the loaded warehouse tables, as analysts query a warehouse after
 its load: the raw log is parsed and cleaned once, the star is built once, and
-every report plans against plain Parquet columns. The first report that needs
-a directory loads it into a fresh warehouse under spark.checkpoint.dir (with
-the same atomic commit as `run_etl`); later reports in the process reuse it.
-An input directory is treated as an immutable snapshot, identified by its
-path and file list; new data arrives under new files or paths.
+every report plans against plain Parquet columns. A report loads only the tables
+it reads, into a warehouse under spark.checkpoint.dir; later reports in the
+process reuse them. An input whose files were added, removed or changed since is
+loaded again.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable, Hashable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunestar.plans.star import Star, load_staging, load_star, star_of
-from tunestar.sources.inputs import read_input
+from tunestar.plans.star import Star, load_star, star_of
+from tunestar.sources.inputs import input_version, read_input
+from tunestar.sources.staging import stage_events, stage_songs
 from tunestar.sources.warehouse import Warehouse, shared_dir
 from tunestar.spec import STAGING_EVENTS, STAGING_SONGS
 
-_LOADED: dict[tuple, Warehouse] = {}
+
+@dataclass
+class _Snapshot:
+    """A warehouse and, for each group of its tables, the version of the inputs behind them."""
+
+    warehouse: Warehouse
+    versions: dict[str, Hashable] = field(default_factory=dict)
+
+    def keep_current(self, name: str, version: Hashable, load: Callable[[], None]) -> None:
+        if self.versions.get(name) != version:
+            load()
+            self.versions[name] = version
+
+
+_SNAPSHOTS: dict[tuple, _Snapshot] = {}
+
+
+def _snapshot(spark: SparkSession, data_dir: str) -> _Snapshot:
+    key = (spark.sparkContext.applicationId, shared_dir(spark), data_dir.rstrip("/"))
+    if key not in _SNAPSHOTS:
+        _SNAPSHOTS[key] = _Snapshot(Warehouse.fresh(spark, "snapshot"))
+    return _SNAPSHOTS[key]
+
+
+def _with_events(spark: SparkSession, data_dir: str) -> _Snapshot:
+    snap = _snapshot(spark, data_dir)
+    snap.keep_current(
+        "staging_events", input_version(spark, data_dir, "play_log"),
+        lambda: snap.warehouse.save({"staging_events": stage_events(read_input(spark, data_dir, "play_log"))}),
+    )
+    return snap
+
+
+def _with_songs(spark: SparkSession, data_dir: str) -> _Snapshot:
+    snap = _snapshot(spark, data_dir)
+    snap.keep_current(
+        "staging_songs", input_version(spark, data_dir, "song_catalog"),
+        lambda: snap.warehouse.save({"staging_songs": stage_songs(read_input(spark, data_dir, "song_catalog"))}),
+    )
+    return snap
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse holding the staged and star tables of the raw inputs under `data_dir`."""
-    play_log = read_input(spark, data_dir, "play_log")
-    songs = read_input(spark, data_dir, "song_catalog")
-    key = (
-        spark.sparkContext.applicationId,
-        shared_dir(spark),
-        os.path.abspath(data_dir),
-        tuple(sorted(play_log.inputFiles())),
-        tuple(sorted(songs.inputFiles())),
-    )
-    if key not in _LOADED:
-        wh = Warehouse.fresh(spark, "snapshot")
-        load_staging(wh, play_log, songs)
-        load_star(wh)
-        records = wh.table("staging_events", STAGING_EVENTS.schema).distinct()
-        wh.save({"distinct_events": records}, "overwrite")
-        _LOADED[key] = wh
-    return _LOADED[key]
+    _with_events(spark, data_dir)
+    snap = _with_songs(spark, data_dir)
+    version = (snap.versions["staging_events"], snap.versions["staging_songs"])
+    snap.keep_current("star", version, lambda: load_star(snap.warehouse))
+    return snap.warehouse
 
 
 def star_from_inputs(spark: SparkSession, data_dir: str) -> Star:
@@ -51,12 +79,12 @@ def star_from_inputs(spark: SparkSession, data_dir: str) -> Star:
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """staging_events of the raw log under `data_dir`, as loaded."""
-    return loaded_warehouse(spark, data_dir).table("staging_events", STAGING_EVENTS.schema)
+    return _with_events(spark, data_dir).warehouse.table("staging_events", STAGING_EVENTS.schema)
 
 
 def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """staging_songs of the raw catalog under `data_dir`, as loaded."""
-    return loaded_warehouse(spark, data_dir).table("staging_songs", STAGING_SONGS.schema)
+    return _with_songs(spark, data_dir).warehouse.table("staging_songs", STAGING_SONGS.schema)
 
 
 def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +93,9 @@ def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     Many reports count records only once per distinct record; the DISTINCT is
     done once at load instead of as a shuffle in every report.
     """
-    return loaded_warehouse(spark, data_dir).table("distinct_events", STAGING_EVENTS.schema)
+    records = staged_events(spark, data_dir).distinct()
+    snap = _snapshot(spark, data_dir)
+    snap.keep_current(
+        "distinct_events", snap.versions["staging_events"], lambda: snap.warehouse.save({"distinct_events": records})
+    )
+    return snap.warehouse.table("distinct_events", STAGING_EVENTS.schema)

@@ -14,6 +14,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def input_version(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int | None]:
+    """Number of files behind a raw table, and a hash of their paths, sizes and times of change.
+
+    Spark lists the files; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir.rstrip('/')}/{name}.parquet")
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    return tuple(seen.agg(F.count("file"), F.bit_xor("file")).first())
+
+
 def staged_events(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return stage_events(read_input(spark, data_dir, "play_log"), keep)
 

@@ -170,6 +170,11 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
+    def register(self, names: Sequence[str]) -> None:
+        """Give tables their names in the session's SQL, as they are now."""
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
+
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """(table_name, row_count) of each table, 0 for a table never written."""
         counts = [
