@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -166,6 +167,57 @@ def test_language_model_prefers_text_like_its_training(spark):
         assert rows[i].base_score == pytest.approx(base) and rows[i].n_known == sum(w in trained for w in own)
 
 
+def plain_weighting(trained, asked):
+    """Log10 probability of the asked texts by context-tree weighting, worked out node by node."""
+    depth, counts, longer = context_tree.DEPTH, defaultdict(lambda: [0, 0]), defaultdict(set)
+
+    def decisions(text):
+        data = b"\n" * depth + b" ".join(text.encode().lower().split()) + b"\n"
+        for i in range(depth, len(data)):
+            for k in range(8):
+                yield data[i - depth : i], (256 | data[i]) >> (8 - k), data[i] >> (7 - k) & 1
+
+    for text in trained:
+        for context, node, bit in decisions(text):
+            for d in range(depth + 1):
+                counts[context[depth - d :], node][bit] += 1
+                if d:
+                    longer[context[depth - d + 1 :], node].add(context[depth - d :])
+
+    def kt(zeros, ones):
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    weights, shares = {}, {}
+    for context, node in sorted(counts, key=lambda x: -len(x[0])):
+        own = weights[context, node] = kt(*counts[context, node])
+        shares[context, node] = 1.0
+        if len(context) < depth:
+            below = sum(weights[c, node] for c in longer[context, node])
+            weights[context, node] = np.logaddexp(own, below) - math.log(2)
+            shares[context, node] = math.exp(own - np.logaddexp(own, below))
+
+    def probability(context, node):
+        done, left, p = 0.0, 1.0, 0.5
+        for d in range(depth + 1):
+            if (at := (context[depth - d :], node)) not in counts:
+                break
+            one = (counts[at][1] + 0.5) / (sum(counts[at]) + 1)
+            p = done + left * one
+            done, left = done + left * shares[at] * one, left * (1 - shares[at])
+        return p
+
+    return [sum(math.log10(p if bit else 1 - p) for c, u, bit in decisions(t) for p in [probability(c, u)]) for t in asked]
+
+
+def test_language_model_learns_every_context(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, 250) for _ in range(100)]
+    assert len({t[i : i + 5] for t in texts[:90] for i in range(len(t))}) > 30_000
+    rows = {r.doc_id: r.score for r in context_tree.language_model_scores(table(spark, texts), F.col("doc_id") >= 90).collect()}
+    asked = [0, 50, 90, 95, 99]
+    assert [rows[i] for i in asked] == pytest.approx(plain_weighting(texts[:90], [texts[i] for i in asked]), rel=1e-6)
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("doc_id < 0")
     for operator in (rules.judged, suffixes.without_repeated_passages, packing.packed, mixing.mixed, cuckoo.exact_duplicates, simhash.near_duplicates):

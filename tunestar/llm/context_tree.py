@@ -4,11 +4,15 @@ Every byte is coded as eight binary decisions. For each of the last bytes that m
 count as context, from none to DEPTH, a Krichevsky-Trofimov estimate tells how
 likely a decision is; context-tree weighting mixes the estimates of all depths by
 how well each has coded the training text. The counts behind them cover all
-training documents. Once they are fixed, every context has one probability for each
-next byte, so a text is scored by table look-ups.
+training documents and every context in them.
 
-The tables hold the CONTEXTS most frequent contexts, which bounds what is broadcast;
-rarer ones are coded by the longest of their endings that the tables hold.
+The tree is a table for each depth, with a row for each context and decision. Sums
+over the contexts that are one byte longer give the weights, joins with those that are
+one byte shorter the mixed probabilities. A decision that a context has never met is
+coded by the longest of its endings that has.
+
+Texts are scored in blocks: a block gets the probabilities of the byte runs that occur
+in it, so no process holds the tree.
 
 A unigram model over words gives a score to compare with.
 """
@@ -17,26 +21,29 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunestar.sources.warehouse import written
 
 DEPTH = 5
-CONTEXTS = 28_000
 #: Words whose counts are broadcast; the counts of all others are joined.
 FREQUENT_WORDS = 1 << 17
 END = b"\n"
 PAD = 8 * END
 #: Bytes scored or counted at once.
 CHUNK = 1 << 21
-GRAM, WORD = 0, 1
+#: Bytes of the texts that are scored with one table of probabilities.
+BLOCK = 1 << 25
+GRAM, WORD, TEXT = 0, 1, 2
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -68,132 +75,154 @@ def _chunks(texts: list[bytes | None]) -> Iterator[list[list[bytes]]]:
         yield held
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of n for each."""
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(n, first)
+
+
+def _blocks(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with their block; the byte runs of each block and the words, with their counts in training texts."""
+
+    def rows(kind: int, key: pa.Array, n: np.ndarray | None = None, texts: pa.RecordBatch | None = None) -> pa.RecordBatch:
+        own = {"kind": pa.array(np.full(len(key), kind, np.int32)), "block": pa.array(np.full(len(key), block)), "key": key}
+        own |= {} if n is None else {"n": pa.array(n.astype(np.int64))}
+        own |= {} if texts is None else {c: texts.column(c) for c in ("id", "held_out", "text")}
+        return pa.RecordBatch.from_arrays([own.get(f.name, pa.nulls(len(key), f.type)).cast(f.type) for f in schema], schema=schema)
+
+    def runs() -> pa.RecordBatch:
+        keys, n = _summed(*map(np.concatenate, zip(*found, strict=True)))
+        return rows(GRAM, pa.array(keys.view(np.int64)), n)
+
+    block, size, found = TaskContext.get().partitionId() << 32, 0, []
     for batch in batches:
+        at, training = 0, np.array(batch.column("training").to_pylist(), bool)
         for chunk in _chunks(batch.column("text").to_pylist()):
-            grams, n = np.unique(_code(chunk)[0] & np.uint64((1 << 8 * (DEPTH + 1)) - 1), return_counts=True)
+            texts, trains = batch.slice(at, len(chunk)), training[at : at + len(chunk)]
+            at += len(chunk)
+            yield rows(TEXT, texts.column("row"), texts=texts)
+            grams, begins = _code(chunk)
+            grams &= np.uint64((1 << 8 * (DEPTH + 1)) - 1)
+            trained = np.repeat(trains, np.diff(begins, append=len(grams)))
+            keys, n = np.unique(grams << np.uint64(1) | trained.astype(np.uint64), return_counts=True)
+            found.append((keys >> np.uint64(1), np.where(keys & np.uint64(1), n, 0)))
             words: Counter = Counter()
-            for text in chunk:
-                words.update(text)
-            keys = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(np.array([GRAM, WORD], np.int32), [len(n), len(words)])),
-                    pa.array(np.concatenate((grams, keys)).view(np.int64)),
-                    pa.array(np.concatenate((n, np.fromiter(words.values(), np.int64)))),
-                ],
-                ["kind", "key", "n"],
-            )
-
-
-def corpus_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """(kind, key, n): how often every run of DEPTH + 1 bytes and every word occurs in the documents."""
-    texts = documents.select(F.col(text_col).cast("binary").alias("text"))
-    counts = texts.mapInArrow(_counts, "kind int, key bigint, n bigint")
-    return written(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-
-
-def frequent_contexts(counts: DataFrame, contexts: int = CONTEXTS) -> pd.DataFrame:
-    """(depth, context, next, n) of the most frequent contexts of all depths; at most 256 rows for each."""
-    depths = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in range(DEPTH + 1)])
-    grams = written(
-        counts.where(F.col("kind") == GRAM)
-        .select("key", "n", F.explode(depths).alias("d"))
-        .groupBy(F.col("d.depth").alias("depth"), F.col("key").bitwiseAND(F.col("d.mask")).alias("gram"))
-        .agg(F.sum("n").alias("n"))
-        .select("depth", F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("next"), "n"),
-        "corpus-contexts",
+            for i in np.flatnonzero(trains).tolist():
+                words.update(chunk[i])
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+            yield rows(WORD, pa.array(hashes.view(np.int64)), np.fromiter(words.values(), np.int64))
+            size += len(grams)
+            if size >= BLOCK:
+                yield runs()
+                block, size, found = block + 1, 0, []
+    if found:
+        yield runs()
+
+
+def corpus_blocks(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(kind, block, key, n, id, held_out, text), with three kinds of rows.
+
+    TEXT: every document; `key` is unique. GRAM: every run of DEPTH + 1 bytes of a block's
+    texts, and how often those of them that are not `held_out` have it. WORD: words of the
+    latter texts by their hash, with counts still to be summed.
+    """
+    texts = documents.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), held_out.alias("held_out"),
+        F.coalesce(~held_out, F.lit(False)).alias("training"), F.col(text_col).cast("binary").alias("text"),
     )
-    totals = grams.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-    # An ending of a context is at least as frequent as the context, so it is chosen with it.
-    chosen = totals.orderBy(F.col("total").desc(), "depth", "context").limit(contexts).select("depth", "context")
-    return grams.join(chosen, ["depth", "context"]).toPandas()
+    schema = T.StructType().add("kind", T.IntegerType()).add("block", T.LongType()).add("key", T.LongType()).add("n", T.LongType())
+    for name in ("id", "held_out", "text"):
+        schema = schema.add(name, texts.schema[name].dataType)
+    arrow = to_arrow_schema(schema)
+    return written(texts.mapInArrow(lambda batches: _blocks(arrow, batches), schema), "corpus-blocks")
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def _log_gamma(x: Column) -> Column:
     y = x + 4
-    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3)
-    return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
+    series = (y - 0.5) * F.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
+    return series - F.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+def log_kt(zeros: Column, ones: Column) -> Column:
     """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - float(np.log(np.pi))
 
 
-@dataclass
-class ContextTree:
-    """`log10[c, b]`: log probability of byte b after context c; `longer[c, b]`: the context with b before c, or 0."""
+def _decisions(last: Column) -> list[tuple[Column, Column]]:
+    """The eight decisions that code a byte: a one followed by the bits decided so far, and the next bit."""
+    return [
+        (F.shiftright(last.bitwiseOR(F.lit(256)), 8 - i), F.shiftright(last, 7 - i).bitwiseAND(F.lit(1))) for i in range(8)
+    ]
 
-    log10: np.ndarray
-    longer: np.ndarray
+
+def run_scores(runs: DataFrame) -> DataFrame:
+    """(key, log10): log probability of the last byte of each run after the others.
+
+    `runs` has (key, n) for every run of DEPTH + 1 bytes that is trained on or asked for;
+    those that are only asked for have n = 0.
+    """
+    last, before = F.col("key").bitwiseAND(F.lit(255)), F.col("key").bitwiseAND(F.lit(~255))
+    decisions = F.array(*[F.struct(before.bitwiseOR(at).alias("node"), bit.alias("bit")) for at, bit in _decisions(last)])
+    one = F.col("n") * F.col("bit")
+    # A node is a context followed by the decision's place in the byte.
+    sums = runs.select("n", F.explode(decisions).alias("d")).select("n", "d.*").groupBy("node").agg(
+        F.sum(F.col("n") - one).cast("double").alias("zeros"), F.sum(one).cast("double").alias("ones")
+    )
+    depths = []
+    for depth in range(DEPTH, -1, -1):
+        counted = sums.withColumn("own", log_kt(F.col("zeros"), F.col("ones")))
+        if depth == DEPTH:
+            weighed = counted.select("node", "zeros", "ones", F.lit(1.0).alias("share"), F.col("own").alias("log_w"))
+        else:
+            # log_w is the logarithm of the mean of both probabilities, share the part of `own` in it.
+            both = F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("longer"))))
+            share = 1 / (1 + F.exp(F.col("longer") - F.col("own")))
+            weighed = counted.select("node", "zeros", "ones", share.alias("share"), (both - float(np.log(2))).alias("log_w"))
+        depths.append(written(weighed, f"context-tree-{depth}"))
+        sums = depths[-1].groupBy(_shorter(depth).alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log_w").alias("longer")
+        )
+
+    def mixed(shorter: DataFrame | None, depth: int) -> DataFrame:
+        """`p`: probability of a one; `sum` and `left`: what the depths so far add to it, and the weight of all others."""
+        nodes = depths[DEPTH - depth].select("node", "share", (F.col("zeros") + F.col("ones")).alias("met"), "ones")
+        if shorter is None:
+            nodes = nodes.select("*", F.lit(0.0).alias("sum"), F.lit(1.0).alias("left"), F.lit(0.5).alias("p"))
+        else:
+            nodes = nodes.withColumn("up", _shorter(depth)).join(shorter.withColumnRenamed("node", "up"), "up")
+        own = F.col("left") * (F.col("ones") + 0.5) / (F.col("met") + 1)
+        return nodes.select(
+            "node", (F.col("sum") + F.col("share") * own).alias("sum"), (F.col("left") * (1 - F.col("share"))).alias("left"),
+            F.when(F.col("met") > 0, F.col("sum") + own).otherwise(F.col("p")).alias("p"),
+        )
+
+    context = F.shiftright("node", 8).alias("context")
+    likely = reduce(mixed, range(DEPTH + 1), None).select(context, F.struct(F.col("node").bitwiseAND(F.lit(255)), "p").alias("one"))
+    contexts = likely.repartition("context").groupBy("context").agg(F.map_from_entries(F.collect_list("one")).alias("ones"))
+    steps = [F.log10(F.when(bit == 1, F.col("ones")[at]).otherwise(1 - F.col("ones")[at])) for at, bit in _decisions(last)]
+    asked = runs.select("key", F.shiftright("key", 8).alias("context")).join(contexts, "context")
+    return asked.select("key", reduce(Column.__add__, steps).cast("float").alias("log10"))
+
+
+def _shorter(depth: int) -> Column:
+    """The node of the same decision in the context without its first byte."""
+    return F.col("node").bitwiseAND(F.lit((1 << 8 * max(depth, 1)) - 1))
+
+
+class RunTable:
+    """Log probabilities of the byte runs of a block."""
+
+    def __init__(self, keys: np.ndarray, log10: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.log10 = keys[order], log10[order]
 
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
         """Log10 probability of each text."""
         grams, begins = _code(texts)
-        at, alive = np.zeros(len(grams), np.int32), np.ones(len(grams), bool)
-        for depth in range(1, DEPTH + 1):
-            before = (grams >> np.uint64(8 * depth)).astype(np.uint8)
-            longer = self.longer[at, before]
-            alive &= longer > 0
-            at = np.where(alive, longer, at)
-        return np.add.reduceat(self.log10[at, grams.astype(np.uint8)], begins, dtype=np.float64)
-
-
-def weighted_tree(rows: pd.DataFrame) -> ContextTree:
-    """Mix the estimates of all depths along every context of `frequent_contexts`."""
-    rows = rows.sort_values(["depth", "context"], kind="stable")
-    key = rows["depth"].to_numpy(np.int64) << 48 | rows["context"].to_numpy(np.int64)
-    keys, node = np.unique(key, return_inverse=True)
-    depth, context = keys >> 48, keys & ((1 << 48) - 1)
-    size = max(1, len(keys))
-    parent = np.searchsorted(keys, (depth - 1) << 48 | context & ((1 << 8 * np.maximum(depth - 1, 0)) - 1))
-    longer = np.zeros((size, 256), np.int32)
-    inner = np.flatnonzero(depth > 0)
-    longer[parent[inner], context[inner] >> 8 * (depth[inner] - 1)] = inner
-
-    # counts[:, u]: passages through node u of the tree of binary decisions; u's successors are 2u and 2u + 1.
-    counts = np.zeros((size, 512), np.float32)
-    counts[node, 256 + rows["next"].to_numpy(np.int64)] = rows["n"]
-    for u in range(255, 0, -1):
-        counts[:, u] = counts[:, 2 * u] + counts[:, 2 * u + 1]
-    zeros, ones = counts[:, 2::2], counts[:, 3::2]
-
-    own_share = np.ones((size, 255), np.float32)
-    below = np.zeros((size, 255), np.float32)  # log probability that longer contexts give
-    seen_zeros, seen_ones = np.zeros_like(below), np.zeros_like(below)
-    for d in range(DEPTH, -1, -1):
-        here = np.flatnonzero(depth == d)
-        for part in np.array_split(here, len(here) // 2048 + 1):
-            own = log_kt(zeros[part].astype(float), ones[part].astype(float))
-            # What no kept longer context has seen is coded by one more estimate.
-            rest = log_kt(np.maximum(zeros[part] - seen_zeros[part], 0.0), np.maximum(ones[part] - seen_ones[part], 0.0))
-            split = np.logaddexp(own, below[part] + rest) + np.log(0.5)
-            whole = ~longer[part].any(axis=1)
-            own_share[part] = np.where(whole[:, None], 1.0, np.exp(own + np.log(0.5) - split))
-            if d:
-                np.add.at(below, parent[part], np.where(whole[:, None], own, split).astype(np.float32))
-                np.add.at(seen_zeros, parent[part], zeros[part])
-                np.add.at(seen_ones, parent[part], ones[part])
-    del below, seen_zeros, seen_ones
-
-    one = (ones + 0.5) / (counts[:, 1:256] + 1)
-    del counts, zeros, ones
-    mixed, left = np.zeros((size, 255), np.float32), np.ones((size, 255), np.float32)
-    for d in range(1, DEPTH + 1):
-        here = np.flatnonzero(depth == d)
-        up = parent[here]
-        mixed[here] = mixed[up] + left[up] * own_share[up] * one[up]
-        left[here] = left[up] * (1 - own_share[up])
-    one *= left
-    one += mixed
-    del mixed, left, own_share
-    np.clip(one, 1e-7, 1 - 1e-7, out=one)
-    log10 = np.zeros((size, 512), np.float32)
-    for u in range(1, 256):
-        log10[:, 2 * u] = log10[:, u] + np.log10(1 - one[:, u - 1])
-        log10[:, 2 * u + 1] = log10[:, u] + np.log10(one[:, u - 1])
-    return ContextTree(log10[:, 256:].copy(), longer)
+        at = np.searchsorted(self.keys, grams & np.uint64((1 << 8 * (DEPTH + 1)) - 1))
+        return np.add.reduceat(self.log10[at], begins, dtype=np.float64)
 
 
 class _WordCounts(dict):
@@ -217,20 +246,26 @@ def language_model_scores(
     frequencies. NULL and empty texts consist of their end alone. Repeated rows get
     equal scores. Without training rows all bytes are equally likely.
     """
-    counts = corpus_counts(documents.where(~held_out), text_col)
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
+    blocks = corpus_blocks(documents, held_out, id_col, text_col)
+    words = written(blocks.where(F.col("kind") == WORD).groupBy("key").agg(F.sum("n").alias("n")), "corpus-words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = words.orderBy(F.col("n").desc(), "key").limit(FREQUENT_WORDS).toPandas()
-    context = documents.sparkSession.sparkContext
-    tree = context.broadcast(weighted_tree(frequent_contexts(counts)))
-    common = context.broadcast((frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
+    common = documents.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
     scale = np.log10(total + 0.5 * (distinct + 1))
-
-    @F.pandas_udf("n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>")
-    def scored(texts: pd.Series) -> pd.DataFrame:
+    grams = blocks.where(F.col("kind") == GRAM).select("block", "key", "n")
+    runs = written(grams.groupBy("key").agg(F.sum("n").alias("n")), "corpus-runs")
+    likely = grams.select(F.col("block").alias("asking"), "key").join(run_scores(runs), "key")
+    texts = blocks.where(F.col("kind") == TEXT).select("block", F.col("key").alias("row"), "id", "held_out", "text")
+    schema = T.StructType(texts.select("row", "id", "held_out").schema.fields)
+    schema = schema.add("n_tokens", T.LongType()).add("n_known", T.LongType()).add("base", T.DoubleType())
+    schema = schema.add("score", T.DoubleType()).add("rare", T.ArrayType(T.LongType()))
+    arrow = to_arrow_schema(schema)
+
+    def scored(texts: pa.Table, likely: pa.Table) -> pa.Table:
         known, rows, scores = _WordCounts(dict(zip(*(c.tolist() for c in common.value), strict=True))), [], []
-        for chunk in _chunks(texts.tolist()):
-            scores.append(tree.value.score(chunk))
+        table = RunTable(likely.column("key").to_numpy().view(np.uint64), likely.column("log10").to_numpy())
+        for chunk in _chunks(texts.column("text").to_pylist()):
+            scores.append(table.score(chunk))
             for text in chunk:
                 n = np.array([known[w] for w in text])
                 found = n[n >= 0]
@@ -238,17 +273,12 @@ def language_model_scores(
                 rows.append((len(n), len(found), (np.log10(found + 0.5) - scale).sum(), np.array(rare, np.uint64).view(np.int64)))
             if len(known) > 400_000:
                 known.clear()
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "rare"])
-        out.insert(3, "score", np.concatenate(scores) if scores else np.zeros(0))
-        return out
-
-    rows = written(
-        documents.select(
-            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), held_out.alias("held_out"),
-            scored(F.col(text_col).cast("binary")).alias("s"),
-        ).select("row", "id", "held_out", "s.*"),
-        "language-model-scores",
-    )
+        n_tokens, n_known, base, rare = zip(*rows, strict=True)
+        own = [texts.column(c) for c in ("row", "id", "held_out")]
+        made = [pa.array(x, f.type) for x, f in zip((n_tokens, n_known, base, np.concatenate(scores), rare), list(arrow)[3:], strict=True)]
+        return pa.Table.from_arrays([*own, *made], schema=arrow)
+
+    rows = written(texts.groupBy("block").cogroup(likely.groupBy("asking")).applyInArrow(scored, schema), "language-model-scores")
     rare = rows.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
         F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - F.lit(float(scale))).alias("more")
     )
