@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -135,6 +136,17 @@ def test_license_notice_in_running_text(spark):
     assert [(r.doc_id, r.license) for r in found] == [(len(ODD), "CC-BY-NC-4.0")]
 
 
+def test_license_notices_in_comments(spark):
+    texts, wanted = [], []
+    for begin, mark, end in (("", "# ", ""), ("/*\n", " * ", "\n */"), ("", "//", ""), ("<!--\n", "", "\n-->")):
+        for name in ("MIT text", "GPL text", "BSD text"):
+            lines = textwrap.wrap(licenses.TEMPLATES[name], 60)
+            wanted.append((len(texts), name))
+            texts.append(f"{begin}{mark}" + f"\n{mark}".join(lines) + end + "\nint main() { return 0; }")
+    found = licenses.license_notices(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == wanted and {r.containment for r in found} == {1.0}
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(6)
     # Made-up marker words stand for toxic language, runs of symbols for bad quality.

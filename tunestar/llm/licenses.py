@@ -38,7 +38,8 @@ SHINGLE = 5
 WINDOW = 2
 #: Hashes are ordered after flipping the bits of a mask; flipping all of them turns an order round.
 ORDERS = [0x1E3779B97F4A7C15, ~0x1E3779B97F4A7C15]
-PUNCTUATION = ".,;:!?\"'()"
+#: Also the marks that begin the lines of comments, where notices often stand.
+PUNCTUATION = ".,;:!?\"'()#*/-%<>|"
 
 
 def shingles(text: Column) -> Column:
