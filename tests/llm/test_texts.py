@@ -136,6 +136,13 @@ def test_license_notice_in_running_text(spark):
     assert [(r.doc_id, r.license) for r in found] == [(len(ODD), "CC-BY-NC-4.0")]
 
 
+def test_notices_shorter_than_a_shingle(spark):
+    texts = [*ODD, "Some words. All rights reserved.", "all RIGHTS\n# reserved", "all rights are reserved", "No copying"]
+    found = licenses.license_notices(table(spark, texts), {**licenses.TEMPLATES, "own": "no copying"}).collect()
+    n = len(ODD)
+    assert sorted(found) == [(n, "All rights reserved", 1.0), (n + 1, "All rights reserved", 1.0), (n + 3, "own", 1.0)]
+
+
 def test_license_notices_in_comments(spark):
     texts, wanted = [], []
     for begin, mark, end in (("", "# ", ""), ("/*\n", " * ", "\n */"), ("", "//", ""), ("<!--\n", "", "\n-->")):

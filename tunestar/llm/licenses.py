@@ -32,6 +32,7 @@ TEMPLATES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met",
+    "All rights reserved": "All rights reserved",
 }
 SHINGLE = 5
 #: Shingles in a window; windows start at every second shingle and overlap by all but two of their words.
@@ -42,18 +43,19 @@ ORDERS = [0x1E3779B97F4A7C15, ~0x1E3779B97F4A7C15]
 PUNCTUATION = ".,;:!?\"'()#*/-%<>|"
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of all runs of SHINGLE words, without regard to case and punctuation."""
+def plain_words(text: Column) -> Column:
+    """The words of a text without regard to case and punctuation."""
     plain = F.lower(text)
     for mark in PUNCTUATION:
         plain = F.replace(plain, F.lit(mark))
+    return words(plain)
 
-    def runs(w: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(w) - SHINGLE)
-        hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)]))
-        return F.when(F.size(w) < SHINGLE, F.array().cast("array<bigint>")).otherwise(hashes)
 
-    return bind(words(plain), runs)
+def shingles(w: Column, length: int = SHINGLE) -> Column:
+    """Hashes of all runs of `length` words."""
+    starts = F.sequence(F.lit(0), F.size(w) - length)
+    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(length)]))
+    return F.when(F.size(w) < length, F.array().cast("array<bigint>")).otherwise(hashes)
 
 
 def retrieved(hashes: Column, wanted: list[int]) -> Column:
@@ -75,14 +77,18 @@ def license_notices(
 ) -> DataFrame:
     """(id, license, containment) for every notice of which a text contains the share `least` of the shingles.
 
-    Notices of fewer than SHINGLE words are refused. NULL and empty texts match
+    A notice of fewer than SHINGLE words is one shingle of its own length. NULL and empty texts match
     nothing, and repeated rows match alike. The templates become part of the plan,
     so they should stay a short list.
     """
     rows = documents.sparkSession.createDataFrame(list(templates.items()), "license string, body string")
-    notices = rows.select("license", F.array_distinct(shingles(F.col("body"))).alias("hashes")).collect()
-    if short := [r["license"] for r in notices if not r["hashes"]]:
-        raise ValueError(f"notices need at least {SHINGLE} words: {short}")
+    notices = rows.select("license", plain_words(F.col("body")).alias("w")).select(
+        "license", F.least(F.size("w"), F.lit(SHINGLE)).alias("length"),
+        F.array(*[F.array_distinct(shingles(F.col("w"), n)) for n in range(1, SHINGLE + 1)]).alias("of_length"),
+    ).where("length > 0").select("license", "length", F.get("of_length", F.col("length") - 1).alias("hashes")).collect()
+    if blank := sorted(set(templates) - {r["license"] for r in notices}):
+        raise ValueError(f"notices without words: {blank}")
+    lengths = sorted({r["length"] for r in notices})
     known = F.array(*[
         F.struct(F.lit(r["license"]).alias("license"), F.array(*map(F.lit, r["hashes"])).cast("array<bigint>").alias("hashes"))
         for r in notices
@@ -98,5 +104,6 @@ def license_notices(
         ))
         return F.filter(shares, lambda notice: notice["containment"] >= least)
 
-    matches = documents.select(F.col(id_col).alias("id"), bind(shingles(F.col(text_col)), verified).alias("notices"))
+    hashed = bind(plain_words(F.col(text_col)), lambda w: F.concat(*[shingles(w, n) for n in lengths]))
+    matches = documents.select(F.col(id_col).alias("id"), bind(hashed, verified).alias("notices"))
     return matches.select(F.col("id").alias(id_col), F.explode("notices").alias("notice")).select(id_col, "notice.*")
