@@ -1,18 +1,13 @@
-"""License notices inside documents, found by MinHash over overlapping windows.
-
-A notice is a set of word shingles. Windows slide over a text, and each keeps the
-smallest shingle hash under two opposite orders of the hashes; each order is a band
-of one row. A notice can be as short as one shingle, so windows hold two shingles:
-either one is the smallest under one of the orders, and a window that holds a
-shingle of a notice is certain to agree with it in a band.
-What the bands retrieve is verified by the share of the notice's shingles that the
-text contains. Everything is one projection; nothing is shuffled.
+"""License notices inside documents, found by the word shingles they share with known notices.
+
+The known notices are few, so every shingle of a text is looked up among theirs. What
+that finds is verified by the share of the notice's shingles that the text contains.
+Everything is one projection; nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +30,6 @@ TEMPLATES = {
     "All rights reserved": "All rights reserved",
 }
 SHINGLE = 5
-#: Shingles in a window; windows start at every second shingle and overlap by all but two of their words.
-WINDOW = 2
-#: Hashes are ordered after flipping the bits of a mask; flipping all of them turns an order round.
-ORDERS = [0x1E3779B97F4A7C15, ~0x1E3779B97F4A7C15]
 #: Also the marks that begin the lines of comments, where notices often stand.
 PUNCTUATION = ".,;:!?\"'()#*/-%<>|"
 
@@ -58,19 +49,6 @@ def shingles(w: Column, length: int = SHINGLE) -> Column:
     return F.when(F.size(w) < length, F.array().cast("array<bigint>")).otherwise(hashes)
 
 
-def retrieved(hashes: Column, wanted: list[int]) -> Column:
-    """The `wanted` shingles that are the smallest of a window under some order."""
-
-    def smallest(start: Column, order: int) -> Column:
-        # A window may reach beyond the end; least() skips what is not there.
-        in_window = F.least(*[F.get(hashes, start + k).bitwiseXOR(F.lit(order)) for k in range(WINDOW)])
-        return in_window.bitwiseXOR(F.lit(order))
-
-    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(hashes) - 1), F.lit(WINDOW))
-    agreeing = F.filter(starts, lambda i: reduce(Column.__or__, [smallest(i, m).isin(wanted) for m in ORDERS]))
-    return F.flatten(F.transform(agreeing, lambda i: F.array(*[smallest(i, m) for m in ORDERS])))
-
-
 def license_notices(
     documents: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8,
     id_col: str = "doc_id", text_col: str = "text",
@@ -94,8 +72,10 @@ def license_notices(
         for r in notices
     ])
 
+    wanted = sorted({h for r in notices for h in r["hashes"]})
+
     def verified(hashes: Column) -> Column:
-        found = bind(retrieved(hashes, sorted({h for r in notices for h in r["hashes"]})), lambda hits: F.when(
+        found = bind(F.filter(hashes, lambda h: h.isin(wanted)), lambda hits: F.when(
             F.size(hits) > 0, F.filter(known, lambda notice: F.arrays_overlap(notice["hashes"], hits))
         ))
         shares = F.transform(found, lambda notice: F.struct(
