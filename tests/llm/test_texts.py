@@ -178,6 +178,9 @@ def test_language_model_prefers_text_like_its_training(spark):
     rows = {r.doc_id: r for r in context_tree.language_model_scores(docs, F.col("doc_id") >= 150).collect()}
     assert len(rows) == docs.count() and rows[205].n_tokens == 1
     assert max(rows[200 + i].score / len(strange[i]) for i in range(5)) < min(rows[i].score / len(texts[i]) for i in range(150, 200))
+    for i in (0, 160, 201, 205):
+        coded = len(" ".join([*texts, *strange, ""][i].split())) + 1
+        assert rows[i].n_bytes == coded and rows[i].bits_per_byte == pytest.approx(-rows[i].score * np.log2(10) / coded)
     trained = Counter(w for t in texts[:150] for w in [*t.split(), "\n"])
     total, kinds = sum(trained.values()), len(trained)
     for i in (0, 160, 201):

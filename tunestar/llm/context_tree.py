@@ -218,11 +218,11 @@ class RunTable:
         order = np.argsort(keys)
         self.keys, self.log10 = keys[order], log10[order]
 
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 probability of each text."""
+    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each text, and how many bytes were coded."""
         grams, begins = _code(texts)
         at = np.searchsorted(self.keys, grams & np.uint64((1 << 8 * (DEPTH + 1)) - 1))
-        return np.add.reduceat(self.log10[at], begins, dtype=np.float64)
+        return np.add.reduceat(self.log10[at], begins, dtype=np.float64), np.diff(begins, append=len(grams))
 
 
 class _WordCounts(dict):
@@ -239,12 +239,14 @@ class _WordCounts(dict):
 def language_model_scores(
     documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row.
+    """(id, held_out, n_tokens, n_known, train_tokens, base_score, score, n_bytes, bits_per_byte) for every row.
 
     The models learn from the rows that are not `held_out`. `score` is the log10
     probability of the lower-case text by the context tree, `base_score` by word
-    frequencies. NULL and empty texts consist of their end alone. Repeated rows get
-    equal scores. Without training rows all bytes are equally likely.
+    frequencies. `bits_per_byte` is the code length by the context tree over the `n_bytes`
+    that were coded, so texts of different lengths can be compared. NULL and empty texts
+    consist of their end alone. Repeated rows get equal scores. Without training rows all
+    bytes are equally likely.
     """
     blocks = corpus_blocks(documents, held_out, id_col, text_col)
     words = written(blocks.where(F.col("kind") == WORD).groupBy("key").agg(F.sum("n").alias("n")), "corpus-words")
@@ -258,7 +260,7 @@ def language_model_scores(
     texts = blocks.where(F.col("kind") == TEXT).select("block", F.col("key").alias("row"), "id", "held_out", "text")
     schema = T.StructType(texts.select("row", "id", "held_out").schema.fields)
     schema = schema.add("n_tokens", T.LongType()).add("n_known", T.LongType()).add("base", T.DoubleType())
-    schema = schema.add("score", T.DoubleType()).add("rare", T.ArrayType(T.LongType()))
+    schema = schema.add("score", T.DoubleType()).add("n_bytes", T.LongType()).add("rare", T.ArrayType(T.LongType()))
     arrow = to_arrow_schema(schema)
 
     def scored(texts: pa.Table, likely: pa.Table) -> pa.Table:
@@ -275,7 +277,7 @@ def language_model_scores(
                 known.clear()
         n_tokens, n_known, base, rare = zip(*rows, strict=True)
         own = [texts.column(c) for c in ("row", "id", "held_out")]
-        made = [pa.array(x, f.type) for x, f in zip((n_tokens, n_known, base, np.concatenate(scores), rare), list(arrow)[3:], strict=True)]
+        made = [pa.array(x, f.type) for x, f in zip((n_tokens, n_known, base, *map(np.concatenate, zip(*scores, strict=True)), rare), list(arrow)[3:], strict=True)]
         return pa.Table.from_arrays([*own, *made], schema=arrow)
 
     rows = written(texts.groupBy("block").cogroup(likely.groupBy("asking")).applyInArrow(scored, schema), "language-model-scores")
@@ -285,5 +287,6 @@ def language_model_scores(
     return rows.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score", "n_bytes",
+        (F.col("score") * float(-np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
