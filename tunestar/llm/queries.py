@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import context_tree, cuckoo, licenses, mixing, packing, ranking, rules, simhash, suffixes, toxicity
+from tunestar.llm import context_tree, cuckoo, licenses, mixing, packing, ranking, rules, simhash, suffixes, toxicity, urls
 from tunestar.llm.texts import in_fold
 
 
@@ -80,3 +80,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ranking.fit_quality(docs, labels(spark, data_dir).where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), ranking.quality(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ranking.BORDER).cast("int"))
+
+
+#: Sites whose pages are always taken or refused, whatever else their addresses say.
+SITE_RULES = [
+    urls.Rule("||net/", "block"), urls.Rule("||example.net/en/", "allow"), urls.Rule("||example.com/de/", "block"),
+    urls.Rule("||org/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the page of every address may be used, by rules for sites and for words in addresses."""
+    return urls.judged(spark.read.parquet(f"{data_dir}/pages.parquet"), [*SITE_RULES, *urls.WORD_RULES])
