@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import context_tree, cuckoo, licenses, mixing, packing, ranking, rules, simhash, suffixes, toxicity, urls
+from tunestar.llm import (
+    context_tree,
+    cuckoo,
+    licenses,
+    mixing,
+    packing,
+    ranking,
+    rules,
+    simhash,
+    suffixes,
+    toxicity,
+    urls,
+    whitening,
+)
 from tunestar.llm.texts import in_fold
 
 
@@ -92,3 +105,13 @@ SITE_RULES = [
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the page of every address may be used, by rules for sites and for words in addresses."""
     return urls.judged(spark.read.parquet(f"{data_dir}/pages.parquet"), [*SITE_RULES, *urls.WORD_RULES])
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to variance one."""
+    white = whitening.whitened(embeddings(spark, data_dir), components=4)
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
