@@ -85,9 +85,7 @@ def filed(rules: Sequence[Rule], addresses: DataFrame) -> list[tuple[str | None,
     Counts cover all addresses, and only words of rules reach the driver.
     """
     wanted = sorted({word for rule in rules for word in rule.words()})
-    found = addresses.select(F.explode(_words(F.col("address"))).alias("word")).join(
-        addresses.sparkSession.createDataFrame([(w,) for w in wanted], "word string"), "word"
-    )
+    found = addresses.select(F.explode(_words(F.col("address"))).alias("word")).where(F.col("word").isin(wanted))
     counts = {r["word"]: r["n"] for r in found.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     return [(min(rule.words(), key=lambda w: (counts.get(w, 0), w), default=None), rule) for rule in rules]
 
