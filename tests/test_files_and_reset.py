@@ -6,7 +6,7 @@ import json
 import os
 import tempfile
 
-from tunestar.plans import etl
+from tunestar.plans import etl, upkeep
 from tunestar.sources.json_records import parse_log_lines, parse_song_files, read_json_files, read_json_lines
 from tunestar.sources.warehouse import Warehouse
 
@@ -50,8 +50,8 @@ def test_nested_json_files_load(spark):
 
 def test_reset_and_schema_listing(spark, sf001):
     wh = Warehouse.fresh(spark, "test-reset")
-    etl.reset_warehouse(wh)
-    etl.reset_warehouse(wh)
+    upkeep.create_tables(wh)
+    upkeep.create_tables(wh)
     counts = {r.table_name: r.row_count for r in wh.row_counts(etl.TABLE_NAMES).collect()}
     assert counts == {name: 0 for name in etl.TABLE_NAMES}
     listing = etl.schema_report_of(wh).collect()

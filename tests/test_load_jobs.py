@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck_with_star, rows_of
-from tunestar.plans import etl
+from tunestar.plans import etl, upkeep
+from tunestar.plans.star import FACT_TUPLE
 from tunestar.sources.staging import STAGE_EVENTS_SQL, STAGE_SONGS_SQL
 from tunestar.sources.warehouse import Warehouse
 from tunestar.spec import STAGING_SONGS
@@ -57,11 +58,11 @@ def test_star_tables_follow_the_load_rules(spark, data_root, dataset):
     artists = {(s.artist_id, s.artist_name, s.artist_location, s.artist_latitude, s.artist_longitude) for s in songs}
 
     fact = etl.load_fact_songplays(spark, data_dir)
-    rows = fact.select(*etl.FACT_TUPLE).collect()
+    rows = fact.select(*FACT_TUPLE).collect()
     assert len(rows) == len(whole) and {tuple(r) for r in rows} == whole
     ids = {r.songplay_id for r in fact.collect()}
     assert len(ids) == len(rows) and min(ids) >= 1
-    rejected = etl.fact_rejects(spark, data_dir).select(*etl.FACT_TUPLE).collect()
+    rejected = etl.fact_rejects(spark, data_dir).select(*FACT_TUPLE).collect()
     assert len(rejected) == len(tuples - whole) and {tuple(r) for r in rejected} == tuples - whole
     for job, want in (
         (etl.load_dim_users, {u for u in users if None not in u[:2]}),
@@ -117,7 +118,7 @@ def test_failed_check_leaves_star_tables(spark, sf001):
 def test_append_day_adds_only_new_tuples(spark, sf001):
     log = spark.read.parquet(f"{sf001}/play_log.parquet")
     day = "2025-01-15"
-    added = etl.append_new_log_day(spark, sf001, day)
+    added = upkeep.append_new_log_day(spark, sf001, day)
     n_added = added.count()
     full = etl.load_fact_songplays(spark, sf001)
     # Build the warehouse again the same way and load the day twice: the second load adds nothing.
@@ -127,11 +128,11 @@ def test_append_day_adds_only_new_tuples(spark, sf001):
     etl.run_etl_into(wh, log.where(fd < F.lit(day).cast("date")), spark.read.parquet(f"{sf001}/song_catalog.parquet"))
     wh.save({"loaded_files": log.where(fd < F.lit(day).cast("date")).select("file_name").distinct()})
     max_before = wh.table("fact_songplays").agg(F.max("songplay_id")).first()[0]
-    first = etl.append_log_rows(wh, log.where(fd == F.lit(day).cast("date")))
+    first = upkeep.append_log_rows(wh, log.where(fd == F.lit(day).cast("date")))
     assert first.count() == n_added
     assert first.agg(F.min("songplay_id")).first()[0] > max_before
     staged_after_first = wh.table("staging_events").count()
-    assert etl.append_log_rows(wh, log.where(fd == F.lit(day).cast("date"))).count() == 0
+    assert upkeep.append_log_rows(wh, log.where(fd == F.lit(day).cast("date"))).count() == 0
     assert wh.table("staging_events").count() == staged_after_first == upto.count()
     fact = wh.table("fact_songplays")
     expected = etl.build_star(

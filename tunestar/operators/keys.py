@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,7 +19,7 @@ def with_surrogate_id(df: DataFrame, name: str, start_after: int | Column = 0) -
     Ids are assigned inside each partition after a local sort on every column,
     so no shuffle or single-task window is needed. The rows of a partition and
     their sorted order are the same when a lost task is recomputed, so a retry
-    gives the same ids. Ids are unique but not dense.
+    gives the same ids. Ids are unique but not dense; see `with_next_id` for repeated appends.
     """
     cols = df.columns
     offset = start_after if isinstance(start_after, Column) else F.lit(start_after)
@@ -28,6 +28,25 @@ def with_surrogate_id(df: DataFrame, name: str, start_after: int | Column = 0) -
     return ordered.select(ids, *cols)
 
 
+def with_next_id(df: DataFrame, name: str, start_after: int = 0) -> DataFrame:
+    """Prepend the ids start_after + 1, start_after + 2, ..., one per row and without gaps.
+
+    A table that is appended to many times uses no more ids than it has rows. The rows are
+    checkpointed, so that each partition's row count (one small row per partition) gives
+    the first id of the next one; no row moves.
+    """
+    from tunestar.sources.warehouse import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    place = F.monotonically_increasing_id()  # partition number in the upper bits, position in the lower 33
+    fixed = df.checkpoint().select("*", F.shiftright(place, 33).alias("_part"), place.bitwiseAND((1 << 33) - 1).alias("_pos"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ids = (F.col("_offset") + F.col("_pos") + F.lit(start_after + 1)).alias(name)
+    return fixed.join(F.broadcast(offsets), "_part").select(ids, *df.columns)
+
+
 def failed_columns(required: Sequence[str]) -> Column:
     """Array of the required column names that are NULL in a row, in the given order."""
     return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
@@ -79,8 +98,6 @@ def with_dense_id(df: DataFrame, name: str) -> DataFrame:
     partition's row count (one small row per partition) gives its offset, and
     rows are numbered inside their partition from there.
     """
-    from pyspark.sql import Window
-
     from tunestar.sources.warehouse import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)

@@ -18,7 +18,9 @@ def within_range(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
     low, high = new.agg(F.min(column), F.max(column)).first()
     if low is None:
         return stored.where(F.col(column).isNull())
-    return stored.where(F.col(column).isNull() | F.col(column).between(F.lit(low), F.lit(high)))
+    # As text: a Python datetime would become a timestamp in the session's time zone.
+    low, high = (F.lit(str(end)).cast(new.schema[column].dataType) for end in (low, high))
+    return stored.where(F.col(column).isNull() | F.col(column).between(low, high))
 
 
 def not_stored(new: DataFrame, stored: DataFrame, columns: Sequence[str], range_column: str | None = None) -> DataFrame:
@@ -27,3 +29,8 @@ def not_stored(new: DataFrame, stored: DataFrame, columns: Sequence[str], range_
         stored = within_range(stored, new, range_column)
     same = reduce(Column.__and__, [new[c].eqNullSafe(stored[c]) for c in columns])
     return new.join(stored, same, "left_anti")
+
+
+def among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose values in the columns of `keys` are a row of `keys`, NULLs being equal; with left_anti all others."""
+    return rows.join(keys, reduce(Column.__and__, [rows[c].eqNullSafe(keys[c]) for c in keys.columns]), how)

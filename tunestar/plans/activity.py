@@ -153,19 +153,16 @@ def rolling_7day_active_users(spark: SparkSession, data_dir: str, days: int = 7)
 
 
 def retention_by_registration_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active users per ISO week for each registration-month cohort, with the cohort's size."""
+    """Active users per ISO week for each registration-month cohort, with the cohort's size.
+
+    Users whose registration is missing or lies beyond every timestamp belong to no cohort.
+    """
     ev = staged_events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     cohorts = (
         ev.groupBy("user_id")
         .agg(F.min("registration").alias("reg"))
-        .where(F.col("reg").isNotNull())
-        .select(
-            "user_id",
-            F.date_format(
-                F.timestamp_add("MILLISECOND", F.col("reg"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")),
-                "yyyy-MM",
-            ).alias("cohort"),
-        )
+        .select("user_id", F.date_format(epoch_ms_to_timestamp(F.col("reg")), "yyyy-MM").alias("cohort"))
+        .where(F.col("cohort").isNotNull())
     )
     weeks = ev.select("user_id", iso_week_start(utc_date(F.col("ts"))).alias("week_start")).distinct()
     active = weeks.join(cohorts, "user_id")

@@ -17,21 +17,11 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.text import was_blanked, was_cut
 from tunestar.functions.time import timestamp_to_epoch_ms
-from tunestar.operators.keys import repeated_keys, split_required, with_surrogate_id
-from tunestar.operators.merge import not_stored
+from tunestar.operators.keys import repeated_keys
 from tunestar.operators.sequence import with_previous
-from tunestar.plans.catalog import file_date
 from tunestar.plans.snapshot import loaded_warehouse, star_from_inputs
 from tunestar.plans.snapshot import staged_events as loaded_events
-from tunestar.plans.star import (
-    FACT_TUPLE,
-    build_star,
-    dim_time,
-    dim_users,
-    fact_candidates,
-    load_staging,
-    load_star,
-)
+from tunestar.plans.star import build_star, load_staging, load_star
 from tunestar.sources.inputs import read_input, staged_events, staged_songs
 from tunestar.sources.staging import (
     STAGED_EVENT_SQL_EXPRS,
@@ -40,13 +30,11 @@ from tunestar.sources.staging import (
     stage_songs,
     staged_event_exprs,
 )
-from tunestar.sources.warehouse import Warehouse, written
+from tunestar.sources.warehouse import Warehouse
 from tunestar.spec import (
     DIM_ARTISTS,
     DIM_SONGS,
-    DIM_TIME,
     DIM_USERS,
-    FACT_SONGPLAYS,
     LOG_KEYS,
     SPECS,
     STAGING_EVENTS,
@@ -185,65 +173,6 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- incremental
-
-
-def append_log_rows(wh: Warehouse, new_log: DataFrame) -> DataFrame:
-    """Add log rows from files not loaded before; returns the fact rows this load added.
-
-    Only rows of files missing from the `loaded_files` table are staged, so a
-    repeated load stages nothing. New fact tuples are those absent from the
-    current fact (compared NULL-safely on all eight columns); they get ids above
-    the current maximum. dim_users and dim_time gain only tuples they lack.
-    Everything is written first and committed in one step.
-    """
-    spark = wh.spark
-    loaded = wh.table("loaded_files", "file_name string")
-    fresh_rows = new_log.join(loaded, "file_name", "left_anti")
-    new_files = fresh_rows.select("file_name").distinct()
-    staged_new = stage_events(fresh_rows)
-    songs = wh.table("staging_songs", SPECS["staging_songs"].schema)
-    fact = wh.table("fact_songplays", FACT_SONGPLAYS.schema)
-
-    candidates = written(fact_candidates(staged_new, songs), "fact-candidates")
-    valid, rejects = split_required(candidates, FACT_SONGPLAYS.required)
-    novel = not_stored(valid, fact, FACT_TUPLE, "start_time")
-    known_rejects = wh.table("fact_rejects", rejects.schema)
-    max_id = fact.agg(F.coalesce(F.max("songplay_id"), F.lit(0)).alias("m")).first()["m"]
-    added = with_surrogate_id(novel, "songplay_id", start_after=max_id)
-
-    new_users = not_stored(dim_users(staged_new), wh.table("dim_users", DIM_USERS.schema), DIM_USERS.columns)
-    new_times = not_stored(dim_time(staged_new), wh.table("dim_time", DIM_TIME.schema), ["start_time"], "start_time")
-
-    parts = {
-        "staging_events": wh.write_part("staging_events", staged_new),
-        "fact_songplays": wh.write_part("fact_songplays", added),
-        "fact_rejects": wh.write_part("fact_rejects", not_stored(rejects, known_rejects, FACT_TUPLE, "start_time")),
-        "dim_users": wh.write_part("dim_users", new_users),
-        "dim_time": wh.write_part("dim_time", new_times),
-        "loaded_files": wh.write_part("loaded_files", new_files),
-    }
-    wh.commit(parts, "append")
-    return spark.read.parquet(f"{wh.root}/{parts['fact_songplays']}")
-
-
-def append_new_log_day(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """Load one day of log files into a warehouse holding all earlier days; returns the added fact rows.
-
-    `day` (yyyy-MM-dd) is matched against the date in the file name; by default
-    it is the latest file date of the log.
-    """
-    log = read_input(spark, data_dir, "play_log")
-    fd = file_date(F.col("file_name"))
-    if day is None:
-        day = str(log.agg(F.max(fd)).first()[0])
-    wh = Warehouse.fresh(spark, "incremental")
-    earlier = log.where(fd < F.lit(day).cast("date"))
-    run_etl_into(wh, earlier, read_input(spark, data_dir, "song_catalog"))
-    wh.save({"loaded_files": earlier.select("file_name").distinct()}, "overwrite")
-    return append_log_rows(wh, log.where(fd == F.lit(day).cast("date")))
-
-
 def write_partitioned_fact(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Write fact_songplays partitioned by year and month of the play; report rows per partition."""
     wh = _warehouse(spark, warehouse_root, "partitioned")
@@ -539,12 +468,6 @@ def _profile_sql() -> str:
 PROFILE_STAGING_COLUMNS_SQL = _profile_sql()
 
 
-def reset_warehouse(wh: Warehouse) -> None:
-    """Make all seven tables empty with their declared schemas, in one commit; repeatable."""
-    spark = wh.spark
-    wh.save({spec.name: spark.createDataFrame([], spec.schema) for spec in WAREHOUSE_TABLES})
-
-
 def schema_report_of(wh: Warehouse) -> DataFrame:
     """(table_name, column_name, data_type) of the seven tables as stored, ordered by table name.
 

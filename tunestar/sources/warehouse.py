@@ -10,6 +10,9 @@ need without deleting any file:
   load replaces instead of doubling;
 * a reader only ever sees fully written directories.
 
+Some rows of a table are changed by writing again only the parts that hold them; the
+same commit hides the old parts.
+
 The log holds one small row per committed part, so reading it on the driver is
 bounded by the number of commits, not by the data.
 """
@@ -24,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunestar.operators.merge import among
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("part", T.StringType()),
@@ -113,21 +118,24 @@ class Warehouse:
         return part
 
     def commit(
-        self, parts: Mapping[str, str], mode: str | Mapping[str, str] = "overwrite", commit_id: str | None = None
+        self, parts: Mapping[str, str], mode: str | Mapping[str, str] = "overwrite", commit_id: str | None = None,
+        removed: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         """Make the written parts visible in one step; `mode` is overwrite or append.
 
         A `commit_id` names the commit so that `has_commit` can tell a repeated
-        attempt (a replayed stream batch) from a new one.
+        attempt (a replayed stream batch) from a new one. `removed` names parts of
+        tables that the same step hides.
         """
         modes = {name: mode if isinstance(mode, str) else mode[name] for name in parts}
         if any(m not in ("overwrite", "append") for m in modes.values()):
             raise ValueError(f"unknown commit mode in {modes!r}")
         commit_id = commit_id or uuid.uuid4().hex
         seq = self.next_seq()
-        rows = [(name, part, modes[name], commit_id, seq) for name, part in parts.items()]
+        rows = [(name, part, "remove", commit_id, seq) for name, gone in (removed or {}).items() for part in gone]
+        rows += [(name, part, modes[name], commit_id, seq) for name, part in parts.items()]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
-        self._cached_log = None
+        self._log().extend(T.Row(*_LOG_SCHEMA.names)(*row) for row in rows)
 
     def save(
         self, tables: Mapping[str, DataFrame], mode: str | Mapping[str, str] = "overwrite", commit_id: str | None = None
@@ -152,10 +160,28 @@ class Warehouse:
                 continue
             if row.mode == "overwrite":
                 visible = [row.part]
+            elif row.mode == "remove":
+                visible.remove(row.part)
             else:
                 visible.append(row.part)
         return visible
 
+    def parts_holding(self, name: str, keys: DataFrame) -> list[str]:
+        """Parts of table `name` with a row whose values are among `keys`, compared by column name with NULLs equal."""
+        if not self.exists(name):
+            return []
+        # Parts are the first two folders below the root, whatever partition folders follow.
+        part = F.regexp_extract("_metadata.file_path", f"/({name}/part-[^/]+)/", 1).alias("_warehouse_part")
+        found = among(self.table(name).select(part, *keys.columns), keys).select("_warehouse_part").distinct()
+        held = {r[0] for r in found.collect()}
+        return [p for p in self.parts(name) if p in held]
+
+    def part_rows(self, name: str, parts: Sequence[str], schema: T.StructType) -> DataFrame:
+        """Rows of some parts of table `name`."""
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}" for p in parts])
+
     def exists(self, name: str) -> bool:
         return bool(self.parts(name))
 

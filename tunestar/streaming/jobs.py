@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunestar.functions.time import hour_start, utc_date
-from tunestar.operators.keys import split_required, with_surrogate_id
+from tunestar.operators.keys import split_required, with_next_id
 from tunestar.operators.merge import not_stored
 from tunestar.operators.topk import by_count_then, top_k
 from tunestar.plans.activity import is_play, sessions_by_gap
@@ -239,7 +239,7 @@ def stream_fact_upsert(
         _write_commit(
             wh,
             {
-                "fact_songplays": with_surrogate_id(novel, "songplay_id", max_id),
+                "fact_songplays": with_next_id(novel, "songplay_id", max_id),
                 "fact_rejects": not_stored(rejects, known_rejects, FACT_TUPLE, "start_time"),
             },
             {"fact_songplays": "append", "fact_rejects": "append"},
