@@ -9,7 +9,8 @@ does nothing, so each batch lands exactly once and nothing is ever deleted.
 
 State lives in tables instead of in the streaming state store, so late rows
 of any age are accepted: a batch only touches the keys it carries (the users,
-days or tuples it holds), and "current" views are read from the tables.
+days or tuples it holds), and "current" views are read from the tables. The one
+exception is `stream_final_hours`, which gives up on late rows to emit each hour once.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunestar.functions.time import hour_start, utc_date
+from tunestar.functions.time import epoch_ms_to_timestamp, hour_start, timestamp_to_epoch_ms, utc_date
 from tunestar.operators.keys import split_required, with_next_id
 from tunestar.operators.merge import not_stored
 from tunestar.operators.topk import by_count_then, top_k
 from tunestar.plans.activity import is_play, sessions_by_gap
 from tunestar.plans.catalog import file_date
 from tunestar.plans.star import FACT_TUPLE, fact_candidates
-from tunestar.sources.json_records import parse_log_lines
+from tunestar.plans.upkeep import add_events, add_songs
+from tunestar.sources.json_records import parse_log_lines, parse_song_files
 from tunestar.sources.staging import stage_events
 from tunestar.sources.warehouse import Warehouse, written
-from tunestar.spec import FACT_SONGPLAYS, RAW_LOG_COLUMNS, STAGING_EVENTS
+from tunestar.spec import FACT_SONGPLAYS, RAW_LOG_COLUMNS, STAGING_EVENTS, WAREHOUSE_TABLES
 
 RAW_LOG_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("artist", T.StringType()),
@@ -50,6 +52,8 @@ RAW_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+RAW_FILES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("body", T.StringType())])
+
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 8) -> DataFrame:
     """Parquet files arriving under `landing`, a few files per micro-batch."""
@@ -143,6 +147,28 @@ def stream_plays_per_hour(
     return parts.groupBy("window_start").agg(F.sum("plays").alias("plays"))
 
 
+def stream_final_hours(
+    spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str, max_late: str = "2 days"
+) -> DataFrame:
+    """Plays per hour of event time, each hour once and for good.
+
+    The watermark trails the latest play by `max_late`. Spark's state store holds the
+    counts of the hours after it, and an hour is written when the watermark has passed
+    its end; plays that arrive later for it are dropped.
+    """
+    plays = stage_events(read_landing(spark, landing, RAW_LOG_SCHEMA, 2)).where(is_play() & F.col("ts").isNotNull())
+    # Watermarks need an instant; counting from the epoch keeps its hours those of UTC in any session time zone.
+    instants = plays.select(F.timestamp_millis(timestamp_to_epoch_ms(F.col("ts"))).alias("played")).withWatermark("played", max_late)
+    hours = instants.groupBy(F.window("played", "1 hour").alias("hour")).agg(F.count(F.lit(1)).alias("plays"))
+
+    def merge(batch: DataFrame, commit_id: str) -> None:
+        final = batch.select(epoch_ms_to_timestamp(F.unix_millis("hour.start")).alias("window_start"), "plays")
+        _write_commit(wh, {"final_hourly_plays": final}, {"final_hourly_plays": "append"}, commit_id)
+
+    run_to_end(hours, "final_hours", wh, checkpoint, merge)
+    return wh.table("final_hourly_plays", "window_start timestamp_ntz, plays bigint")
+
+
 def stream_active_users_per_day(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Distinct active users per day; a batch adds only (user, day) pairs not seen before."""
     staged = stage_events(read_landing(spark, landing, RAW_LOG_SCHEMA))
@@ -249,3 +275,25 @@ def stream_fact_upsert(
     run_to_end(staged, "fact_upsert", wh, checkpoint, merge)
     return wh.table("fact_songplays", FACT_SONGPLAYS.schema)
 
+
+def stream_text_to_star(
+    spark: SparkSession, lines_landing: str, files_landing: str, jsonpaths: DataFrame, wh: Warehouse, checkpoint: str
+) -> DataFrame:
+    """Keep all warehouse tables current while raw log lines and catalog files arrive as JSON text.
+
+    A call loads everything that has arrived in either folder since the last one, in any order:
+    a play whose song is still missing is loaded when the song arrives. Text that cannot load
+    is kept with its reason. Returns the rows that each table now holds.
+    """
+
+    def merge_lines(batch: DataFrame, commit_id: str) -> None:
+        parsed = parse_log_lines(batch, jsonpaths)
+        add_events(wh, parsed.accepted.drop("file_path", "line_no"), {"rejected_log_lines": parsed.rejected}, commit_id)
+
+    def merge_files(batch: DataFrame, commit_id: str) -> None:
+        parsed = parse_song_files(batch)
+        add_songs(wh, parsed.accepted.drop("file_path"), {"rejected_song_files": parsed.rejected}, commit_id)
+
+    run_to_end(read_landing(spark, lines_landing, RAW_LINES_SCHEMA), "star_lines", wh, f"{checkpoint}/lines", merge_lines)
+    run_to_end(read_landing(spark, files_landing, RAW_FILES_SCHEMA), "star_files", wh, f"{checkpoint}/files", merge_files)
+    return wh.row_counts([*[spec.name for spec in WAREHOUSE_TABLES], "rejected_log_lines", "rejected_song_files"])
