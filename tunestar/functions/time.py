@@ -28,7 +28,13 @@ def epoch_ms_to_timestamp(ms: Column) -> Column:
 
 
 def timestamp_to_epoch_ms(ts: Column) -> Column:
-    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), ts)
+    """Milliseconds since the epoch of UTC wall time.
+
+    Made from the parts of the timestamp: a difference of two timestamps would be taken in
+    the session's time zone and jump with its summer time.
+    """
+    seconds = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1000 + F.floor(F.extract(F.lit("SECOND"), ts) * 1000)
 
 
 def utc_date(ts: Column) -> Column:
@@ -38,7 +44,7 @@ def utc_date(ts: Column) -> Column:
 
 def hour_start(ts: Column) -> Column:
     """The timestamp truncated to its hour, staying zoneless."""
-    hours = F.floor(F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), ts) / 3_600_000)
+    hours = F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)
     return F.timestamp_add("HOUR", hours, F.expr(_EPOCH))
 
 
@@ -46,7 +52,7 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     """The timestamp truncated to a multiple of `seconds` since the epoch, staying zoneless."""
     if seconds == 3600:
         return hour_start(ts)
-    steps = F.floor(F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), ts) / (1000 * seconds))
+    steps = F.floor(timestamp_to_epoch_ms(ts) / (1000 * seconds))
     return F.timestamp_add("SECOND", steps * seconds, F.expr(_EPOCH))
 
 

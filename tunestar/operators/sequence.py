@@ -74,3 +74,26 @@ def with_previous(
         )
     return out.drop(_B, pos, "_before", *[f"_local_{v}" for v in values])
 
+
+def as_of(
+    rows: DataFrame, states: DataFrame, key: str, ts: str, since: str, name: str, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """Add `name`, the state of the row's key that began last at or before `ts`, as a struct; NULL before the first.
+
+    `states` has the key and `since`; of several states that begin together the greatest
+    struct of all their columns counts. No row is lost or repeated.
+    """
+    state = F.struct(*states.columns)
+    begun = states.where(F.col(key).isNotNull() & F.col(since).isNotNull()).groupBy(key, since).agg(F.max(state).alias("_state"))
+    line = rows.select(key, F.col(ts).alias("_at"), F.struct(*rows.columns).alias("_row")).unionByName(
+        begun.select(key, F.col(since).alias("_at"), "_state"), allowMissingColumns=True
+    )
+    line = with_time_bucket(line, "_at", bucket_seconds)
+    local = Window.partitionBy(key, _B).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    line = line.withColumn("_local", F.max(F.when(F.col("_state").isNotNull(), F.struct("_at", "_state"))).over(local))
+    # The last state of each bucket, carried over the buckets that follow.
+    last = line.groupBy(key, _B).agg(F.max_by("_state", F.when(F.col("_state").isNotNull(), F.col("_at"))).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(key, _B, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    out = line.where(F.col("_row").isNotNull()).join(carried, [key, _B], "left")
+    return out.select("_row.*", F.coalesce("_local._state", "_carried").alias(name))

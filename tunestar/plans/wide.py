@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.time import weekday_sunday_zero
+from tunestar.operators.sequence import as_of
 from tunestar.plans.etl import (
     UPSERT_DIM_ARTISTS_CURRENT_SQL,
     UPSERT_DIM_USERS_CURRENT_SQL,
     artist_variant_counts,
     artists_current_view,
+    dim_users_history,
     user_state,
     users_current_view,
 )
@@ -29,6 +31,21 @@ def one_row_per_song(songs: DataFrame) -> DataFrame:
     return first.select("song_id", *[F.col(f"s.{c}").alias(c) for c in DIM_SONGS.columns if c != "song_id"])
 
 
+def plays_with_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact play with the subscription period its listener was in at that moment.
+
+    A play before a user's first period has none.
+    """
+    periods = dim_users_history(spark, data_dir).select(
+        "user_id", "valid_from", F.col("valid_to").isNull().alias("open"), "valid_to", "level"
+    )
+    plays = as_of(star_from_inputs(spark, data_dir).fact, periods, "user_id", "start_time", "valid_from", "period")
+    return plays.select(
+        "songplay_id", "start_time", "user_id", "song_id", "session_id", F.col("level").alias("play_level"),
+        F.col("period.level").alias("period_level"), "period.valid_from", "period.valid_to",
+    )
+
+
 def flat_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per fact play with its song, artist, listener and time attributes, as written.
 
