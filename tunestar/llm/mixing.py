@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.llm.texts import words
+from tunestar.llm.texts import free_name, words
 from tunestar.sources.warehouse import written
 
 #: Draws that are compared for each source.
@@ -70,7 +70,7 @@ def with_copies(
     documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0,
     id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
 ) -> DataFrame:
-    """A struct `mix` (size, source_size, target, copies) beside the columns of each document.
+    """A struct `mix` (size, source_size, target, copies) beside the columns of each document, in place of one called so.
 
     Texts without words and NULL texts have size 0 and count nothing towards a
     target. Repeated rows are drawn alike. An empty table gives no rows.
@@ -81,13 +81,14 @@ def with_copies(
     targets = written(source_targets(sizes, weights, most), "mix-targets")
     plan = written(best_seeds(sizes, targets).withColumnRenamed("source", "mix_source"), "mix-plan")
     return documents.join(plan, F.col(source_col).eqNullSafe(F.col("mix_source")), "left").select(
-        *[documents[c] for c in documents.columns],
+        *[documents[c] for c in documents.columns if c != "mix"],
         F.struct(size.alias("size"), plan["source_size"], plan["target"], draws(key, plan["seed"], plan["rate"]).alias("copies")).alias("mix"),
     )
 
 
 def mixed(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix with their own columns, repeated ones as several equal rows."""
-    planned = with_copies(documents, **options)
+    own_mix = free_name(documents, "own_mix")
+    planned = with_copies(documents.withColumnRenamed("mix", own_mix), **options)
     repeated = planned.where("mix.copies > 0").withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies"))))
-    return repeated.select(*documents.columns)
+    return repeated.drop("mix").withColumnRenamed(own_mix, "mix").select(*documents.columns)

@@ -242,8 +242,9 @@ def repeated_passages(
     documents: DataFrame, text_col: str = "text", length: int = 400,
     array_bytes: int = ARRAY_BYTES, block_pieces: int = BLOCK_PIECES,
 ) -> DataFrame:
-    """(k1, k2, runs) with the repeated byte runs of each distinct row key, as `with_keys` makes them.
+    """(k1, k2, runs) with the repeated byte runs of each distinct row key.
 
+    k1 and k2 are hashes that together name a row by its text and its id; equal rows share them.
     `runs` holds (begin, end) byte ranges covered by strings of `length` bytes that also start elsewhere.
     """
     rows = documents.select("k1", "k2", F.col(text_col).cast("binary").alias("text"))
@@ -254,9 +255,11 @@ def repeated_passages(
     distinct = pieces.groupBy("least", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("k1", "k2", "start", "starts")).alias("at")
     )
+    distinct = written(distinct, "passage-distinct")
     crowd = distinct.groupBy("least").agg(
         F.ceil(F.count(F.lit(1)) / block_pieces).alias("blocks"), F.count(F.lit(1)).alias("kinds")
     )
+    crowd = written(crowd, "passage-crowds")  # stored first, like `shared`
     sized = distinct.join(crowd, "least")
     wanted = sized.where("kinds > 1").select(
         "least", "digest", "copies", "blocks", "at.*", F.pmod(F.xxhash64("digest"), "blocks").alias("block")
@@ -288,11 +291,6 @@ def repeated_passages(
     return covered.groupBy("k1", "k2").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
 
 
-def with_keys(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add k1 and k2, which together name a row by its text and its id; equal rows share them."""
-    return documents.withColumns({"k1": F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))), "k2": F.xxhash64(id_col)})
-
-
 def cut_runs(text: bytes | None, runs) -> tuple[bytes, int, int]:
     """(what is left of a text without the byte ranges, removed bytes, number of removed runs)."""
     text = text or b""
@@ -312,7 +310,7 @@ def cut_runs(text: bytes | None, runs) -> tuple[bytes, int, int]:
 def without_repeated_passages(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, **sizes: int
 ) -> DataFrame:
-    """`documents` with `remaining` (binary), `n_removed` and `n_spans` added.
+    """`documents` with `remaining` (binary), `n_removed` and `n_spans` added, in place of columns called so.
 
     A byte is removed when a string of `length` bytes that covers it also starts
     anywhere else, in the same text or in another. NULL texts count as empty, and
@@ -324,7 +322,10 @@ def without_repeated_passages(
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([cut_runs(t, r) for t, r in zip(texts, runs, strict=True)], columns=["remaining", "n_removed", "n_spans"])
 
-    keyed = with_keys(documents, id_col, text_col)
-    joined = keyed.join(repeated_passages(keyed, text_col, length, **sizes), ["k1", "k2"], "left")
     own = [c for c in documents.columns if c not in ("remaining", "n_removed", "n_spans")]
-    return joined.withColumn("cut", cut(F.col(text_col).cast("binary"), "runs")).select(*own, "cut.*")
+    keyed = documents.select(
+        F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("k1"), F.xxhash64(id_col).alias("k2"),
+        F.col(text_col).alias("text"), F.struct(*own).alias("own"),
+    )
+    joined = keyed.join(repeated_passages(keyed, "text", length, **sizes), ["k1", "k2"], "left")
+    return joined.select("own", cut(F.col("text").cast("binary"), "runs").alias("cut")).select("own.*", "cut.*")
