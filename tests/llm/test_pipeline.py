@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tunestar.llm import mixing, suffixes
+from tunestar.llm import context_tree, licenses, mixing, ranking, suffixes, toxicity
 from tunestar.sources.warehouse import new_run_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars int, row string, k1 int, mix int"
@@ -62,3 +64,13 @@ def test_all_stages_on_stored_and_on_empty_tables(spark, odd):
     for table in ("documents", "labels"):
         spark.read.parquet(f"{odd}/{table}.parquet").limit(0).write.parquet(f"{folder}/{table}.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_models_on_tables_without_rows(spark):
+    docs, labels = docs_of(spark, [(1, "x")]), spark.createDataFrame([(1, 1, 1)], "doc_id bigint, quality int, toxic int")
+    assert context_tree.language_model_scores(docs.limit(0), F.col("doc_id") == 0).count() == 0
+    assert licenses.license_notices(docs.limit(0)).count() == 0
+    for fit, score in ((toxicity.fit_toxicity, toxicity.toxicity), (ranking.fit_quality, ranking.quality)):
+        for given in (docs, docs.limit(0)):
+            model = fit(given, labels.limit(0))
+            assert given.select(score(F.col("text"), model).alias("score")).where("score BETWEEN 0 AND 1").count() == given.count()

@@ -6,10 +6,10 @@ likely a decision is; context-tree weighting mixes the estimates of all depths b
 how well each has coded the training text. The counts behind them cover all
 training documents and every context in them.
 
-The tree is a table for each depth, with a row for each context and decision. Sums
-over the contexts that are one byte longer give the weights, joins with those that are
-one byte shorter the mixed probabilities. A decision that a context has never met is
-coded by the longest of its endings that has.
+Sums over the contexts that are one byte longer give the weights, those that are one byte
+shorter the mixed probabilities. Contexts are dealt to tasks by their last bytes, so that
+each task weighs whole branches of the tree, and only its top is summed across tasks. A
+decision that a context has never met is coded by the longest of its endings that has.
 
 Texts are scored in blocks: a block gets the probabilities of the byte runs that occur
 in it, so no process holds the tree.
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tunestar.sources.warehouse import written
 
 DEPTH = 5
+#: Bytes of context that longer contexts must share to be weighed in one task.
+SHARED = 2
+#: Runs weighed at once, if they don't share their ending.
+TOGETHER = 200_000
 #: Words whose counts are broadcast; the counts of all others are joined.
 FREQUENT_WORDS = 1 << 17
 END = b"\n"
@@ -139,76 +143,140 @@ def corpus_blocks(documents: DataFrame, held_out: Column, id_col: str = "doc_id"
     return written(texts.mapInArrow(lambda batches: _blocks(arrow, batches), schema), "corpus-blocks")
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     y = x + 4
-    series = (y - 0.5) * F.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3))
+    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def log_kt(zeros: Column, ones: Column) -> Column:
+def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - float(np.log(np.pi))
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def _decisions(last: Column) -> list[tuple[Column, Column]]:
-    """The eight decisions that code a byte: a one followed by the bits decided so far, and the next bit."""
-    return [
-        (F.shiftright(last.bitwiseOR(F.lit(256)), 8 - i), F.shiftright(last, 7 - i).bitwiseAND(F.lit(1))) for i in range(8)
-    ]
+@dataclass
+class _Level:
+    """The contexts of one length, each with one decision: `node` is the context followed by the decision's place."""
+
+    node: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    #: Part of the context's own estimate in the mix with longer ones, and the logarithm of the mixed probability.
+    share: np.ndarray
+    log_w: np.ndarray
+    #: Place in this level of what the level before was made from.
+    of: np.ndarray
+
+
+def _level(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None = None) -> _Level:
+    """Add up decisions or longer contexts into the contexts `node`; `longer` holds their mixed probabilities."""
+    node, of = np.unique(node, return_inverse=True)
+    zeros, ones = (np.bincount(of, n, len(node)) for n in (zeros, ones))
+    own = log_kt(zeros, ones)
+    if longer is None:
+        return _Level(node, zeros, ones, np.ones(len(node)), own, of)
+    longer = np.bincount(of, longer, len(node))
+    return _Level(node, zeros, ones, np.exp(own - np.logaddexp(own, longer)), np.logaddexp(own, longer) - np.log(2), of)
+
+
+def _shorter(level: _Level, depth: int) -> _Level:
+    """The level of the contexts with `depth` bytes from the one with a byte more."""
+    return _level(level.node & ((1 << 8 * (depth + 1)) - 1), level.zeros, level.ones, level.log_w)
+
+
+def _mixed(level: _Level, above: np.ndarray) -> np.ndarray:
+    """Rows (sum, left, p) of a level from those of the contexts one byte shorter.
+
+    `p` is the probability of a one; `sum` and `left` are what the depths so far add to it, and the weight of all others.
+    A decision that a context has never met keeps the probability of the shorter one.
+    """
+    total, left, p = above
+    met = level.zeros + level.ones
+    own = left * (level.ones + 0.5) / (met + 1)
+    return np.stack([total + level.share * own, left * (1 - level.share), np.where(met > 0, total + own, p)])
+
+
+def _decision(keys: np.ndarray, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """Node and outcome of the decision number `i` that codes the last byte of each run."""
+    last = keys & 255
+    return keys & ~255 | (last | 256) >> (8 - i), last >> (7 - i) & 1
+
+
+def _levels(keys: np.ndarray, n: np.ndarray, i: int) -> list[_Level]:
+    """Levels from DEPTH down to SHARED for one decision of all runs."""
+    node, bit = _decision(keys, i)
+    levels = [_level(node, n * (1 - bit), n * bit)]
+    for depth in range(DEPTH - 1, SHARED - 1, -1):
+        levels.append(_shorter(levels[-1], depth))
+    return levels
+
+
+def _endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the contexts of SHARED bytes add to those that are one byte shorter."""
+    for _, keys, n in _whole_endings(batches):
+        keys, n = _summed(keys, n)
+        for i in range(8):
+            level = _levels(keys, n, i)[-1]
+            node, of = np.unique(level.node & ((1 << 8 * SHARED) - 1), return_inverse=True)
+            sums = [np.bincount(of, x, len(node)) for x in (level.zeros, level.ones, level.log_w)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node, *sums)], ["node", "zeros", "ones", "longer"])
+
+
+def _run_scores(batches: Iterator[pa.RecordBatch], top: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Log10 probability of the last byte of each run after the others, beside the block that asks for it."""
+    for blocks, asked, n in _whole_endings(batches):
+        keys, counts = _summed(asked, n)
+        log10 = np.zeros(len(keys))
+        for i in range(8):
+            levels = _levels(keys, counts, i)
+            state = _mixed(levels[-1], top[:, levels[-1].node & ((1 << 8 * SHARED) - 1)])
+            for longer, level in zip(levels[-2::-1], levels[:0:-1], strict=True):
+                state = _mixed(longer, state[:, level.of])
+            p, bit = state[2][levels[0].of], _decision(keys, i)[1]
+            log10 += np.log10(np.where(bit == 1, p, 1 - p))
+        found = log10[np.searchsorted(keys, asked)].astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(asked), pa.array(found)], ["asking", "key", "log10"])
+
+
+def _whole_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(block, key, n) of rows sorted by the ending of their contexts, many endings at once but each in one piece."""
+    held: list[list[np.ndarray]] = []
+    size = 0
+    for batch in batches:
+        held.append([batch.column(i).to_numpy() for i in range(3)])
+        size += batch.num_rows
+        if size >= TOGETHER:
+            rows = [np.concatenate(column) for column in zip(*held, strict=True)]
+            ending = rows[1] >> 8 & ((1 << 8 * SHARED) - 1)
+            cut = int(np.argmax(ending == ending[-1]))  # the last ending may go on in the next batch
+            if cut:
+                yield tuple(column[:cut] for column in rows)
+            held, size = [[column[cut:] for column in rows]], 0
+    if held:
+        yield tuple(np.concatenate(column) for column in zip(*held, strict=True))
 
 
 def run_scores(runs: DataFrame) -> DataFrame:
-    """(key, log10): log probability of the last byte of each run after the others.
+    """(asking, key, log10) for every row (block, key, n) of `runs`: log probability of a run's last byte after the others.
 
-    `runs` has (key, n) for every run of DEPTH + 1 bytes that is trained on or asked for;
-    those that are only asked for have n = 0.
+    `key` is a run of DEPTH + 1 bytes, and its counts `n` are summed over all blocks; runs that
+    are only asked for have n = 0. Rows are dealt by the last SHARED bytes of the context. All
+    longer contexts then lie in one task, and only the few shorter ones are summed across tasks.
     """
-    last, before = F.col("key").bitwiseAND(F.lit(255)), F.col("key").bitwiseAND(F.lit(~255))
-    decisions = F.array(*[F.struct(before.bitwiseOR(at).alias("node"), bit.alias("bit")) for at, bit in _decisions(last)])
-    one = F.col("n") * F.col("bit")
-    # A node is a context followed by the decision's place in the byte.
-    sums = runs.select("n", F.explode(decisions).alias("d")).select("n", "d.*").groupBy("node").agg(
-        F.sum(F.col("n") - one).cast("double").alias("zeros"), F.sum(one).cast("double").alias("ones")
-    )
-    depths = []
-    for depth in range(DEPTH, -1, -1):
-        counted = sums.withColumn("own", log_kt(F.col("zeros"), F.col("ones")))
-        if depth == DEPTH:
-            weighed = counted.select("node", "zeros", "ones", F.lit(1.0).alias("share"), F.col("own").alias("log_w"))
-        else:
-            # log_w is the logarithm of the mean of both probabilities, share the part of `own` in it.
-            both = F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("longer"))))
-            share = 1 / (1 + F.exp(F.col("longer") - F.col("own")))
-            weighed = counted.select("node", "zeros", "ones", share.alias("share"), (both - float(np.log(2))).alias("log_w"))
-        depths.append(written(weighed, f"context-tree-{depth}"))
-        sums = depths[-1].groupBy(_shorter(depth).alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log_w").alias("longer")
-        )
-
-    def mixed(shorter: DataFrame | None, depth: int) -> DataFrame:
-        """`p`: probability of a one; `sum` and `left`: what the depths so far add to it, and the weight of all others."""
-        nodes = depths[DEPTH - depth].select("node", "share", (F.col("zeros") + F.col("ones")).alias("met"), "ones")
-        if shorter is None:
-            nodes = nodes.select("*", F.lit(0.0).alias("sum"), F.lit(1.0).alias("left"), F.lit(0.5).alias("p"))
-        else:
-            nodes = nodes.withColumn("up", _shorter(depth)).join(shorter.withColumnRenamed("node", "up"), "up")
-        own = F.col("left") * (F.col("ones") + 0.5) / (F.col("met") + 1)
-        return nodes.select(
-            "node", (F.col("sum") + F.col("share") * own).alias("sum"), (F.col("left") * (1 - F.col("share"))).alias("left"),
-            F.when(F.col("met") > 0, F.col("sum") + own).otherwise(F.col("p")).alias("p"),
-        )
-
-    context = F.shiftright("node", 8).alias("context")
-    likely = reduce(mixed, range(DEPTH + 1), None).select(context, F.struct(F.col("node").bitwiseAND(F.lit(255)), "p").alias("one"))
-    contexts = likely.repartition("context").groupBy("context").agg(F.map_from_entries(F.collect_list("one")).alias("ones"))
-    steps = [F.log10(F.when(bit == 1, F.col("ones")[at]).otherwise(1 - F.col("ones")[at])) for at, bit in _decisions(last)]
-    asked = runs.select("key", F.shiftright("key", 8).alias("context")).join(contexts, "context")
-    return asked.select("key", reduce(Column.__add__, steps).cast("float").alias("log10"))
-
-
-def _shorter(depth: int) -> Column:
-    """The node of the same decision in the context without its first byte."""
-    return F.col("node").bitwiseAND(F.lit((1 << 8 * max(depth, 1)) - 1))
+    ending = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    dealt = runs.select("block", "key", "n").repartition(ending).sortWithinPartitions(ending)
+    sums = dealt.mapInArrow(_endings, "node bigint, zeros double, ones double, longer double").groupBy("node").agg(
+        *[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]
+    ).toPandas()  # at most one row for each context of SHARED - 1 bytes and decision
+    levels = [_level(sums["node"].to_numpy(np.int64), *[sums[c].to_numpy() for c in ("zeros", "ones", "longer")])]
+    for depth in range(SHARED - 2, -1, -1):
+        levels.append(_shorter(levels[-1], depth))
+    state = _mixed(levels[-1], np.array([[0.0], [1.0], [0.5]]))
+    for longer, level in zip(levels[-2::-1], levels[:0:-1], strict=True):
+        state = _mixed(longer, state[:, level.of])
+    top = np.zeros((3, 1 << 8 * SHARED))
+    top[:, levels[0].node] = state
+    return dealt.mapInArrow(lambda batches: _run_scores(batches, top), "asking bigint, key bigint, log10 float")
 
 
 class RunTable:
@@ -255,8 +323,7 @@ def language_model_scores(
     common = documents.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
     scale = np.log10(total + 0.5 * (distinct + 1))
     grams = blocks.where(F.col("kind") == GRAM).select("block", "key", "n")
-    runs = written(grams.groupBy("key").agg(F.sum("n").alias("n")), "corpus-runs")
-    likely = grams.select(F.col("block").alias("asking"), "key").join(run_scores(runs), "key")
+    likely = run_scores(grams)
     texts = blocks.where(F.col("kind") == TEXT).select("block", F.col("key").alias("row"), "id", "held_out", "text")
     schema = T.StructType(texts.select("row", "id", "held_out").schema.fields)
     schema = schema.add("n_tokens", T.LongType()).add("n_known", T.LongType()).add("base", T.DoubleType())
