@@ -45,6 +45,8 @@ END = b"\n"
 PAD = 8 * END
 #: Bytes scored or counted at once.
 CHUNK = 1 << 21
+#: Different words counted before their counts are handed on.
+WORDS = 200_000
 #: Bytes of the texts that are scored with one table of probabilities.
 BLOCK = 1 << 25
 GRAM, WORD, TEXT = 0, 1, 2
@@ -100,7 +102,12 @@ def _blocks(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         keys, n = _summed(*map(np.concatenate, zip(*found, strict=True)))
         return rows(GRAM, pa.array(keys.view(np.int64)), n)
 
+    def word_counts() -> pa.RecordBatch:
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+        return rows(WORD, pa.array(hashes.view(np.int64)), np.fromiter(words.values(), np.int64))
+
     block, size, found = TaskContext.get().partitionId() << 32, 0, []
+    words: Counter = Counter()
     for batch in batches:
         at, training = 0, np.array(batch.column("training").to_pylist(), bool)
         for chunk in _chunks(batch.column("text").to_pylist()):
@@ -112,17 +119,18 @@ def _blocks(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             trained = np.repeat(trains, np.diff(begins, append=len(grams)))
             keys, n = np.unique(grams << np.uint64(1) | trained.astype(np.uint64), return_counts=True)
             found.append((keys >> np.uint64(1), np.where(keys & np.uint64(1), n, 0)))
-            words: Counter = Counter()
             for i in np.flatnonzero(trains).tolist():
                 words.update(chunk[i])
-            hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-            yield rows(WORD, pa.array(hashes.view(np.int64)), np.fromiter(words.values(), np.int64))
+            if len(words) >= WORDS:
+                yield word_counts()
+                words.clear()
             size += len(grams)
             if size >= BLOCK:
                 yield runs()
                 block, size, found = block + 1, 0, []
     if found:
         yield runs()
+    yield word_counts()
 
 
 def corpus_blocks(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,7 +148,7 @@ def corpus_blocks(documents: DataFrame, held_out: Column, id_col: str = "doc_id"
     for name in ("id", "held_out", "text"):
         schema = schema.add(name, texts.schema[name].dataType)
     arrow = to_arrow_schema(schema)
-    return written(texts.mapInArrow(lambda batches: _blocks(arrow, batches), schema), "corpus-blocks")
+    return written(texts.mapInArrow(lambda batches: _blocks(arrow, batches), schema), "corpus-blocks", "zstd")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
