@@ -77,6 +77,22 @@ def test_restart_with_late_files_and_replayed_batch(spark, data_dir):
     assert wh.table("fact_songplays").count() == before
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_records_may_arrive_in_any_order(spark, data_root, dataset, monkeypatch):
+    """Every batch holds records of all days, so each one extends, joins and adds sessions of earlier ones."""
+    monkeypatch.setattr(jobs, "COUNT_PARTS", 2)
+    data_dir = f"{data_root}/{dataset}"
+    landing, wh = new_run_dir(spark, "landing-mixed"), Warehouse.fresh(spark, "stream-mixed")
+    log = spark.read.parquet(f"{data_dir}/play_log.parquet")
+    log.repartition(32, F.crc32(F.concat_ws("-", "ts", "itemInSession").cast("binary"))).write.parquet(landing)
+    assert_same(
+        jobs.stream_user_sessions(spark, landing, wh, f"{wh.root}/_sessions"), duck(data_dir),
+        activity.SESSIONIZE_BY_INACTIVITY_SQL,
+    )
+    assert_same(jobs.stream_top_songs(spark, landing, wh, f"{wh.root}/_songs"), duck(data_dir), sq.STREAM_TOP_SONGS_SQL)
+    assert len(wh.parts("song_play_counts")) <= 2
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_final_hours_are_complete_and_emitted_once(spark, data_root, dataset):
     data_dir = f"{data_root}/{dataset}"

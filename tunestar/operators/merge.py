@@ -23,6 +23,13 @@ def within_range(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).isNull() | F.col(column).between(low, high))
 
 
+def from_instant(stored: DataFrame, column: str, earliest: DataFrame) -> DataFrame:
+    """Rows of `stored` whose `column` is not before the one value of `earliest`; none if that is NULL."""
+    low = earliest.first()[0]
+    # As text: a Python datetime would become a timestamp in the session's time zone.
+    return stored.where(F.col(column) >= F.lit(None if low is None else str(low)).cast(earliest.schema[0].dataType))
+
+
 def not_stored(new: DataFrame, stored: DataFrame, columns: Sequence[str], range_column: str | None = None) -> DataFrame:
     """Rows of `new` that `stored` lacks, compared on `columns` with NULLs being equal."""
     if range_column:

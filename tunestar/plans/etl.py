@@ -131,7 +131,7 @@ def dimension_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = loaded_warehouse(spark, data_dir)
     counts = [
-        wh.table(f"{spec.name}_rejects")
+        wh.table(f"{spec.name}_rejects", spec.refused_schema)
         .groupBy(F.col(spec.key).cast("string").alias("key_value"), "failed")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(spec.name).alias("table_name"), "key_value", "failed", "rows")

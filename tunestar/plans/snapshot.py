@@ -6,6 +6,9 @@ every report plans against plain Parquet columns. A report loads only the tables
 it reads, into a warehouse under spark.checkpoint.dir; later reports in the
 process reuse them. An input whose files were added, removed or changed since is
 loaded again.
+
+Where the folder given to a report is a loaded warehouse, the report reads its
+stored tables as they are at that moment, and nothing is staged or written.
 """
 
 from __future__ import annotations
@@ -38,6 +41,12 @@ class _Snapshot:
 _SNAPSHOTS: dict[tuple, _Snapshot] = {}
 
 
+def _stored(spark: SparkSession, folder: str, table: str) -> Warehouse | None:
+    """The warehouse in `folder` if there is one that holds `table`; None for a folder of raw inputs."""
+    wh = Warehouse(spark, folder)
+    return wh if wh.exists(table) else None
+
+
 def _snapshot(spark: SparkSession, data_dir: str) -> _Snapshot:
     key = (spark.sparkContext.applicationId, shared_dir(spark), data_dir.rstrip("/"))
     if key not in _SNAPSHOTS:
@@ -64,7 +73,9 @@ def _with_songs(spark: SparkSession, data_dir: str) -> _Snapshot:
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse holding the staged and star tables of the raw inputs under `data_dir`."""
+    """The warehouse under `data_dir`, or one holding the staged and star tables of the raw inputs there."""
+    if stored := _stored(spark, data_dir, "fact_songplays"):
+        return stored
     _with_events(spark, data_dir)
     snap = _with_songs(spark, data_dir)
     version = (snap.versions["staging_events"], snap.versions["staging_songs"])
@@ -73,27 +84,31 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def star_from_inputs(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema of the raw play_log and song_catalog under `data_dir`."""
+    """The star schema of the warehouse, or of the raw play_log and song_catalog, under `data_dir`."""
     return star_of(loaded_warehouse(spark, data_dir))
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """staging_events of the raw log under `data_dir`, as loaded."""
-    return _with_events(spark, data_dir).warehouse.table("staging_events", STAGING_EVENTS.schema)
+    """staging_events of the warehouse or raw log under `data_dir`, as loaded."""
+    wh = _stored(spark, data_dir, "staging_events") or _with_events(spark, data_dir).warehouse
+    return wh.table("staging_events", STAGING_EVENTS.schema)
 
 
 def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """staging_songs of the raw catalog under `data_dir`, as loaded."""
-    return _with_songs(spark, data_dir).warehouse.table("staging_songs", STAGING_SONGS.schema)
+    """staging_songs of the warehouse or raw catalog under `data_dir`, as loaded."""
+    wh = _stored(spark, data_dir, "staging_songs") or _with_songs(spark, data_dir).warehouse
+    return wh.table("staging_songs", STAGING_SONGS.schema)
 
 
 def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """staging_events of the raw log under `data_dir` with identical repeated records kept once.
+    """staging_events of the warehouse or raw log under `data_dir` with identical repeated records kept once.
 
-    Many reports count records only once per distinct record; the DISTINCT is
-    done once at load instead of as a shuffle in every report.
+    Many reports count records only once per distinct record; for a raw log the DISTINCT
+    is done once at load instead of as a shuffle in every report.
     """
-    records = staged_events(spark, data_dir).distinct()
+    if stored := _stored(spark, data_dir, "staging_events"):
+        return stored.table("staging_events", STAGING_EVENTS.schema).distinct()
+    records = _with_events(spark, data_dir).warehouse.table("staging_events", STAGING_EVENTS.schema).distinct()
     snap = _snapshot(spark, data_dir)
     snap.keep_current(
         "distinct_events", snap.versions["staging_events"], lambda: snap.warehouse.save({"distinct_events": records})

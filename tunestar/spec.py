@@ -25,6 +25,12 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def refused_schema(self) -> T.StructType:
+        """Rows refused for a NULL required column: without a key that the load itself gives out, and with `failed`."""
+        given = [f for f in self.schema.fields if f.name != self.key or f.name in self.required]
+        return T.StructType([*given, T.StructField("failed", T.ArrayType(T.StringType()))])
+
     def text_columns(self) -> list[str]:
         return [f.name for f in self.schema.fields if isinstance(f.dataType, T.StringType)]
 

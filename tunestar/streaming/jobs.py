@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunestar.functions.time import epoch_ms_to_timestamp, hour_start, timestamp_to_epoch_ms, utc_date
 from tunestar.operators.keys import split_required, with_next_id
-from tunestar.operators.merge import not_stored
+from tunestar.operators.merge import among, from_instant, not_stored
 from tunestar.operators.topk import by_count_then, top_k
 from tunestar.plans.activity import is_play, sessions_by_gap
 from tunestar.plans.catalog import file_date
@@ -52,6 +52,9 @@ RAW_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+#: Batches of song counts kept beside each other before they are added up.
+COUNT_PARTS = 16
+
 RAW_FILES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("body", T.StringType())])
 
 
@@ -188,20 +191,28 @@ def stream_active_users_per_day(spark: SparkSession, landing: str, wh: Warehouse
 
 
 def stream_top_songs(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str, k: int = 10) -> DataFrame:
-    """Running top-k reported (song, artist) pairs by play records; counts merge per batch."""
+    """Running top-k reported (song, artist) pairs by play records.
+
+    Only songs of a batch gain plays, so it adds up the counts of these and of the leaders
+    so far. After `COUNT_PARTS` batches the stored counts become one row per song again.
+    """
     staged = stage_events(read_landing(spark, landing, RAW_LOG_SCHEMA))
     plays = staged.where(is_play() & F.col("song").isNotNull()).select("song", "artist")
     schema = "song string, artist string, plays bigint"
 
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("song", "artist").agg(F.sum("plays").alias("plays"))
+
     def merge(batch: DataFrame, commit_id: str) -> None:
-        counts = batch.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
-        totals = wh.table("song_play_counts", schema).unionByName(counts).groupBy("song", "artist").agg(
-            F.sum("plays").alias("plays")
-        )
-        leaders = top_k(totals, k, by_count_then("plays", "song", "artist"))
+        counts = written(batch.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays")), "song-counts")
+        every = wh.table("song_play_counts", schema).unionByName(counts)
+        before = wh.table("top_songs", schema)
+        contenders = counts.unionByName(before).select("song", "artist").distinct()
+        leaders = top_k(total(among(every, contenders) if before.count() >= k else every), k, by_count_then("plays", "song", "artist"))
+        many = len(wh.parts("song_play_counts")) >= COUNT_PARTS
         _write_commit(
-            wh, {"song_play_counts": counts, "top_songs": leaders},
-            {"song_play_counts": "append", "top_songs": "overwrite"}, commit_id,
+            wh, {"song_play_counts": total(every) if many else counts, "top_songs": leaders},
+            {"song_play_counts": "overwrite" if many else "append", "top_songs": "overwrite"}, commit_id,
         )
 
     run_to_end(plays, "top_songs", wh, checkpoint, merge)
@@ -211,41 +222,57 @@ def stream_top_songs(spark: SparkSession, landing: str, wh: Warehouse, checkpoin
 # ------------------------------------------------------------------ sessions and fact
 
 
+def current_sessions(versions: DataFrame) -> DataFrame:
+    """Sessions that no later version has built anew.
+
+    A version holds all sessions of a user from the instant `since` on, so it replaces
+    earlier ones that start at or after it.
+    """
+    later = Window.partitionBy("user_id").orderBy(F.desc("version")).rangeBetween(Window.unboundedPreceding, -1)
+    redone = versions.withColumn("redone_from", F.min("since").over(later))
+    return redone.where(F.col("redone_from").isNull() | (F.col("started") < F.col("redone_from"))).drop("redone_from")
+
+
 def stream_user_sessions(
     spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str, gap_minutes: int = 30
 ) -> DataFrame:
     """Inactivity-gap sessions per user, kept exact under late rows.
 
-    A batch appends its new distinct records, then rebuilds the sessions of
-    only the users it touched from all their records and appends them tagged
-    with the number of the commit. The current sessions of a user are those of the last batch
-    that touched the user.
+    A batch appends its new distinct records. For each user among them it builds sessions
+    anew from the first one that the user's earliest new record can touch; earlier sessions
+    and the records behind them are not read. Sessions are numbered when they are read.
     """
     staged = stage_events(read_landing(spark, landing, RAW_LOG_SCHEMA))
     records_schema = STAGING_EVENTS.schema
     sessions_schema = (
-        "user_id int, session_no int, started timestamp_ntz, ended timestamp_ntz, records bigint, plays bigint, "
-        "version bigint"
+        "user_id int, started timestamp_ntz, ended timestamp_ntz, records bigint, plays bigint, "
+        "since timestamp_ntz, version bigint"
     )
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
     def merge(batch: DataFrame, commit_id: str) -> None:
         known = wh.table("session_records", records_schema)
-        fresh = not_stored(batch.distinct(), known, STAGING_EVENTS.columns, "ts")
-        touched = fresh.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id").distinct()
-        mine = known.unionByName(fresh).join(touched, "user_id", "left_semi").where(F.col("ts").isNotNull())
-        rebuilt = sessions_by_gap(mine, gap_minutes).withColumn("version", F.lit(wh.next_seq()).cast("bigint"))
-        _write_commit(
-            wh, {"session_records": fresh, "user_sessions": rebuilt},
-            {"session_records": "append", "user_sessions": "append"}, commit_id,
+        part = wh.write_part("session_records", not_stored(batch.distinct(), known, STAGING_EVENTS.columns, "ts"))
+        fresh = wh.part_rows("session_records", [part], records_schema)
+        first = fresh.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("ts").alias("first_new"))
+        near = from_instant(wh.table("user_sessions", sessions_schema), "ended", first.agg(F.min("first_new") - gap))
+        touched = current_sessions(near).join(first, "user_id").where(F.col("ended") >= F.col("first_new") - gap)
+        opened = touched.groupBy("user_id").agg(F.min("started").alias("opened"))
+        since = written(
+            first.where(F.col("first_new").isNotNull()).join(opened, "user_id", "left")
+            .select("user_id", F.least("opened", "first_new").alias("since")),
+            "sessions-since",
         )
+        records = from_instant(known, "ts", since.agg(F.min("since"))).unionByName(fresh)
+        rebuilt = sessions_by_gap(records.join(since, "user_id").where(F.col("ts") >= F.col("since")), gap_minutes)
+        version = F.lit(wh.next_seq()).cast("bigint").alias("version")
+        sessions = rebuilt.drop("session_no").join(since, "user_id").select("*", version)
+        wh.commit({"session_records": part, "user_sessions": wh.write_part("user_sessions", sessions)}, "append", commit_id)
 
     run_to_end(staged, "user_sessions", wh, checkpoint, merge)
-    all_versions = wh.table("user_sessions", sessions_schema)
-    latest = all_versions.groupBy("user_id").agg(F.max("version").alias("_last"))
-    return (
-        all_versions.join(latest, "user_id")
-        .where(F.col("version") == F.col("_last"))
-        .select("user_id", "session_no", "started", "ended", "records", "plays")
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("started")).alias("session_no")
+    return current_sessions(wh.table("user_sessions", sessions_schema)).select(
+        "user_id", number, "started", "ended", "records", "plays"
     )
 
 
