@@ -34,7 +34,7 @@ def timestamp_to_epoch_ms(ts: Column) -> Column:
     the session's time zone and jump with its summer time.
     """
     seconds = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60
-    return seconds * 1000 + F.floor(F.extract(F.lit("SECOND"), ts) * 1000)
+    return seconds * 1000 + F.floor(F.extract(F.lit("SECOND"), ts) * 1000).cast("bigint")
 
 
 def utc_date(ts: Column) -> Column:
