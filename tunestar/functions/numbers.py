@@ -48,18 +48,17 @@ def whole_number(text: Column, bounds: tuple[int, int]) -> tuple[Column, Column]
     blank = text.isNull() | is_blank(text)
     direct = text.try_cast("long")
     if -(2**31) <= lo and hi <= 2**31 - 1:
-        approx = _trimmed_number(text).try_cast("double")
-        slow_ok = approx.isNotNull() & (approx == F.floor(approx)) & (approx >= F.lit(lo)) & (approx <= F.lit(hi))
-        slow_value = approx.cast("long")
-    else:
-        dec, usable = _numeric_text(text)
-        slow_ok = usable & dec.isNotNull() & (dec == F.floor(dec)) & (dec >= F.lit(lo)) & (dec <= F.lit(hi))
-        slow_value = dec.cast("long")
+        number = F.coalesce(direct.cast("double"), _trimmed_number(text).try_cast("double"))
+        whole = number.try_cast("long")
+        value = F.when(whole.between(lo, hi) & (whole == number), whole)
+        return value, ~blank & value.isNull()
+    dec, usable = _numeric_text(text)
+    slow_ok = usable & dec.isNotNull() & (dec == F.floor(dec)) & (dec >= F.lit(lo)) & (dec <= F.lit(hi))
     in_range = (direct >= F.lit(lo)) & (direct <= F.lit(hi))
     value = (
         F.when(blank, F.lit(None).cast("long"))
         .when(direct.isNotNull(), F.when(in_range, direct))
-        .when(slow_ok, slow_value)
+        .when(slow_ok, dec.cast("long"))
     )
     bad = F.when(blank, F.lit(False)).when(direct.isNotNull(), ~in_range).otherwise(~slow_ok)
     return value, bad
@@ -80,6 +79,6 @@ def long_to_int(c: Column) -> tuple[Column, Column]:
     return F.when(~bad, c.cast("int")), bad
 
 
-def or_fail(value: Column, bad: Column, message: str) -> Column:
-    """`value`, or fail the whole job with `message` when `bad` holds."""
-    return F.when(bad, F.raise_error(F.lit(message))).otherwise(value)
+def or_fail(value: Column, given: Column, message: str) -> Column:
+    """`value`, or fail the whole job with `message` where it is NULL although `given` holds."""
+    return F.coalesce(value, F.when(given, F.raise_error(F.lit(message))))

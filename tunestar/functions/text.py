@@ -17,9 +17,10 @@ WHITESPACE = " \t\n\x0b\f\r"
 def is_blank(c: Column) -> Column:
     """True for '' and white-space-only text, NULL for NULL.
 
-    Trimming a character set is a plain scan, much cheaper than a regular expression.
+    Trimming on the left ends at the first other character, so long texts cost no more than
+    short ones; a regular expression or trimming both ends reads them whole.
     """
-    return F.btrim(c, F.lit(WHITESPACE)) == F.lit("")
+    return F.ltrim(c, F.lit(WHITESPACE)) == F.lit("")
 
 
 def blank_as_null(c: Column) -> Column:

@@ -47,6 +47,23 @@ def with_next_id(df: DataFrame, name: str, start_after: int = 0) -> DataFrame:
     return fixed.join(F.broadcast(offsets), "_part").select(ids, *df.columns)
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits made of all `columns`, for telling wide rows apart without moving them.
+
+    NULLs leave a hash as it was, so where they stand is hashed too.
+    """
+    parts = [c for name in columns for c in (F.col(name), F.col(name).isNull())]
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+
+
+def distinct_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`columns` of every distinct row of `df`: rows that differ only elsewhere all stay.
+
+    Only `columns` and a fingerprint of the whole row are shuffled.
+    """
+    return df.select(*columns, fingerprint(df.columns).alias("_row")).distinct().select(*columns)
+
+
 def failed_columns(required: Sequence[str]) -> Column:
     """Array of the required column names that are NULL in a row, in the given order."""
     return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.time import timestamp_to_epoch_ms, utc_date
-from tunestar.operators.keys import with_dense_id
+from tunestar.operators.keys import distinct_by, with_dense_id
 from tunestar.operators.topk import rank_within
-from tunestar.plans.activity import distinct_records, is_play
+from tunestar.plans.activity import is_play
 from tunestar.plans.snapshot import distinct_events, staged_events, star_from_inputs
 from tunestar.sources.inputs import staged_events_with_raw_page
+from tunestar.sources.warehouse import written
 
 CANCEL_PAGES = ("Cancel", "Cancel Confirmed")
 
@@ -38,33 +39,41 @@ def churn_features(events: DataFrame) -> DataFrame:
 
     `events` are staged records with `raw_page`, the page text as logged.
     """
-    ev = distinct_records(events).where(F.col("user_id").isNotNull())
-    first_cancel = (
-        ev.where(F.col("raw_page").isin(*CANCEL_PAGES) & F.col("ts").isNotNull())
-        .groupBy("user_id")
-        .agg(F.min("ts").alias("cancel_ts"))
-    )
-    labels = ev.groupBy("user_id").agg(
+    ev = events.where(F.col("user_id").isNotNull())
+    cancelled = F.col("raw_page").isin(*CANCEL_PAGES)
+    users = written(ev.groupBy("user_id").agg(
         F.max(F.coalesce(F.col("raw_page") == "Cancel Confirmed", F.lit(False)).cast("int")).alias("churned"),
         F.max(F.coalesce(is_play(), F.lit(False)).cast("int")).alias("played"),
-    )
+        F.min(F.when(cancelled, F.col("ts"))).alias("cancel_ts"),
+    ), "churn-labels")
+    labels, first_cancel = users.drop("cancel_ts"), users.where("cancel_ts IS NOT NULL").select("user_id", "cancel_ts")
     usable = (
-        ev.join(first_cancel, "user_id", "left")
-        .where(~F.col("raw_page").isin(*CANCEL_PAGES) | F.col("raw_page").isNull())
+        distinct_by(ev, ["user_id", "session_id", "ts", "page", "raw_page", "length", "level", "status"])
+        .join(first_cancel, "user_id", "left")
+        .where(~cancelled | F.col("raw_page").isNull())
         .where(F.col("cancel_ts").isNull() | (F.col("ts") < F.col("cancel_ts")))
     )
-    ms = timestamp_to_epoch_ms(F.col("ts"))
-    aggs = [
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(is_play(), 1)).alias("plays"),
+    # Added up per session and day first, so that only these sums meet the distinct counts.
+    counts = {
+        "records": F.lit(1), "plays": F.when(is_play(), 1), "levels": F.col("level"), "paid": F.when(F.col("level") == "paid", 1),
+        "statuses": F.col("status"), "errors": F.when(F.col("status") == 404, 1),
+    } | {f"page_{i}": F.when(F.col("raw_page") == p, 1) for i, p in enumerate(FEATURE_PAGES)}
+    sums = usable.groupBy("user_id", "session_id", utc_date(F.col("ts")).alias("day")).agg(
+        *[F.count(c).alias(name) for name, c in counts.items()],
+        F.sum(F.when(is_play(), F.col("length"))).alias("seconds"), F.min("ts").alias("first"), F.max("ts").alias("last"),
+    )
+    span = timestamp_to_epoch_ms(F.max("last")) - timestamp_to_epoch_ms(F.min("first"))
+    feats = sums.groupBy("user_id").agg(
+        F.sum("records").alias("records"),
+        F.sum("plays").alias("plays"),
         F.countDistinct("session_id").alias("sessions"),
-        F.countDistinct(utc_date(F.col("ts"))).alias("active_days"),
-        F.coalesce(F.sum(F.when(is_play(), F.col("length"))), F.lit(0.0)).alias("seconds"),
-        F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
-        ((F.max(ms) - F.min(ms)) / F.lit(86400000.0)).alias("span_days"),
-        F.avg((F.col("status") == 404).cast("double")).alias("error_share"),
-    ] + [F.count(F.when(F.col("raw_page") == p, 1)).alias(f"page_{i}") for i, p in enumerate(FEATURE_PAGES)]
-    feats = usable.groupBy("user_id").agg(*aggs)
+        F.countDistinct("day").alias("active_days"),
+        F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("seconds"),
+        F.try_divide(F.sum("paid"), F.sum("levels")).alias("paid_share"),
+        (span / F.lit(86400000.0)).alias("span_days"),
+        F.try_divide(F.sum("errors"), F.sum("statuses")).alias("error_share"),
+        *[F.sum(f"page_{i}").alias(f"page_{i}") for i in range(len(FEATURE_PAGES))],
+    )
     feats = feats.select(
         "*",
         (F.col("plays") / F.greatest(F.col("sessions"), F.lit(1))).alias("plays_per_session"),
@@ -77,7 +86,9 @@ def churn_features(events: DataFrame) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on users with user_id mod 10 in 0-6, score the others that played; logistic regression."""
-    data = churn_features(staged_events_with_raw_page(spark, data_dir))
+    events = written(staged_events_with_raw_page(spark, data_dir), "events-with-page")
+    # Every step of the training reads the features again, so they are stored, one row per user.
+    data = written(churn_features(events), "churn-features")
     inputs = [c for c in data.columns if c not in ("user_id", "churned", "played")]
     train = data.where(F.pmod(F.col("user_id"), F.lit(10)) <= 6).where("records > 0")
     scored_users = data.where((F.pmod(F.col("user_id"), F.lit(10)) > 6) & (F.col("played") == 1))

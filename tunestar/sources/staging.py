@@ -8,28 +8,27 @@ warehouse bulk load without an error allowance does.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions.numbers import INT_RANGE, long_to_int, or_fail, whole_number
-from tunestar.functions.text import blank_as_null, clean_text
-from tunestar.functions.time import epoch_ms_in_range, epoch_ms_to_timestamp
+from tunestar.functions.text import blank_as_null, clean_text, cut_to_bytes, is_blank
+from tunestar.functions.time import epoch_ms_to_timestamp
 from tunestar.spec import LOG_KEYS, STAGING_EVENTS, STAGING_SONGS
 
 
 def _int_from_long(c: Column, name: str) -> Column:
-    value, bad = long_to_int(c)
-    return or_fail(value, bad, f"staging: {name} does not fit in 32 bits")
+    return or_fail(long_to_int(c)[0], c.isNotNull(), f"staging: {name} does not fit in 32 bits")
 
 
 def staged_event_columns(raw: DataFrame) -> list[Column]:
-    """The 18 staging_events columns over a raw log DataFrame (camelCase keys)."""
-    return [expr.alias(name) for name, expr in staged_event_exprs(raw).items()]
+    """The 18 staging_events columns over a raw log DataFrame (camelCase keys) whose blank texts are NULL."""
+    return [expr.alias(name) for name, expr in staged_event_exprs(raw, cut_to_bytes).items()]
 
 
-def staged_event_exprs(raw: DataFrame) -> dict[str, Column]:
+def staged_event_exprs(raw: DataFrame, text_rule: Callable[[Column, int], Column] = clean_text) -> dict[str, Column]:
     """Staging column name to its (unnamed) expression over the raw log record."""
     source = {col: key for key, col in LOG_KEYS.items()}
     widths = STAGING_EVENTS.widths
@@ -38,10 +37,10 @@ def staged_event_exprs(raw: DataFrame) -> dict[str, Column]:
         name = field.name
         src = F.col(source[name])
         if name in widths:
-            expr = clean_text(src.cast("string"), widths[name])
+            expr = text_rule(src.cast("string"), widths[name])
         elif name == "user_id":
-            value, bad = whole_number(src.cast("string"), INT_RANGE)
-            expr = or_fail(value.cast("int"), bad, "staging: userId is not a 32-bit whole number")
+            text = src.cast("string")
+            expr = or_fail(whole_number(text, INT_RANGE)[0].cast("int"), ~is_blank(text), "staging: userId is not a 32-bit whole number")
         elif name in ("item_in_session", "session_id", "status"):
             expr = _int_from_long(src.cast("long"), name)
         elif name == "registration":
@@ -49,11 +48,7 @@ def staged_event_exprs(raw: DataFrame) -> dict[str, Column]:
             expr = F.when(~F.isnan(reg), reg.cast("long"))
         elif name == "ts":
             ms = src.cast("long")
-            expr = or_fail(
-                epoch_ms_to_timestamp(ms),
-                ms.isNotNull() & ~epoch_ms_in_range(ms),
-                "staging: ts is outside the timestamp range",
-            )
+            expr = or_fail(epoch_ms_to_timestamp(ms), ms.isNotNull(), "staging: ts is outside the timestamp range")
         else:
             expr = src.cast(field.dataType)
         out[name] = expr
@@ -65,7 +60,8 @@ def stage_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Every record stays, whatever its page, and repeated records stay repeated.
     Blank text is turned into NULL in a first projection, so the width rule of
-    the second one tests each value once instead of re-deriving it.
+    the second one tests each value once instead of re-deriving it. The expressions are
+    kept short: Java compiles the loop over the records only while its code stays small.
     """
     return _stage(raw, keep, staged_event_columns, {k: c for c, k in LOG_KEYS.items()}, STAGING_EVENTS.widths)
 
@@ -93,14 +89,14 @@ def stage_songs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def staged_song_columns(raw: DataFrame) -> list[Column]:
-    """The ten staging_songs columns over a catalog record."""
+    """The ten staging_songs columns over a catalog record whose blank texts are NULL."""
     widths = STAGING_SONGS.widths
     cols: list[Column] = []
     for field in STAGING_SONGS.schema.fields:
         name = field.name
         src = F.col(name)
         if name in widths:
-            expr = clean_text(src.cast("string"), widths[name])
+            expr = cut_to_bytes(src.cast("string"), widths[name])
         elif name in ("num_songs", "year"):
             expr = _int_from_long(src.cast("long"), name)
         else:
