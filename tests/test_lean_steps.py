@@ -7,6 +7,7 @@ import re
 from tunestar.operators.keys import distinct_by
 from tunestar.plans.models import churn_features
 from tunestar.sources.inputs import staged_events_with_raw_page
+from tunestar.sources.json_records import parse_log_lines
 from tunestar.sources.staging import stage_events
 from tunestar.streaming.jobs import RAW_LOG_SCHEMA
 
@@ -27,6 +28,16 @@ def test_code_of_staging_is_short_enough_to_be_compiled(spark, tmp_path, capsys)
     assert sizes and max(sizes) <= LONGEST_METHOD
 
 
+def test_accepted_and_refused_lines_do_not_parse_the_text_again(spark, capsys):
+    lines = spark.createDataFrame([("a", 1, '{"userId": "7"}'), ("a", 2, "{")], "file_path string, line_no bigint, line string")
+    paths = spark.createDataFrame([(1, "user_id", "$['userId']")], "position int, column_name string, json_path string")
+    parsed = parse_log_lines(lines, paths)
+    assert [r.user_id for r in parsed.accepted.collect()] == [7]
+    assert [tuple(r) for r in parsed.rejected.collect()] == [("a", 2, "{", "not valid JSON")]
+    for part in (parsed.accepted, parsed.rejected):
+        assert "parse_json" not in explained(capsys, part) and "variant_get" not in explained(capsys, part)
+
+
 def test_rows_that_differ_elsewhere_stay_apart(spark):
     rows = spark.createDataFrame([(1, "x", None), (1, None, "x"), (1, "x", None), (2, None, None)], "k int, a string, b string")
     assert sorted(r.k for r in distinct_by(rows, ["k"]).collect()) == [1, 1, 2]
