@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from tunestar.operators.keys import distinct_by
+from tunestar.plans.activity import daily_plays
 from tunestar.plans.models import churn_features
 from tunestar.sources.inputs import staged_events_with_raw_page
 from tunestar.sources.json_records import parse_log_lines
@@ -43,6 +44,10 @@ def test_rows_that_differ_elsewhere_stay_apart(spark):
     assert sorted(r.k for r in distinct_by(rows, ["k"]).collect()) == [1, 1, 2]
 
 
+def test_plays_per_day_need_no_second_copy_of_the_log(spark, sf001, capsys):
+    assert "distinct_events" not in explained(capsys, daily_plays(spark, sf001), "formatted")
+
+
 def test_churn_features_shuffle_no_texts_that_they_do_not_read(spark, sf001, capsys):
     tree = explained(capsys, churn_features(staged_events_with_raw_page(spark, sf001)), "simple")
     shuffled = [line for line in tree.splitlines() if "Exchange hashpartitioning" in line]

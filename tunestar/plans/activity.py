@@ -48,7 +48,7 @@ def _count_if(cond) -> F.Column:
 
 def daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listeners and anonymous plays per calendar day (UTC)."""
-    ev = distinct_events(spark, data_dir)
+    ev = distinct_events(spark, data_dir, "page", "ts", "user_id")
     return (
         ev.where(is_play() & F.col("ts").isNotNull())
         .groupBy(utc_date(F.col("ts")).alias("play_date"))

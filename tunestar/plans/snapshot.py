@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunestar.operators.keys import distinct_by
 from tunestar.plans.star import Star, load_star, star_of
 from tunestar.sources.inputs import input_version, read_input
 from tunestar.sources.staging import stage_events, stage_songs
@@ -100,12 +101,17 @@ def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("staging_songs", STAGING_SONGS.schema)
 
 
-def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """staging_events of the warehouse or raw log under `data_dir` with identical repeated records kept once.
 
+    A report that names the few `columns` it reads gets these alone, and whole records are neither
+    shuffled nor stored again for it.
+
     Many reports count records only once per distinct record; for a raw log the DISTINCT
     is done once at load instead of as a shuffle in every report.
     """
+    if columns:
+        return distinct_by(staged_events(spark, data_dir), columns)
     if stored := _stored(spark, data_dir, "staging_events"):
         return stored.table("staging_events", STAGING_EVENTS.schema).distinct()
     records = _with_events(spark, data_dir).warehouse.table("staging_events", STAGING_EVENTS.schema).distinct()
