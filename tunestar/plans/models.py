@@ -182,7 +182,7 @@ def daily_plays_forecast(spark: SparkSession, data_dir: str, horizon: int = 14)
     The daily series is one row per day; it is fitted with Spark ML linear
     regression and the forecast dates are generated by Spark.
     """
-    ev = distinct_events(spark, data_dir).where(is_play() & F.col("ts").isNotNull())
+    ev = distinct_events(spark, data_dir, "page", "ts").where(is_play() & F.col("ts").isNotNull())
     daily = ev.groupBy(utc_date(F.col("ts")).alias("d")).agg(F.count(F.lit(1)).cast("double").alias("plays"))
     first, last = daily.agg(F.min("d"), F.max("d")).first()
     if first is None:
