@@ -13,17 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_surrogate_id(df: DataFrame, name: str, start_after: int | Column = 0) -> DataFrame:
+def with_surrogate_id(df: DataFrame, name: str, start_after: int | Column = 0, stored: bool = False) -> DataFrame:
     """Prepend a unique positive bigint id column, all ids above `start_after`.
 
     Ids are assigned inside each partition after a local sort on every column,
     so no shuffle or single-task window is needed. The rows of a partition and
     their sorted order are the same when a lost task is recomputed, so a retry
-    gives the same ids. Ids are unique but not dense; see `with_next_id` for repeated appends.
+    gives the same ids. Rows read from `stored` files always come in the same order and are
+    not sorted. Ids are unique but not dense; see `with_next_id` for repeated appends.
     """
     cols = df.columns
     offset = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    ordered = df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in cols])
+    ordered = df if stored else df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in cols])
     ids = (F.monotonically_increasing_id() + F.lit(1) + offset.cast("long")).alias(name)
     return ordered.select(ids, *cols)
 

@@ -1,7 +1,8 @@
 """Where two loaded warehouses differ, without joining their tables whole.
 
 Rows are dealt to buckets by a hash, and each bucket gets a checksum that doesn't depend on
-the order of its rows. Only buckets whose checksums differ are compared row by row.
+the order of its rows. In buckets whose checksums differ, the hashes of the rows are counted,
+and only rows whose hash one side holds more often are compared column by column.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from tunestar.plans.catalog import file_date
 from tunestar.plans.etl import TABLE_NAMES, run_etl_into
 from tunestar.sources.inputs import read_input
-from tunestar.sources.warehouse import Warehouse
+from tunestar.sources.warehouse import Warehouse, written
 from tunestar.spec import SPECS
 
 BUCKETS = 4096
+#: Up to this many differing hashes, about 150 MB in memory, go to every task instead of the rows moving to them.
+MANY_HASHES = 4_000_000
 
 
 def _rows(wh: Warehouse, name: str) -> tuple[DataFrame, list[str]]:
@@ -40,7 +43,11 @@ def differing_rows(left: Warehouse, right: Warehouse, name: str) -> DataFrame:
     (a, columns), (b, _) = _rows(left, name), _rows(right, name)
     same = _checksums(a).join(_checksums(b), ["_bucket", "n", "sum", "other_sum"]).select("_bucket")
     both = a.withColumn("_copies", F.lit(1)).unionByName(b.withColumn("_copies", F.lit(-1)))
-    extra = both.join(same, "_bucket", "left_anti").groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
+    uneven = both.join(F.broadcast(same), "_bucket", "left_anti").groupBy("_hash").agg(F.sum("_copies").alias("n"))
+    hashes = written(uneven.where("n <> 0").select("_hash"), "differing-hashes")
+    if hashes.count() <= MANY_HASHES:
+        hashes = F.broadcast(hashes)
+    extra = both.join(hashes, "_hash", "left_semi").groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
     return extra.where("_copies <> 0").select(
         F.lit(name).alias("table_name"), F.when(F.col("_copies") > 0, "left").otherwise("right").alias("side"),
         F.abs("_copies").alias("copies"), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row"),
