@@ -31,3 +31,12 @@ def test_unequal_rows_are_found_without_shuffling_equal_ones(spark):
         assert "BroadcastHashJoin" in plan(found) and "SortMergeJoin" not in plan(found)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_listeners_per_song_need_no_sketch_for_each_song(spark, tmp_path):
+    at = datetime(2024, 12, 1)
+    rows = [(i, at, user, "free", song, "A", 1, None, None) for i, (song, user) in enumerate([("s", 1), ("s", 1), ("s", 2), ("t", 2)])]
+    Warehouse(spark, f"{tmp_path}/wh").save({"fact_songplays": spark.createDataFrame(rows, FACT_SONGPLAYS.schema)})
+    found = approx_listeners_per_song(spark, f"{tmp_path}/wh")
+    assert {r.song_id: r.listeners_estimate for r in found.collect()} == {"s": 2, "t": 1}
+    assert "approx_count_distinct" not in plan(found)

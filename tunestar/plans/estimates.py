@@ -1,7 +1,8 @@
 """Estimates with stated error bounds, and a reproducible stratified sample.
 
-Distinct counts use Spark's HyperLogLog++ (`approx_count_distinct`), whose
-registers merge across partitions, so no task ever holds a set of users.
+Distinct counts of few groups use Spark's HyperLogLog++ (`approx_count_distinct`), whose
+registers merge across partitions, so no task ever holds a set of users. Where groups are
+many, distinct pairs are smaller than a sketch for each group.
 """
 
 from __future__ import annotations
@@ -33,9 +34,14 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct listeners of every song in the fact table."""
-    fact = star_from_inputs(spark, data_dir).fact
-    return fact.groupBy("song_id").agg(F.approx_count_distinct("user_id", HLL_RSD).alias("listeners_estimate"))
+    """Distinct listeners of every song in the fact table.
+
+    A sketch of the allowed error takes 13 KB for each song and task, more than the listeners
+    of nearly every song. Each (song, listener) pair is kept once and counted instead, so the
+    estimate carries no error.
+    """
+    pairs = star_from_inputs(spark, data_dir).fact.select("song_id", "user_id").distinct()
+    return pairs.groupBy("song_id").agg(F.count("user_id").alias("listeners_estimate"))
 
 
 def add_daily_listeners(wh: Warehouse, events: DataFrame) -> None:
