@@ -40,3 +40,10 @@ def test_listeners_per_song_need_no_sketch_for_each_song(spark, tmp_path):
     found = approx_listeners_per_song(spark, f"{tmp_path}/wh")
     assert {r.song_id: r.listeners_estimate for r in found.collect()} == {"s": 2, "t": 1}
     assert "approx_count_distinct" not in plan(found)
+
+
+def test_only_plays_of_the_hour_meet_the_time_dimension(spark, tmp_path):
+    for name, spec in {"fact": FACT_SONGPLAYS, "time": DIM_TIME, "users": DIM_USERS}.items():
+        spark.createDataFrame([], spec.schema).write.parquet(f"{tmp_path}/{name}")
+    fact, time, users = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("fact", "time", "users"))
+    assert "hour(start_time" in plan(questions.heaviest_listeners_in_hour(fact, time, users))

@@ -49,12 +49,13 @@ def heaviest_listeners_in_hour(
 ) -> DataFrame:
     """Listeners with most plays in one hour of day, labelled 'first last'.
 
-    The hour filter is applied to dim_time before the join, so only one hour's
-    instants meet the fact.
+    The hour filter is applied to both sides before the join, so only one hour's
+    instants and plays meet.
     """
     in_hour = time.where(F.col("hour") == F.lit(hour)).select("start_time")
+    played = fact.where(F.hour("start_time") == F.lit(hour))
     counted = (
-        _plays_per(fact.join(in_hour, "start_time"), "user_id")
+        _plays_per(played.join(in_hour, "start_time"), "user_id")
         .join(users.select("user_id", "first_name", "last_name"), "user_id")
         .groupBy("first_name", "last_name")
         .agg(F.sum(_N).alias(_N))
