@@ -47,3 +47,33 @@ def test_only_plays_of_the_hour_meet_the_time_dimension(spark, tmp_path):
         spark.createDataFrame([], spec.schema).write.parquet(f"{tmp_path}/{name}")
     fact, time, users = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("fact", "time", "users"))
     assert "hour(start_time" in plan(questions.heaviest_listeners_in_hour(fact, time, users))
+
+
+@pytest.mark.parametrize("glance", [2, 20_000])
+def test_keys_are_the_same_when_counted_over_rows_that_share_values(spark, glance):
+    rows = [(1, 1, 1, None), (2, 1, 1, None), (3, 2, 1, "x"), (3, 1, 2, "x"), (3, 1, 1, None), (4, 1, 1, None)]
+    found = monitor.minimal_keys(spark.createDataFrame(rows, "a int, b int, c int, d string"), glance=glance)
+    assert found == _keys(rows)
+
+
+def test_sets_around_a_near_key_are_counted_over_few_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(max(i, 1), i % 7, i % 5) for i in range(100)], "a int, b int, c int")
+    counted = []
+
+    def recorded(rows, sets, found=monitor.repeated_sets):
+        counted.extend((s, rows.count()) for s in sets)
+        return found(rows, sets)
+
+    monkeypatch.setattr(monitor, "repeated_sets", recorded)
+    assert monitor.minimal_keys(rows, glance=1) == [("a", "b"), ("a", "c")]
+    assert (("a", "b"), 2) in counted and (("a", "b"), 100) not in counted
+
+
+def _keys(rows):
+    keys = []
+    for size in (1, 2, 3):
+        keys += [
+            s for s in combinations(range(4), size)
+            if not any(set(k) <= set(s) for k in keys) and len({tuple(r[i] for i in s) for r in rows}) == len(rows)
+        ]
+    return [tuple("abcd"[i] for i in k) for k in keys]
