@@ -77,3 +77,13 @@ def _keys(rows):
             if not any(set(k) <= set(s) for k in keys) and len({tuple(r[i] for i in s) for r in rows}) == len(rows)
         ]
     return [tuple("abcd"[i] for i in k) for k in keys]
+
+
+def test_titles_far_from_every_song_are_found_without_keeping_pairs(spark):
+    songs = spark.createDataFrame([("a", "qqqqqqqqqqqq"), ("a", "zz")], "artist string, song string")
+    titles = spark.createDataFrame([("a", "mmmmmmmmmmmm"), ("a", "nnnnnnnnnnnn"), ("a", "z"), ("b", "zz")], "artist string, title string")
+    found = matching.nearest_titles(songs, titles)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", "qqqqqqqqqqqq", "mmmmmmmmmmmm", 12), ("a", "qqqqqqqqqqqq", "nnnnnnnnnnnn", 12), ("a", "qqqqqqqqqqqq", "z", 12), ("a", "zz", "z", 1),
+    ]
+    assert "collect_set" not in plan(found)

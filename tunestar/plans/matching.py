@@ -68,13 +68,27 @@ def nearest_titles(songs: DataFrame, titles: DataFrame) -> DataFrame:
         pairs = pieces.join(fragments, ["artist", "fragment"]).where(near).select("artist", "song", "title").distinct()
         found.append(written(_nearest(pairs, edits), "matched-songs"))
         left = written(left.join(found[-1], ["artist", "song"], "left_anti"), "songs-to-match")
-    found.append(_nearest(left.join(titles.select("artist", "title"), "artist"), None))
+    found.append(_nearest_of_all(left, titles.select("artist", "title")))
     return reduce(DataFrame.unionByName, found)
 
 
-def _nearest(pairs: DataFrame, edits: int | None) -> DataFrame:
+def _nearest_of_all(songs: DataFrame, titles: DataFrame) -> DataFrame:
+    """The nearest titles of each song among all titles of its artist.
+
+    The pairs are many, so none is kept: a first pass finds only the least distance of each
+    song, and a second one the titles at that distance. Comparing takes long for so few
+    bytes, so the titles are dealt to all cores.
+    """
+    titles = titles.repartition(4 * titles.sparkSession.sparkContext.defaultParallelism)
+    pairs = songs.join(titles, "artist").select("artist", "song", F.levenshtein("song", "title").alias("distance"))
+    least = written(pairs.groupBy("artist", "song").agg(F.min("distance").alias("distance")), "least-distances")
+    near = least.join(titles, "artist").where(F.expr("levenshtein(song, title) = distance"))
+    return near.select("artist", "song", "title", "distance")
+
+
+def _nearest(pairs: DataFrame, edits: int) -> DataFrame:
     """The titles with the least distance of each song, if it is within `edits`."""
-    scored = pairs.withColumn("distance", F.levenshtein("song", "title") if edits is None else F.levenshtein("song", "title", edits))
+    scored = pairs.withColumn("distance", F.levenshtein("song", "title", edits))
     best = scored.where("distance >= 0").groupBy("artist", "song", "distance").agg(F.collect_set("title").alias("titles"))
     least = best.groupBy("artist", "song").agg(F.min_by("titles", "distance").alias("titles"), F.min("distance").alias("distance"))
     return least.select("artist", "song", F.explode("titles").alias("title"), "distance")
