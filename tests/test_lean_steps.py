@@ -39,6 +39,19 @@ def test_accepted_and_refused_lines_do_not_parse_the_text_again(spark, capsys):
         assert "parse_json" not in explained(capsys, part) and "variant_get" not in explained(capsys, part)
 
 
+def test_text_of_one_file_is_parsed_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 2000, 1, 1).selectExpr("'a' AS file_path", "id AS line_no", """concat('{"userId": ', id, '}') AS line""")
+    rows.write.parquet(f"{tmp_path}/lines")
+    paths = spark.createDataFrame([(1, "user_id", "$['userId']")], "position int, column_name string, json_path string")
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(least, "1b")  # as if the few rows were large
+    try:
+        accepted = parse_log_lines(spark.read.parquet(f"{tmp_path}/lines"), paths).accepted
+    finally:
+        spark.conf.unset(least)
+    assert accepted.count() == 2000 and len(accepted.inputFiles()) > 1
+
+
 def test_rows_that_differ_elsewhere_stay_apart(spark):
     rows = spark.createDataFrame([(1, "x", None), (1, None, "x"), (1, "x", None), (2, None, None)], "k int, a string, b string")
     assert sorted(r.k for r in distinct_by(rows, ["k"]).collect()) == [1, 1, 2]
