@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tunestar.operators import recommend
 from tunestar.plans import models
 from tunestar.plans.snapshot import star_from_inputs
 
@@ -34,6 +37,24 @@ def test_recommendations_are_unheard_and_ranked(spark, sf001):
     assert recs.where("rank < 1 OR rank > 5").count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(1 << 15, 1 << 18, 256, 1 << 13), (20, 70, 6, 16)])
+def test_best_new_items_are_those_of_all_scores(spark, monkeypatch, sizes):
+    for name, size in zip(("USERS", "ITEMS", "BLOCK", "CHUNK"), sizes, strict=True):
+        monkeypatch.setattr(recommend, name, size)
+    rng = np.random.default_rng(3)
+    users, items = rng.integers(-4, 5, (50, 3)), rng.integers(-4, 5, (200, 3)) * rng.integers(1, 4, (200, 1))
+    met = {(u, i) for u in range(49) for i in range(200) if (u * i) % 7 == 1 or (u == 5 and i > 3)}
+    found = recommend.best_new_items(
+        *[spark.createDataFrame([(i, [float(c) for c in x]) for i, x in enumerate(f)], "id int, features array<float>") for f in (users, items)],
+        spark.createDataFrame(sorted(met), "user_id int, item int"), 6,
+    )
+    expected = {
+        (u, rank, i, s) for u in range(50)
+        for rank, (s, i) in enumerate(sorted(((int(users[u] @ items[i]), i) for i in range(200) if (u, i) not in met), key=lambda x: (-x[0], x[1]))[:6], 1)
+    }
+    assert {(r.user_id, r.rank, r.item, r.score) for r in found.collect()} == expected
+
+
 def test_every_listener_gets_a_cluster(spark, sf001):
     clusters = models.user_taste_clusters(spark, sf001, clusters=4)
     listeners = star_from_inputs(spark, sf001).fact.select("user_id").distinct()

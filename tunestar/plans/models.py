@@ -5,8 +5,6 @@ feature tables built from the staged log and the fact table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.time import timestamp_to_epoch_ms, utc_date
 from tunestar.operators.keys import distinct_by, with_dense_id
-from tunestar.operators.topk import rank_within
+from tunestar.operators.recommend import best_new_items
 from tunestar.plans.activity import is_play
 from tunestar.plans.snapshot import distinct_events, staged_events, star_from_inputs
 from tunestar.sources.inputs import staged_events_with_raw_page
@@ -117,34 +115,17 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 16) -> DataFrame:
     """Top-k unheard songs per user from implicit play counts (ALS with implicit feedback).
 
-    ALS ranks songs a user has heard as well, so each user needs k + (songs
-    heard) candidates to be sure of k unheard ones. Users are asked in groups
-    whose counts of heard songs lie between two powers of two, so nobody gets
-    more than k and twice their own count, and a heavy listener does not make
-    the requests of others larger. Users who have heard nearly the whole
-    catalog get what is left of it.
+    Users who have heard nearly the whole catalog get what is left of it.
     """
     fact = star_from_inputs(spark, data_dir).fact
-    counts = fact.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
+    # Training and scoring read the counts several times.
+    counts = written(fact.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")), "play-counts")
     songs = with_dense_id(counts.select("song_id").distinct(), "item")
     ratings = counts.join(songs, "song_id").select("user_id", F.col("item").cast("int").alias("item"), "plays")
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=10.0, coldStartStrategy="drop", seed=7)
     model = als.fit(ratings)
-    heard = ratings.groupBy("user_id").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("doublings")).persist()
-    asked = [
-        model.recommendForUserSubset(heard.where(F.col("doublings") == group.doublings), k + 2**group.doublings)
-        for group in heard.select("doublings").distinct().collect()
-    ]
-    if not asked:
-        return spark.createDataFrame([], "user_id int, rank int, song_id string, score float")
-    candidates = (
-        reduce(DataFrame.unionByName, asked)
-        .select("user_id", F.explode("recommendations").alias("rec"))
-        .select("user_id", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
-        .join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
-    )
-    ranked = rank_within(candidates, ["user_id"], [F.col("score").desc(), F.col("item").asc()], k)
+    ranked = best_new_items(model.userFactors, model.itemFactors, ratings.select("user_id", "item"), k)
     return ranked.join(songs, "item").select("user_id", F.col("rank").cast("int"), "song_id", "score")
 
 
