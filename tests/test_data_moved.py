@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tunestar.plans import compare, matching, monitor, questions
+from tunestar.plans import compare, matching, monitor, questions, star
 from tunestar.plans.estimates import approx_listeners_per_song
 from tunestar.sources.warehouse import Warehouse
 from tunestar.spec import DIM_TIME, DIM_USERS, FACT_SONGPLAYS
@@ -87,3 +87,20 @@ def test_titles_far_from_every_song_are_found_without_keeping_pairs(spark):
         ("a", "qqqqqqqqqqqq", "mmmmmmmmmmmm", 12), ("a", "qqqqqqqqqqqq", "nnnnnnnnnnnn", 12), ("a", "qqqqqqqqqqqq", "z", 12), ("a", "zz", "z", 1),
     ]
     assert "collect_set" not in plan(found)
+
+
+def test_plays_are_looked_up_without_what_their_session_shares(spark):
+    at, later = datetime(2024, 12, 1), datetime(2024, 12, 2)
+    # Made-up plays: repeats, one of an unknown song, and sessions that differ only in where a value is missing.
+    plays = [(at, 1, "free", 7, "Here", None, "s", "A"), (at, 1, "free", 7, None, "Here", "s", "A"), (later, 1, "free", 7, "Here", None, "t", "A"),
+             (later, None, None, None, None, None, "s", "A"), (later, None, None, None, None, None, None, None)]
+    events = spark.createDataFrame(
+        [(*p, "NextSong") for p in plays * 2] + [(*plays[0][:-1], "B", "Home")],
+        "ts timestamp_ntz, user_id int, level string, session_id int, location string, user_agent string, song string, artist string, page string",
+    )
+    songs = spark.createDataFrame([("s", "A", "S1", "A1"), ("s", "A", "S2", "A1"), ("s", "A", "S1", "A1")], "title string, artist_name string, song_id string, artist_id string")
+    found = star.stored_fact_candidates(events, songs)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, star.fact_candidates(events, songs).collect()))
+    assert found.count() == 8
+    moved = [line for line in plan(found).splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("start_time" in line and "user_agent" in line for line in moved)
