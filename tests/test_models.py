@@ -62,6 +62,11 @@ def test_every_listener_gets_a_cluster(spark, sf001):
     assert clusters.where("cluster < 0 OR cluster > 3").count() == 0
 
 
+def test_plays_are_not_counted_again_to_score_clusters(spark, sf001):
+    clusters = models.user_taste_clusters(spark, sf001, clusters=2)
+    assert "Exchange" not in clusters._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecast_covers_days_after_the_log(spark, sf001):
     out = models.daily_plays_forecast(spark, sf001, horizon=7).collect()
     assert len(out) == 7

@@ -152,7 +152,8 @@ def taste_features(fact: DataFrame, artist_slots: int = 256) -> DataFrame:
 
 def user_taste_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
     """Users clustered (k-means) by their share of plays per hour of day and per group of artists."""
-    data = taste_features(star_from_inputs(spark, data_dir).fact)
+    # Training and scoring read the features several times, so they are stored, one row per user.
+    data = written(taste_features(star_from_inputs(spark, data_dir).fact), "taste-features")
     model = KMeans(k=clusters, seed=11, featuresCol="features", predictionCol="cluster").fit(data)
     return model.transform(data).select("user_id", F.col("cluster").cast("int"))
 
