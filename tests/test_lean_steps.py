@@ -7,6 +7,7 @@ import re
 from tunestar.operators.keys import distinct_by
 from tunestar.plans.activity import daily_plays
 from tunestar.plans.models import churn_features
+from tunestar.sources import json_records
 from tunestar.sources.inputs import staged_events_with_raw_page
 from tunestar.sources.json_records import parse_log_lines
 from tunestar.sources.staging import stage_events
@@ -65,3 +66,25 @@ def test_churn_features_shuffle_no_texts_that_they_do_not_read(spark, sf001, cap
     tree = explained(capsys, churn_features(staged_events_with_raw_page(spark, sf001)), "simple")
     shuffled = [line for line in tree.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffled and not any("user_agent" in line for line in shuffled)
+
+
+def test_members_of_a_record_are_read_in_one_pass(spark, monkeypatch, capsys):
+    # Made-up record: two names differ only in case, and one value lies deeper.
+    line = '{"song": "s", "Song": "t", "page": "Home", "user": {"level": "paid"}}'
+    lines = spark.createDataFrame([("f", 1, line), ("f", 2, "[1]")], "file_path string, line_no bigint, line string")
+    paths = {"song": "$['song']", "artist": "$.Song", "page": "$.page", "level": "$.user.level", "auth": "$['auth']", "method": "$['page']"}
+    mapping = spark.createDataFrame([(i, *p) for i, p in enumerate(paths.items())], "position int, column_name string, json_path string")
+    typed = []
+
+    def kept(df, *args):
+        typed.append(df)
+        return df
+
+    monkeypatch.setattr(json_records, "written", kept)
+    parsed = parse_log_lines(lines, mapping)
+    found = parsed.accepted.first()
+    assert [found[c] for c in paths] == ["s", "t", "Home", "paid", None, "Home"]
+    assert [r.reason for r in parsed.rejected.collect()] == ["not a JSON object"]
+    # One look-up for page and auth together, one for each of the other three.
+    looked_up = explained(capsys, typed[0]).split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert len(re.findall(r"try_variant_get\(_v#", looked_up)) == 4
