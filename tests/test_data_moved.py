@@ -6,7 +6,9 @@ from datetime import datetime
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Row
 
+from tunestar.operators import merge
 from tunestar.plans import compare, matching, monitor, questions, star
 from tunestar.plans.estimates import approx_listeners_per_song
 from tunestar.sources.warehouse import Warehouse
@@ -104,3 +106,15 @@ def test_plays_are_looked_up_without_what_their_session_shares(spark):
     assert found.count() == 8
     moved = [line for line in plan(found).splitlines() if "Exchange hashpartitioning" in line]
     assert moved and not any("start_time" in line and "user_agent" in line for line in moved)
+
+
+def test_new_log_records_are_told_from_stored_ones_by_a_hash(spark, tmp_path):
+    # Made-up rows: repeats among the new ones, one that is stored, and NULLs in different places.
+    schema = "ts int, a string, b string"
+    for name, rows in {"new": [(1, "x", None), (1, None, "x"), (1, "x", None), (2, "y", "y"), (3, "z", "z")], "old": [(2, "y", "y"), (1, "x", "x")]}.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}")
+    new, old = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("new", "old"))
+    found = merge.unseen(new, old, "ts")
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, [Row(ts=1, a="x", b=None), Row(ts=1, a=None, b="x"), Row(ts=3, a="z", b="z")]))
+    # Rows whose hash is their own only meet the few shared hashes, which are sent to them.
+    assert "BroadcastHashJoin [_hash" in plan(found)

@@ -41,3 +41,20 @@ def not_stored(new: DataFrame, stored: DataFrame, columns: Sequence[str], range_
 def among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows whose values in the columns of `keys` are a row of `keys`, NULLs being equal; with left_anti all others."""
     return rows.join(keys, reduce(Column.__and__, [rows[c].eqNullSafe(keys[c]) for c in keys.columns]), how)
+
+
+def unseen(new: DataFrame, stored: DataFrame, range_column: str) -> DataFrame:
+    """Each distinct row of `new` that `stored` lacks, once; both have the same columns, and NULLs are equal.
+
+    Most rows are neither repeated nor stored, which a hash of the row shows, so only hashes are
+    moved for them. Rows that share a hash with another row are compared as they are.
+    """
+    from tunestar.sources.warehouse import written
+
+    stored = within_range(stored, new, range_column).select(*new.columns)
+    row = F.xxhash64(*new.columns).alias("_hash")
+    hashes = new.select(row).unionByName(stored.select(row))
+    shared = written(hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"), "shared-hashes")
+    alone = new.select("*", row).join(shared, "_hash", "left_anti")
+    again, before = (rows.select("*", row).join(shared, "_hash", "left_semi").drop("_hash") for rows in (new, stored))
+    return alone.drop("_hash").unionByName(not_stored(again.distinct(), before, new.columns))

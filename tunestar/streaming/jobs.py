@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tunestar.functions.time import epoch_ms_to_timestamp, hour_start, timestamp_to_epoch_ms, utc_date
 from tunestar.operators.keys import split_required, with_next_id
-from tunestar.operators.merge import among, from_instant, not_stored
+from tunestar.operators.merge import among, from_instant, not_stored, unseen
 from tunestar.operators.topk import by_count_then, top_k
 from tunestar.plans.activity import is_play, sessions_by_gap
 from tunestar.plans.catalog import file_date
@@ -114,14 +114,12 @@ def stream_stage_events(
 def stream_dedup_log_records(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Each distinct raw log record once, whatever repeats arrive and whenever.
 
-    A batch first drops its own repeats, then keeps only records absent from
-    the table (a NULL-safe anti-join on all 19 columns), so a record seen in
-    any earlier batch is never added again.
+    A batch adds only records that are absent from the table, compared on all 19
+    columns with NULLs being equal, and each of them once.
     """
 
     def merge(batch: DataFrame, commit_id: str) -> None:
-        fresh = batch.select(*RAW_LOG_COLUMNS).distinct()
-        fresh = not_stored(fresh, wh.table("log_records", RAW_LOG_SCHEMA), RAW_LOG_COLUMNS, "ts")
+        fresh = unseen(batch.select(*RAW_LOG_COLUMNS), wh.table("log_records", RAW_LOG_SCHEMA), "ts")
         _write_commit(wh, {"log_records": fresh}, {"log_records": "append"}, commit_id)
 
     run_to_end(read_landing(spark, landing, RAW_LOG_SCHEMA), "dedup_log_records", wh, checkpoint, merge)
