@@ -250,7 +250,7 @@ def stream_user_sessions(
 
     def merge(batch: DataFrame, commit_id: str) -> None:
         known = wh.table("session_records", records_schema)
-        part = wh.write_part("session_records", not_stored(batch.distinct(), known, STAGING_EVENTS.columns, "ts"))
+        part = wh.write_part("session_records", unseen(batch, known, "ts"))
         fresh = wh.part_rows("session_records", [part], records_schema)
         first = fresh.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("ts").alias("first_new"))
         near = from_instant(wh.table("user_sessions", sessions_schema), "ended", first.agg(F.min("first_new") - gap))
