@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.text import was_blanked, was_cut
 from tunestar.functions.time import timestamp_to_epoch_ms
-from tunestar.operators.keys import repeated_keys
+from tunestar.operators.keys import repeated_keys, split_required, with_surrogate_id
 from tunestar.operators.sequence import with_previous
 from tunestar.plans.snapshot import loaded_warehouse, star_from_inputs
 from tunestar.plans.snapshot import staged_events as loaded_events
-from tunestar.plans.star import build_star, load_staging, load_star
+from tunestar.plans.star import build_star, load_staging, load_star, stored_fact_candidates
 from tunestar.sources.inputs import read_input, staged_events, staged_songs
 from tunestar.sources.staging import (
     STAGED_EVENT_SQL_EXPRS,
@@ -81,9 +81,10 @@ def restart_etl_after_stop(spark: SparkSession, data_dir: str, stop_after: str =
     if stop_after in ("staging", "star_part"):
         load_staging(wh, play_log, songs)
     if stop_after == "star_part":
-        events = wh.table("staging_events", STAGING_EVENTS.schema)
-        star = build_star(events, wh.table("staging_songs", SPECS["staging_songs"].schema))
-        wh.write_part("fact_songplays", star.fact)
+        candidates = stored_fact_candidates(
+            wh.table("staging_events", STAGING_EVENTS.schema), wh.table("staging_songs", SPECS["staging_songs"].schema)
+        )
+        wh.write_part("fact_songplays", with_surrogate_id(split_required(candidates, SPECS["fact_songplays"].required)[0], "songplay_id"))
     return run_etl_into(wh, play_log, songs)
 
 
