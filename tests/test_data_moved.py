@@ -118,3 +118,14 @@ def test_new_log_records_are_told_from_stored_ones_by_a_hash(spark, tmp_path):
     assert sorted(map(repr, found.collect())) == sorted(map(repr, [Row(ts=1, a="x", b=None), Row(ts=1, a=None, b="x"), Row(ts=3, a="z", b="z")]))
     # Rows whose hash is their own only meet the few shared hashes, which are sent to them.
     assert "BroadcastHashJoin [_hash" in plan(found)
+
+
+def test_parts_are_found_by_a_hash_of_their_keys(spark, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    schema = "a string, b string, n int"
+    wh.save({"t": spark.createDataFrame([("x", None, 1)], schema)})
+    wh.save({"t": spark.createDataFrame([(None, "x", 2)], schema)}, "append")
+    first, second = wh.parts("t")
+    assert wh.parts_holding("t", spark.createDataFrame([(None, "x")], "a string, b string")) == [second]
+    assert wh.parts_holding("t", spark.createDataFrame([(1,)], "n bigint")) == [first]
+    assert wh.parts_holding("t", spark.createDataFrame([("y", None)], "a string, b string")) == []

@@ -94,7 +94,8 @@ def add_songs(
     """
     songs = written(songs, "new-songs")
     known, events = wh.table("staging_songs", STAGING_SONGS.schema), wh.table("staging_events", STAGING_EVENTS.schema)
-    fresh = not_stored(catalog_lookup(songs), catalog_lookup(known), ["title", "artist_name", "song_id", "artist_id"])
+    # Stored, so that Spark knows how few they are and need not move all plays to meet them.
+    fresh = written(not_stored(catalog_lookup(songs), catalog_lookup(known), ["title", "artist_name", "song_id", "artist_id"]), "new-titles")
     found = plays(events).join(fresh, (F.col("song") == fresh["title"]) & (F.col("artist") == fresh["artist_name"]), "left_semi")
     concerned = written(found.withColumnRenamed("ts", "start_time").select(*PLAY_COLUMNS).distinct(), "plays-with-new-songs")
     behind = concerned.withColumnRenamed("start_time", "ts")
